@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import activity, catalog, holdings
+from .operators import activity, catalog, commands, display, holdings, quality
 from .sources import load_library as _load
 from .sources import tables
 
@@ -184,3 +184,63 @@ def faculty_loan_report(spark: SparkSession, source: str) -> DataFrame:
 
 def multiple_open_loans(spark: SparkSession, source: str) -> DataFrame:
     return activity.multiple_open_loans(_load(spark, source))
+
+
+def audit_checks(spark: SparkSession, source: str) -> DataFrame:
+    return quality.audit_checks(_load(spark, source))
+
+
+def audit_unique(spark: SparkSession, source: str) -> DataFrame:
+    return quality.audit_unique(_load(spark, source))
+
+
+def audit_references(spark: SparkSession, source: str) -> DataFrame:
+    return quality.audit_references(_load(spark, source))
+
+
+def quality_audit_summary(spark: SparkSession, source: str) -> DataFrame:
+    return quality.quality_audit_summary(_load(spark, source))
+
+
+def title_collisions(spark: SparkSession, source: str) -> DataFrame:
+    return quality.title_collisions(_load(spark, source))
+
+
+def branch_name_collisions(spark: SparkSession, source: str) -> DataFrame:
+    return quality.branch_name_collisions(_load(spark, source))
+
+
+def email_collisions(spark: SparkSession, source: str) -> DataFrame:
+    return quality.email_collisions(_load(spark, source))
+
+
+def unused_authors(spark: SparkSession, source: str) -> DataFrame:
+    return quality.unused_authors(_load(spark, source))
+
+
+def book_delete_eligibility(spark: SparkSession, source: str) -> DataFrame:
+    return quality.book_delete_eligibility(_load(spark, source))
+
+
+def branch_delete_eligibility(spark: SparkSession, source: str) -> DataFrame:
+    return quality.branch_delete_eligibility(_load(spark, source))
+
+
+def faculty_delete_eligibility(spark: SparkSession, source: str) -> DataFrame:
+    return quality.faculty_delete_eligibility(_load(spark, source))
+
+
+def display_catalog(spark: SparkSession, source: str) -> DataFrame:
+    return display.display_catalog(_load(spark, source))
+
+
+def display_request_history(spark: SparkSession, source: str) -> DataFrame:
+    return display.display_request_history(_load(spark, source))
+
+
+def validate_commands(spark: SparkSession, source: str) -> DataFrame:
+    return commands.validate_commands(_load(spark, source))
+
+
+def screen_actors(spark: SparkSession, source: str) -> DataFrame:
+    return commands.screen_actors(_load(spark, source))
