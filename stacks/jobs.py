@@ -10,8 +10,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .operators import activity, catalog, commands, display, holdings, quality
+from .operators import (activity, book_batch, catalog, circulation, commands, dimension_batch, display,
+                        holdings, maintenance, quality)
 from .sources import load_library as _load
 from .sources import tables
 
@@ -244,3 +246,101 @@ def validate_commands(spark: SparkSession, source: str) -> DataFrame:
 
 def screen_actors(spark: SparkSession, source: str) -> DataFrame:
     return commands.screen_actors(_load(spark, source))
+
+
+# --- command batches -----------------------------------------------------------
+#
+# Each batch job returns one outcome row per command.  With ``write_to`` it
+# also writes the resulting tables (and the outcomes) into that new folder.
+
+def _finish(new_lib, outcomes: DataFrame, write_to: str | None) -> DataFrame:
+    if write_to is not None:
+        tables.write_tables(new_lib, write_to)
+        outcomes.write.mode("errorifexists").parquet(f"{write_to}/outcomes.parquet")
+    return outcomes
+
+
+def book_upsert_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    batch = book_batch.apply_book_commands(_load(spark, source))
+    return _finish(batch.library, batch.outcomes, write_to)
+
+
+def upsert_books(spark: SparkSession, source: str) -> DataFrame:
+    return book_batch.apply_book_commands(_load(spark, source)).book_rows
+
+
+def replace_book_authors(spark: SparkSession, source: str) -> DataFrame:
+    return book_batch.apply_book_commands(_load(spark, source)).author_rows
+
+
+def sync_book_holdings(spark: SparkSession, source: str) -> DataFrame:
+    return book_batch.apply_book_commands(_load(spark, source)).holding_rows
+
+
+def branch_upsert_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    batch = dimension_batch.apply_branch_commands(_load(spark, source))
+    return _finish(batch.library, batch.outcomes, write_to)
+
+
+def sync_branch_inventory(spark: SparkSession, source: str) -> DataFrame:
+    return dimension_batch.apply_branch_commands(_load(spark, source)).stock_rows
+
+
+def faculty_upsert_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    new, outcomes = dimension_batch.upsert_faculties(_load(spark, source))
+    return _finish(new, outcomes, write_to)
+
+
+def book_delete_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    new, outcomes = maintenance.delete_books(_load(spark, source))
+    return _finish(new, outcomes, write_to)
+
+
+def branch_delete_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    new, outcomes = maintenance.delete_branches(_load(spark, source))
+    return _finish(new, outcomes, write_to)
+
+
+def faculty_delete_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    new, outcomes = maintenance.delete_faculties(_load(spark, source))
+    return _finish(new, outcomes, write_to)
+
+
+def user_registration_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    new, outcomes = maintenance.register_users(_load(spark, source))
+    return _finish(new, outcomes, write_to)
+
+
+def profile_update_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    new, outcomes = maintenance.update_profiles(_load(spark, source))
+    return _finish(new, outcomes, write_to)
+
+
+def _circulation_rows(result, kind: str, id_column: str, source_column: str) -> DataFrame:
+    return result.outcomes.where(F.col("kind") == kind).select(
+        "seq", "outcome", F.col(source_column).alias(id_column))
+
+
+def loan_issue_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    result = circulation.issue_loans(_load(spark, source))
+    return _finish(result.library, _circulation_rows(result, "issue", "id_loan", "id_new"), write_to)
+
+
+def loan_return_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    result = circulation.return_loans(_load(spark, source))
+    return _finish(result.library, _circulation_rows(result, "return", "id_loan", "id_ref"), write_to)
+
+
+def request_submit_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    result = circulation.submit_requests(_load(spark, source))
+    return _finish(result.library, _circulation_rows(result, "request", "id_request", "id_new"), write_to)
+
+
+def request_decision_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    result = circulation.decide_requests(_load(spark, source))
+    return _finish(result.library, _circulation_rows(result, "decision", "id_request", "id_ref"), write_to)
+
+
+def circulation_replay(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    result = circulation.replay_circulation(_load(spark, source))
+    return _finish(result.library, result.outcomes.select("seq", "kind", "outcome", "id_new"), write_to)

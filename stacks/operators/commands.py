@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import strip_text
+from ..session import materialize
 from ..model import FORBIDDEN, INVALID_PAYLOAD, OK, UNAUTHENTICATED, Library
 from ..sources.tables import distinct_commands
 
@@ -319,20 +320,25 @@ def screen_actors(lib: Library) -> DataFrame:
                        screen_outcome(F.col("kind"), F.col("actor_role"), F.col("actor_known")).alias("outcome"))
 
 
-def prepare_commands(lib: Library, kinds: tuple[str, ...] | None = None) -> DataFrame:
+def prepare_commands(lib: Library, kinds: tuple[str, ...] | None = None,
+                     materialized: bool = True) -> DataFrame:
     """Distinct, parsed and screened commands, optionally of some kinds only.
 
     ``pre_outcome`` is the actor outcome when it is not ok, else
     ``invalid_payload`` for a payload that fails its checks, else NULL.
+    The result is materialized by default: batch jobs read it in many
+    branches, and the payload checks are large expressions that should be
+    evaluated once.
     """
     cmds = distinct_commands(lib)
     if kinds is not None:
         cmds = cmds.where(F.col("kind").isin(*kinds))
     parsed = _with_actor(parse_commands(cmds), lib)
     screen = screen_outcome(F.col("kind"), F.col("actor_role"), F.col("actor_known"))
-    return parsed.withColumn(
+    out = parsed.withColumn(
         "pre_outcome",
         F.when(screen != OK, screen).when(~F.col("valid"), F.lit(INVALID_PAYLOAD)))
+    return materialize(out) if materialized else out
 
 
 # Reference SQL (DuckDB) for the actor screen, used by the tests.

@@ -24,9 +24,10 @@ SESSION_SETTINGS: dict[str, str] = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "stacks", extra: dict[str, str] | None = None) -> SparkSession:
+                  app_name: str = "stacks", extra: dict[str, str] | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings above."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.master(master).appName(app_name).config("spark.driver.memory", driver_memory)
     for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -36,21 +37,32 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  A
-    job that needs one and finds neither refuses to run: a machine-local
-    temporary folder would be lost with its executor.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Where the session names none, a folder below the warehouse directory is
+    used, which a cluster keeps on shared storage; it is registered as the
+    context's checkpoint folder so ``DataFrame.checkpoint`` writes there too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    spark.sparkContext.setCheckpointDir(root)
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where one costly intermediate (parsed commands) feeds many
+    branches of a plan: it is computed once, later stages read it back, and
+    a lost executor recomputes nothing before it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
