@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from .operators import (activity, book_batch, catalog, circulation, commands, dimension_batch, display,
                         holdings, maintenance, quality)
+from .session import fresh_folder
 from .sources import load_library as _load
 from .sources import tables
+from .streaming import circulation as circulation_streams
+from .streaming import loans as loan_streams
 
 
 def load_library(spark: SparkSession, source: str) -> DataFrame:
@@ -344,3 +347,37 @@ def request_decision_batch(spark: SparkSession, source: str, write_to: str | Non
 def circulation_replay(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
     result = circulation.replay_circulation(_load(spark, source))
     return _finish(result.library, result.outcomes.select("seq", "kind", "outcome", "id_new"), write_to)
+
+
+# --- streams ----------------------------------------------------------------------
+#
+# The stream jobs read the files ``{source}/{table}*.parquet`` as a stream, run until all present files are processed, and return
+# the result the stream wrote.  Checkpoints and outputs go to a new folder
+# below the session's checkpoint root unless ``root`` is given; running a
+# job again with the same ``root`` resumes where it stopped.
+
+def daily_loan_activity_stream(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    root = root or fresh_folder(spark, "daily-loan-activity")
+    query = loan_streams.start_daily_activity(spark, source, f"{root}/checkpoint", f"{root}/daily",
+                                              file_glob="book_loans*.parquet")
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/daily")
+
+
+def pending_queue_stream(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    root = root or fresh_folder(spark, "pending-queue")
+    lib = _load(spark, source)
+    query = loan_streams.start_pending_queue(spark, lib, source, f"{root}/checkpoint", f"{root}/queue",
+                                             file_glob="loan_requests*.parquet")
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/queue")
+
+
+def circulation_stream(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Outcomes of circulation commands applied from the command log read as a stream."""
+    root = root or fresh_folder(spark, "circulation-stream")
+    lib = _load(spark, source)
+    query = circulation_streams.start_circulation_stream(
+        spark, lib, source, f"{root}/state", f"{root}/checkpoint", file_glob="api_commands*.parquet")
+    query.awaitTermination()
+    return circulation_streams.all_outcomes(spark, f"{root}/state")

@@ -261,11 +261,17 @@ def _resolve_pairs(cmds: DataFrame, loans: DataFrame, requests: DataFrame) -> Da
 
 
 def run_circulation(lib: Library, kinds: tuple[str, ...] = CIRCULATION_KINDS,
-                    phases: dict[str, int] | None = None) -> Circulation:
+                    phases: dict[str, int] | None = None, prior: DataFrame | None = None,
+                    bases: tuple[int, int] | None = None) -> Circulation:
     """Apply circulation commands of ``kinds`` in (phase, seq) order against the library.
 
     ``phases`` orders kinds before seq: {"issue": 0, "return": 1} applies
-    every issue of the log before any return.
+    every issue of the log before any return.  ``prior`` holds the outcomes
+    (seq, kind, id_new) of commands applied in earlier runs over the same
+    log: their seqs are skipped, and ``loan_seq`` / ``request_seq`` naming
+    them resolve to the rows they created.  ``bases`` fixes the id bases of
+    new loans and requests, so runs over consecutive slices of a log give
+    the ids a single run would.
     """
     phases = phases or {}
     phase = F.lit(0)
@@ -274,6 +280,17 @@ def run_circulation(lib: Library, kinds: tuple[str, ...] = CIRCULATION_KINDS,
     cmds = prepare_commands(lib, kinds).select(
         "pre_outcome", "book_id", "branch_id", *[c for c in _CMD_COLUMNS if c != "phase"]
     ).withColumn("phase", phase)
+    if prior is not None:
+        cmds = cmds.join(prior.select("seq"), "seq", "left_anti")
+        made_loans = prior.where(F.col("kind").isin("issue", "decision") & F.col("id_new").isNotNull()).select(
+            F.col("seq").alias("loan_seq"), F.col("id_new").alias("prior_loan"))
+        made_requests = prior.where((F.col("kind") == "request") & F.col("id_new").isNotNull()).select(
+            F.col("seq").alias("request_seq"), F.col("id_new").alias("prior_request"))
+        cmds = (cmds.join(made_loans, "loan_seq", "left")
+                .join(made_requests, "request_seq", "left")
+                .withColumn("loan_id", F.coalesce("loan_id", "prior_loan"))
+                .withColumn("request_id", F.coalesce("request_id", "prior_request"))
+                .drop("prior_loan", "prior_request"))
     loans = distinct_loans(lib)
     requests = distinct_requests(lib)
 
@@ -299,7 +316,9 @@ def run_circulation(lib: Library, kinds: tuple[str, ...] = CIRCULATION_KINDS,
         .dropDuplicates(["id_request"]).join(requesters, "id_user", "left")
     )
 
-    fold = _fold_pair(id_base(lib.book_loans, "id_loan"), id_base(lib.loan_requests, "id_request"))
+    if bases is None:
+        bases = (id_base(lib.book_loans, "id_loan"), id_base(lib.loan_requests, "id_request"))
+    fold = _fold_pair(*bases)
     state = _pair_state(stock, pair_loans, pair_requests)
     command_rows = placed.select(*PAIR, *_CMD_COLUMNS, F.lit("command").alias("_src"))
     both = state.unionByName(command_rows, allowMissingColumns=True)
