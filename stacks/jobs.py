@@ -16,7 +16,7 @@ from .operators import (activity, book_batch, catalog, circulation, commands, di
                         holdings, maintenance, quality)
 from .session import fresh_folder
 from .sources import load_library as _load
-from .sources import tables
+from .sources import export, tables
 from .streaming import circulation as circulation_streams
 from .streaming import loans as loan_streams
 
@@ -381,3 +381,21 @@ def circulation_stream(spark: SparkSession, source: str, root: str | None = None
         spark, lib, source, f"{root}/state", f"{root}/checkpoint", file_glob="api_commands*.parquet")
     query.awaitTermination()
     return circulation_streams.all_outcomes(spark, f"{root}/state")
+
+
+# --- documents ----------------------------------------------------------------------
+
+def export_book_documents(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    """One JSON document (or part) per book with its borrowers; written as text lines with ``write_to``."""
+    docs = export.book_documents(_load(spark, source))
+    if write_to is not None:
+        export.export_documents(docs, write_to)
+    return docs
+
+
+def export_branch_documents(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    """One JSON document (or part) per branch with its stock rows."""
+    docs = export.branch_documents(_load(spark, source))
+    if write_to is not None:
+        export.export_documents(docs, write_to)
+    return docs

@@ -211,7 +211,7 @@ def approx_branch_borrowers(lib: Library) -> DataFrame:
     )
 
 
-def book_student_loans(lib: Library, book_id: int | None = None) -> DataFrame:
+def book_student_loans(lib: Library, book_id: int | None = None, ordered: bool = True) -> DataFrame:
     """Loans per (book, borrower, faculty name stored on the loan)."""
     loans = distinct_loans(lib)
     if book_id is not None:
@@ -221,11 +221,11 @@ def book_student_loans(lib: Library, book_id: int | None = None) -> DataFrame:
         .select("id_book", "id_user", F.coalesce("faculty_name", F.lit(FACULTY_NOT_GIVEN)).alias("faculty_name"))
         .groupBy("id_book", "id_user", "faculty_name").agg(F.count(F.lit(1)).alias("loans_count"))
     )
-    return (
+    out = (
         grouped.join(lib.app_users.select("id_user", "full_name", "email"), "id_user")
         .select("id_book", "id_user", "full_name", "email", "faculty_name", "loans_count")
-        .orderBy("id_book", "full_name", "id_user", "faculty_name")
     )
+    return out.orderBy("id_book", "full_name", "id_user", "faculty_name") if ordered else out
 
 
 def daily_loan_activity(lib: Library) -> DataFrame:

@@ -167,18 +167,18 @@ def branch_summary(lib: Library) -> DataFrame:
     )
 
 
-def branch_inventory(lib: Library, branch_id: int | None = None) -> DataFrame:
+def branch_inventory(lib: Library, branch_id: int | None = None, ordered: bool = True) -> DataFrame:
     """Every stock row with branch name and title, zero and negative copies included."""
     stock = lib.inventory
     branches = lib.branches
     if branch_id is not None:
         stock = stock.where(F.col("id_branch") == int(branch_id))
         branches = branches.where(F.col("id_branch") == int(branch_id))
-    return (
+    out = (
         stock.join(branches, "id_branch").join(lib.books.select("id_book", "title"), "id_book")
         .select("id_branch", "name", "id_inventory", "id_book", "title", "copies_count", "times_issued")
-        .orderBy("id_branch", "title", "id_inventory")
     )
+    return out.orderBy("id_branch", "title", "id_inventory") if ordered else out
 
 
 def branch_stock_sheet(lib: Library, branch_ids: DataFrame | None = None) -> DataFrame:
