@@ -10,8 +10,6 @@ overwritten.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -112,29 +110,41 @@ FACULTY_NOT_GIVEN = "Не указан"
 LOCAL_ZONE = "Europe/Moscow"
 
 
-@dataclass(frozen=True)
 class Library:
-    """One consistent snapshot of all library tables."""
-
-    faculties: DataFrame
-    branches: DataFrame
-    publishers: DataFrame
-    authors: DataFrame
-    app_users: DataFrame
-    books: DataFrame
-    book_authors: DataFrame
-    inventory: DataFrame
-    book_faculty: DataFrame
-    book_loans: DataFrame
-    loan_requests: DataFrame
-    api_commands: DataFrame
+    """One consistent snapshot of all library tables.
 
-    def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+    Tables are given as DataFrames or as zero-argument loaders; a loader
+    runs on first access, so a report that needs two tables never touches
+    the other ten.  ``with_tables`` returns a new snapshot that replaces
+    some tables and shares the rest.
+    """
 
-    def with_tables(self, **tables: DataFrame) -> "Library":
-        return replace(self, **tables)
+    def __init__(self, **tables) -> None:
+        missing = set(TABLES) - set(tables)
+        if missing:
+            raise ValueError(f"missing tables: {sorted(missing)}")
+        self._sources = dict(tables)
+        self._frames: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            source = self._sources[name]
+            self._frames[name] = source if isinstance(source, DataFrame) else source()
+        return self._frames[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in TABLES:
+            raise AttributeError(name)
+        return self.table(name)
+
+    def with_tables(self, **tables) -> "Library":
+        unknown = set(tables) - set(TABLES)
+        if unknown:
+            raise ValueError(f"unknown tables: {sorted(unknown)}")
+        merged = {name: self._frames.get(name, self._sources[name]) for name in TABLES}
+        merged.update(tables)
+        return Library(**merged)
 
     def items(self):
-        for f in fields(self):
-            yield f.name, getattr(self, f.name)
+        for name in TABLES:
+            yield name, self.table(name)

@@ -25,14 +25,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read one table from ``{source}/{name}.parquet`` with its declared schema."""
+    """Read one table from ``{source}/{name}.parquet`` with its declared schema.
+
+    Columns missing from the file read as NULL, or as the schema default
+    for the few columns that have one.
+    """
     schema = SCHEMAS[name]
     path = os.path.join(source, f"{name}.parquet")
-    if not _exists(spark, path):
-        if name in OPTIONAL_TABLES:
-            return spark.createDataFrame([], schema)
-        raise FileNotFoundError(path)
-    present = set(spark.read.parquet(path).schema.fieldNames())
+    if name in OPTIONAL_TABLES and not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    defaults = DEFAULTS.get(name, {})
+    present = set(spark.read.parquet(path).schema.fieldNames()) if defaults else set(schema.fieldNames())
     wanted = [f for f in schema.fields if f.name in present]
     df = spark.read.schema(type(schema)(wanted)).parquet(path)
     cols: list[Column] = []
@@ -40,14 +43,13 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
         if f.name in present:
             cols.append(F.col(f.name))
         else:
-            default = DEFAULTS.get(name, {}).get(f.name)
-            cols.append(F.lit(default).cast(f.dataType).alias(f.name))
+            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
     return df.select(*cols)
 
 
 def load_library(spark: SparkSession, source: str) -> Library:
-    """Typed scan of all library tables under ``source``."""
-    return Library(**{name: read_table(spark, source, name) for name in TABLES})
+    """Typed scan of all library tables under ``source``; each table is read on first use."""
+    return Library(**{name: (lambda n=name: read_table(spark, source, n)) for name in TABLES})
 
 
 def load_report(lib: Library) -> DataFrame:
