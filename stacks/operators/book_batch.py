@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from ..model import FK_VIOLATION, OK, RULE_VIOLATION, Library
 from ..plans.ids import id_base
+from ..session import materialize
 from .commands import prepare_commands
 
 NEVER = 2 ** 62  # seq bound standing for "until the end of the batch"
@@ -60,7 +61,7 @@ def _fk_failures(cmds: DataFrame, lib: Library) -> DataFrame:
 
 
 def _outcomes(lib: Library) -> DataFrame:
-    cmds = prepare_commands(lib, ("book",))
+    cmds = prepare_commands(lib, ("book",), materialized=False)
     cmds = cmds.join(_fk_failures(cmds, lib), "seq", "left")
     outcome = (
         F.when(F.col("pre_outcome").isNotNull(), F.col("pre_outcome"))
@@ -201,9 +202,9 @@ def _holdings(ok: DataFrame, targets: DataFrame, lib: Library) -> tuple[DataFram
 
 def apply_book_commands(lib: Library) -> BookBatch:
     """Apply all book commands of the log, all or nothing per command."""
-    cmds = _outcomes(lib)
+    cmds = materialize(_outcomes(lib))
     ok = cmds.where(F.col("outcome") == OK)
-    targets = _resolve_targets(ok, lib.books, id_base(lib.books, "id_book"))
+    targets = materialize(_resolve_targets(ok, lib.books, id_base(lib.books, "id_book")))
     publisher_ids, publishers = _publishers(ok, lib)
     book_rows = (
         ok.join(targets, "seq").join(publisher_ids, "seq", "left")

@@ -23,13 +23,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..model import (ALREADY_PROCESSED, ALREADY_RETURNED, DUPLICATE_PENDING, FORBIDDEN, NO_ACTIVE_LOAN,
                      NO_COPIES, NOT_FOUND, NOT_STOCKED, OK, Library)
 from ..plans.ids import id_base
+from ..session import materialize
 from ..sources.tables import distinct_loans, distinct_requests
 from .commands import prepare_commands
 
@@ -56,53 +57,41 @@ class Circulation:
     outcomes: DataFrame   # seq, kind, outcome, id_new, id_ref
 
 
-def _typed(frame: pd.DataFrame) -> pd.DataFrame:
-    """Give every output column the pandas dtype of its Spark type (nullable ints, objects)."""
-    for spec in _OUT_SCHEMA.split(","):
-        name, dtype = spec.strip().split(" ")
-        if dtype in ("bigint", "int"):
-            frame[name] = frame[name].astype("Int64")
-        elif dtype == "timestamp_ntz":
-            frame[name] = pd.to_datetime(frame[name])
-        else:
-            frame[name] = frame[name].astype(object).where(frame[name].notna(), None)
-    return frame
-
-
-def _nullable(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
+def _arrow_schema() -> pa.Schema:
+    types = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(),
+             "timestamp_ntz": pa.timestamp("us")}
+    fields = [pa.field(spec.strip().split(" ")[0], types[spec.strip().split(" ")[1]])
+              for spec in _OUT_SCHEMA.split(",")]
+    return pa.schema(fields + [pa.field("id_book", pa.int64()), pa.field("id_branch", pa.int64())])
 
 
 def _fold_pair(loan_base: int, request_base: int):
     """The per-pair fold: state and commands of one (book, branch) in, changes out."""
 
-    def fold(key, stock: pd.DataFrame, loans: pd.DataFrame, requests: pd.DataFrame,
-             cmds: pd.DataFrame) -> pd.DataFrame:
-        id_book, id_branch = int(key[0]), int(key[1])
+    def fold(rows: list[dict]) -> list[dict]:
+        id_book, id_branch = rows[0]["id_book"], rows[0]["id_branch"]
         row = None
-        if len(stock):
-            s = stock.iloc[0]
-            row = {"id_inventory": int(s["id_inventory"]), "copies": int(s["copies_count"]),
-                   "times": int(s["times_issued"]), "changed": False}
         loan_state: dict[int, dict] = {}
-        for r in loans.itertuples(index=False):
-            loan_state[int(r.id_loan)] = {
-                "id_user": int(r.id_user), "id_faculty": _nullable(r.id_faculty), "issued_at": r.issued_at,
-                "returned_at": _nullable(r.returned_at), "changed": False}
         req_state: dict[int, dict] = {}
-        for r in requests.itertuples(index=False):
-            req_state[int(r.id_request)] = {
-                "id_user": int(r.id_user), "id_faculty": _nullable(r.id_faculty),
-                "request_type": r.request_type, "status": r.status, "created_at": r.created_at,
-                "approved_at": _nullable(r.approved_at), "approved_by": _nullable(r.approved_by),
-                "requester_faculty": _nullable(r.requester_faculty), "changed": False}
+        cmds = []
+        for r in rows:
+            src = r["_src"]
+            if src == "command":
+                cmds.append(r)
+            elif src == "stock":
+                if row is None or r["id_inventory"] < row["id_inventory"]:
+                    row = {"id_inventory": r["id_inventory"], "copies": r["copies_count"],
+                           "times": r["times_issued"], "changed": False}
+            elif src == "loan":
+                loan_state[r["id_loan"]] = {
+                    "id_user": r["id_user"], "id_faculty": r["id_faculty"], "issued_at": r["issued_at"],
+                    "returned_at": r["returned_at"], "changed": False}
+            else:
+                req_state[r["id_request"]] = {
+                    "id_user": r["id_user"], "id_faculty": r["id_faculty"], "request_type": r["request_type"],
+                    "status": r["status"], "created_at": r["created_at"], "approved_at": r["approved_at"],
+                    "approved_by": r["approved_by"], "requester_faculty": r["requester_faculty"],
+                    "changed": False}
         loan_of_seq: dict[int, int] = {}
         request_of_seq: dict[int, int] = {}
         out = []
@@ -144,25 +133,22 @@ def _fold_pair(loan_base: int, request_base: int):
                 row["copies"] += 1
                 row["changed"] = True
 
-        for c in cmds.sort_values(["phase", "seq"], kind="stable").itertuples(index=False):
-            seq, kind, ts = int(c.seq), c.kind, c.ts
-            actor = _nullable(c.actor_id)
-            actor = None if actor is None else int(actor)
+        for c in sorted(cmds, key=lambda r: (r["phase"], r["seq"])):
+            seq, kind, ts, actor = c["seq"], c["kind"], c["ts"], c["actor_id"]
             new_id = ref = None
             if kind == "issue":
-                outcome, new_id = issue(actor, _nullable(c.actor_faculty), ts, seq)
+                outcome, new_id = issue(actor, c["actor_faculty"], ts, seq)
                 if new_id is not None:
                     loan_of_seq[seq] = new_id
             elif kind == "return":
-                lid = _nullable(c.loan_id)
-                if lid is None:
-                    lid = loan_of_seq.get(int(c.loan_seq)) if _nullable(c.loan_seq) is not None else None
-                lid = None if lid is None else int(lid)
+                lid = c["loan_id"]
+                if lid is None and c["loan_seq"] is not None:
+                    lid = loan_of_seq.get(c["loan_seq"])
                 L = loan_state.get(lid) if lid is not None else None
                 ref = lid if L is not None else None
                 if L is None:
                     outcome = NOT_FOUND
-                elif actor != L["id_user"] and c.actor_role != "admin":
+                elif actor != L["id_user"] and c["actor_role"] != "admin":
                     outcome = FORBIDDEN
                 elif L["returned_at"] is not None:
                     outcome = ALREADY_RETURNED
@@ -170,7 +156,7 @@ def _fold_pair(loan_base: int, request_base: int):
                     close(lid, ts)
                     outcome = OK
             elif kind == "request":
-                rtype = c.request_type
+                rtype = c["request_type"]
                 if rtype == "take" and row is None:
                     outcome = NOT_STOCKED
                 elif rtype == "take" and row["copies"] <= 0:
@@ -182,17 +168,16 @@ def _fold_pair(loan_base: int, request_base: int):
                 else:
                     new_id = request_base + seq
                     req_state[new_id] = {
-                        "id_user": actor, "id_faculty": _nullable(c.actor_faculty), "request_type": rtype,
+                        "id_user": actor, "id_faculty": c["actor_faculty"], "request_type": rtype,
                         "status": "pending", "created_at": ts, "approved_at": None, "approved_by": None,
-                        "requester_faculty": _nullable(c.actor_faculty), "changed": True}
+                        "requester_faculty": c["actor_faculty"], "changed": True}
                     request_of_seq[seq] = new_id
                     pending.setdefault((actor, rtype), set()).add(new_id)
                     outcome = OK
             else:  # decision
-                rid = _nullable(c.request_id)
-                if rid is None:
-                    rid = request_of_seq.get(int(c.request_seq)) if _nullable(c.request_seq) is not None else None
-                rid = None if rid is None else int(rid)
+                rid = c["request_id"]
+                if rid is None and c["request_seq"] is not None:
+                    rid = request_of_seq.get(c["request_seq"])
                 R = req_state.get(rid) if rid is not None else None
                 ref = rid if R is not None else None
                 if R is None:
@@ -201,7 +186,7 @@ def _fold_pair(loan_base: int, request_base: int):
                     outcome = ALREADY_PROCESSED
                 else:
                     outcome = OK
-                    if c.status == "approved":
+                    if c["status"] == "approved":
                         if R["request_type"] == "take":
                             outcome, new_id = issue(R["id_user"], R["requester_faculty"], ts, seq)
                             if new_id is not None:
@@ -214,7 +199,7 @@ def _fold_pair(loan_base: int, request_base: int):
                                 close(lid, ts)
                     if outcome == OK:
                         pending.get((R["id_user"], R["request_type"]), set()).discard(rid)
-                        R.update(status=c.status, approved_at=ts, approved_by=actor, changed=True)
+                        R.update(status=c["status"], approved_at=ts, approved_by=actor, changed=True)
             out.append({"row_kind": "outcome", "seq": seq, "kind": kind, "outcome": outcome,
                         "id_new": new_id, "id_ref": ref})
         if row is not None and row["changed"]:
@@ -231,10 +216,10 @@ def _fold_pair(loan_base: int, request_base: int):
                             "id_faculty": R["id_faculty"], "request_type": R["request_type"],
                             "status": R["status"], "created_at": R["created_at"],
                             "approved_at": R["approved_at"], "approved_by": R["approved_by"]})
-        frame = pd.DataFrame(out, columns=_OUT_COLUMNS)
-        frame["id_book"] = id_book
-        frame["id_branch"] = id_branch
-        return _typed(frame)
+        for o in out:
+            o["id_book"] = id_book
+            o["id_branch"] = id_branch
+        return out
 
     return fold
 
@@ -323,11 +308,14 @@ def run_circulation(lib: Library, kinds: tuple[str, ...] = CIRCULATION_KINDS,
     command_rows = placed.select(*PAIR, *_CMD_COLUMNS, F.lit("command").alias("_src"))
     both = state.unionByName(command_rows, allowMissingColumns=True)
 
-    def per_pair(key, pdf):
-        src = pdf["_src"]
-        return fold(key, pdf[src == "stock"], pdf[src == "loan"], pdf[src == "request"], pdf[src == "command"])
+    schema = _arrow_schema()
+
+    def per_pair(table: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(fold(table.to_pylist()), schema=schema)
 
-    changes = both.groupBy(*PAIR).applyInPandas(per_pair, f"{_OUT_SCHEMA}, id_book bigint, id_branch bigint")
+    # The fold feeds outcomes and three tables: write its output once.
+    changes = materialize(
+        both.groupBy(*PAIR).applyInArrow(per_pair, f"{_OUT_SCHEMA}, id_book bigint, id_branch bigint"))
     return _assemble(lib, cmds, changes, loans, requests)
 
 

@@ -23,9 +23,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..functions.text import strip_text
+from ..functions.text import TRIM_PATTERN
 from ..session import materialize
 from ..model import FORBIDDEN, INVALID_PAYLOAD, OK, UNAUTHENTICATED, Library
 from ..sources.tables import distinct_commands
@@ -38,247 +37,214 @@ ADMIN_KINDS = ("book", "branch", "faculty", "delete_book", "delete_branch", "del
 MEMBER_KINDS = ("issue", "return", "request")
 MEMBER_ROLES = ("client", "admin")
 
-_INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+# Text that counts as an integer (digits, optional sign and surrounding spaces), and as a number.
 _INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 _NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
-HOLDING = T.StructType([
-    T.StructField("branch_id", T.LongType()),
-    T.StructField("copies_count", T.IntegerType()),
-    T.StructField("faculty_ids", T.ArrayType(T.LongType())),
-])
-STOCK_ENTRY = T.StructType([
-    T.StructField("book_id", T.LongType()),
-    T.StructField("copies_count", T.IntegerType()),
-])
+# --- payload rules as SQL expressions ---------------------------------------------
+#
+# The rules are written as SQL expression text and handed to ``selectExpr``:
+# a few calls into the JVM build the whole projection, and each payload
+# field is extracted once per stage into its own column.
 
-
-# --- JSON value helpers -------------------------------------------------------
-
-def _get(v: Column, name: str) -> Column:
-    """The field as a VARIANT; SQL NULL when absent, a variant null when JSON null."""
-    return F.variant_get(v, f"$.{name}", "variant")
-
-
-def _absent(f: Column) -> Column:
-    return f.isNull() | F.is_variant_null(f)
-
-
-def _type(f: Column) -> Column:
-    return F.schema_of_variant(f)
-
-
-def _int_ok(f: Column) -> Column:
-    t = _type(f)
-    integral_decimal = t.startswith("DECIMAL") & (
-        F.try_variant_get(f, "$", "decimal(38,10)") == F.try_variant_get(f, "$", "bigint"))
-    integral_double = t.isin("DOUBLE", "FLOAT") & (
-        F.try_variant_get(f, "$", "double") == F.floor(F.try_variant_get(f, "$", "double")))
-    text = (t == "STRING") & F.try_variant_get(f, "$", "string").rlike(_INT_TEXT)
-    return t.isin(*_INT_TYPES) | integral_decimal | integral_double | text | (t == "BOOLEAN")
+INT_FIELDS = (
+    "id_book", "publication_year", "pages_count", "illustrations_count", "id_branch", "id_faculty",
+    "faculty_id", "book_id", "branch_id", "loan_id", "loan_seq", "request_id", "request_seq",
+)
+TEXT_FIELDS = (
+    "title", "publisher_name", "name", "email", "password", "full_name", "new_password", "confirm_password",
+    "request_type", "status",
+)
+NUMBER_FIELDS = ("price",)
+LIST_FIELDS = ("authors", "branch_faculties", "inventory")
+FIELDS = INT_FIELDS + TEXT_FIELDS + NUMBER_FIELDS + LIST_FIELDS
+_INT_TYPE_LIST = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'BOOLEAN')"
 
 
-def _int_value(f: Column) -> Column:
-    text = F.trim(F.try_variant_get(f, "$", "string"))
-    return F.when(_type(f) == "STRING", text.try_cast("bigint")).otherwise(
-        F.try_variant_get(f, "$", "bigint"))
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, r'{TRIM_PATTERN}', '')"
 
 
-def _number_ok(f: Column) -> Column:
-    t = _type(f)
-    text = (t == "STRING") & F.try_variant_get(f, "$", "string").rlike(_NUMBER_TEXT)
-    return t.isin(*_INT_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT") | text | (t == "BOOLEAN")
+def _int_ok_sql(x: str) -> str:
+    """Whether the VARIANT ``x`` holds an integer (a quoted one included)."""
+    t = f"schema_of_variant({x})"
+    d = f"try_variant_get({x}, '$', 'double')"
+    return (f"({t} IN {_INT_TYPE_LIST} "
+            f"OR (({t} IN ('DOUBLE', 'FLOAT') OR startswith({t}, 'DECIMAL')) AND {d} = floor({d})) "
+            f"OR ({t} = 'STRING' AND try_variant_get({x}, '$', 'string') RLIKE r'{_INT_TEXT}'))")
 
 
-def _number_value(f: Column) -> Column:
-    text = F.trim(F.try_variant_get(f, "$", "string"))
-    return F.when(_type(f) == "STRING", text.try_cast("double")).otherwise(
-        F.try_variant_get(f, "$", "double"))
+def _int_value_sql(x: str) -> str:
+    return (f"CASE WHEN schema_of_variant({x}) = 'STRING' "
+            f"THEN try_cast(trim(try_variant_get({x}, '$', 'string')) AS BIGINT) "
+            f"ELSE try_variant_get({x}, '$', 'bigint') END")
 
 
-def _str_ok(f: Column) -> Column:
-    return _type(f) == "STRING"
+def _req_int_sql(x: str) -> str:
+    return f"({x} IS NOT NULL AND NOT is_variant_null({x}) AND {_int_ok_sql(x)})"
 
 
-def _str_value(f: Column) -> Column:
-    return F.try_variant_get(f, "$", "string")
+def _opt_nonneg_sql(x: str) -> str:
+    """Absent (defaults to 0), or a non-negative integer; an explicit null is refused."""
+    return f"({x} IS NULL OR (NOT is_variant_null({x}) AND {_int_ok_sql(x)} AND {_int_value_sql(x)} >= 0))"
 
 
-def _list(f: Column) -> Column:
-    return F.try_variant_get(f, "$", "array<variant>")
+def _member_sql(e: str, name: str) -> str:
+    return f"variant_get({e}, '$.{name}', 'variant')"
 
 
-def _is_list(f: Column) -> Column:
-    return _type(f).startswith("ARRAY")
+def _holding_ok_sql(e: str) -> str:
+    ids = _member_sql(e, "faculty_ids")
+    ids_ok = (f"({ids} IS NULL OR (NOT is_variant_null({ids}) AND startswith(schema_of_variant({ids}), 'ARRAY') "
+              f"AND forall(try_variant_get({ids}, '$', 'array<variant>'), y -> {_req_int_sql('y')})))")
+    return (f"(startswith(schema_of_variant({e}), 'OBJECT') "
+            f"AND {_req_int_sql(_member_sql(e, 'branch_id'))} "
+            f"AND {_opt_nonneg_sql(_member_sql(e, 'copies_count'))} AND {ids_ok})")
 
 
-def _is_object(f: Column) -> Column:
-    return _type(f).startswith("OBJECT")
+def _stock_entry_ok_sql(e: str) -> str:
+    return (f"(startswith(schema_of_variant({e}), 'OBJECT') "
+            f"AND {_req_int_sql(_member_sql(e, 'book_id'))} AND {_opt_nonneg_sql(_member_sql(e, 'copies_count'))})")
 
 
-# --- field rules --------------------------------------------------------------
+def _stage_fields(commands: DataFrame) -> DataFrame:
+    """Extract every payload field once, in stages, into plain columns.
 
-def _opt_int(f: Column, lo: int | None = None, hi: int | None = None) -> Column:
-    ok = _int_ok(f)
+    ``{f}__v`` is the field as a VARIANT, ``{f}__t`` its JSON type (ABSENT
+    when missing, VOID when JSON null), ``{f}__s`` its text, and for
+    numeric fields ``{f}__ok`` (type check) with the value in ``{f}__i`` or
+    ``{f}__n``.
+    """
+    df = commands.selectExpr("*", "try_parse_json(payload) AS _v")
+    df = df.selectExpr("*", *[f"variant_get(_v, '$.{f}', 'variant') AS {f}__v" for f in FIELDS])
+    df = df.selectExpr(
+        "*",
+        *[f"CASE WHEN {f}__v IS NULL THEN 'ABSENT' ELSE schema_of_variant({f}__v) END AS {f}__t" for f in FIELDS],
+        *[f"try_variant_get({f}__v, '$', 'string') AS {f}__s" for f in INT_FIELDS + TEXT_FIELDS + NUMBER_FIELDS],
+    )
+    staged = []
+    for f in INT_FIELDS:
+        staged.append(f"CASE WHEN {f}__t IN ('ABSENT', 'VOID') THEN false ELSE {_int_ok_sql(f + '__v')} END AS {f}__ok")
+        staged.append(f"CASE WHEN {f}__t IN ('ABSENT', 'VOID') THEN NULL ELSE {_int_value_sql(f + '__v')} END AS {f}__i")
+    for f in NUMBER_FIELDS:
+        staged.append(
+            f"({f}__t IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'BOOLEAN', 'DOUBLE', 'FLOAT') "
+            f"OR startswith({f}__t, 'DECIMAL') OR ({f}__t = 'STRING' AND {f}__s RLIKE r'{_NUMBER_TEXT}')) AS {f}__ok")
+        staged.append(
+            f"CASE WHEN {f}__t = 'STRING' THEN try_cast(trim({f}__s) AS DOUBLE) "
+            f"WHEN {f}__t IN ('ABSENT', 'VOID') THEN NULL ELSE try_variant_get({f}__v, '$', 'double') END AS {f}__n")
+    for f in TEXT_FIELDS:
+        staged.append(f"({f}__t = 'STRING') AS {f}__ok")
+    return df.selectExpr("*", *staged)
+
+
+def _absent(f: str) -> str:
+    return f"({f}__t IN ('ABSENT', 'VOID'))"
+
+
+def _int_rule(f: str, lo: int | None = None, hi: int | None = None, required: bool = False) -> str:
+    ok = f"{f}__ok"
     if lo is not None:
-        ok = ok & (_int_value(f) >= lo)
+        ok += f" AND {f}__i >= {lo}"
     if hi is not None:
-        ok = ok & (_int_value(f) <= hi)
-    return _absent(f) | ok
-
-
-def _req_int(f: Column) -> Column:
-    return ~_absent(f) & _int_ok(f)
-
-
-def _text_rule(f: Column, lo: int, hi: int, required: bool) -> Column:
-    length = F.length(_str_value(f))
-    ok = _str_ok(f) & length.between(lo, hi)
-    return (~_absent(f) & ok) if required else (_absent(f) | ok)
+        ok += f" AND {f}__i <= {hi}"
+    return f"(NOT {_absent(f)} AND {ok})" if required else f"({_absent(f)} OR ({ok}))"
 
 
-def _choice(f: Column, *values: str) -> Column:
-    return ~_absent(f) & _str_ok(f) & _str_value(f).isin(*values)
+def _text_rule(f: str, lo: int, hi: int, required: bool) -> str:
+    ok = f"{f}__ok AND length({f}__s) BETWEEN {lo} AND {hi}"
+    return f"(NOT {_absent(f)} AND {ok})" if required else f"({_absent(f)} OR ({ok}))"
 
 
-def _holding_ok(e: Column) -> Column:
-    copies = _get(e, "copies_count")
-    ids = _get(e, "faculty_ids")
-    copies_ok = copies.isNull() | (~F.is_variant_null(copies) & _int_ok(copies) & (_int_value(copies) >= 0))
-    ids_ok = ids.isNull() | (~F.is_variant_null(ids) & _is_list(ids) & F.forall(_list(ids), _req_int))
-    return _is_object(e) & _req_int(_get(e, "branch_id")) & copies_ok & ids_ok
+def _choice_rule(f: str, *values: str) -> str:
+    listed = ", ".join(f"'{v}'" for v in values)
+    return f"(NOT {_absent(f)} AND {f}__ok AND {f}__s IN ({listed}))"
 
 
-def _stock_entry_ok(e: Column) -> Column:
-    copies = _get(e, "copies_count")
-    copies_ok = copies.isNull() | (~F.is_variant_null(copies) & _int_ok(copies) & (_int_value(copies) >= 0))
-    return _is_object(e) & _req_int(_get(e, "book_id")) & copies_ok
+def _list_rule(f: str, element_ok: str) -> str:
+    return (f"({_absent(f)} OR (startswith({f}__t, 'ARRAY') "
+            f"AND forall(try_variant_get({f}__v, '$', 'array<variant>'), e -> {element_ok})))")
 
 
-def _opt_list(f: Column, element_ok) -> Column:
-    return _absent(f) | (_is_list(f) & F.forall(_list(f), element_ok))
-
-
-def _valid_by_kind(v: Column) -> dict[str, Column]:
-    def g(name: str) -> Column:
-        return _get(v, name)
-
+def _valid_by_kind() -> dict[str, str]:
     return {
-        "book": (
-            _opt_int(g("id_book")) & _text_rule(g("title"), 1, 300, True)
-            & _opt_int(g("publication_year"), 1500, 3000) & _opt_int(g("pages_count"), 1)
-            & _opt_int(g("illustrations_count"), 0)
-            & (_absent(g("price")) | (_number_ok(g("price")) & (_number_value(g("price")) >= 0)))
-            & _text_rule(g("publisher_name"), 0, 200, False)
-            & _opt_list(g("authors"), lambda e: _str_ok(e))
-            & _opt_list(g("branch_faculties"), _holding_ok)
-        ),
-        "branch": (
-            _opt_int(g("id_branch")) & _text_rule(g("name"), 1, 200, True)
-            & _opt_list(g("inventory"), _stock_entry_ok)
-        ),
-        "faculty": _opt_int(g("id_faculty")) & _text_rule(g("name"), 1, 200, True),
-        "register": (
-            _text_rule(g("email"), 3, 250, True) & _text_rule(g("password"), 1, 100, True)
-            & _text_rule(g("full_name"), 2, 250, True) & _opt_int(g("faculty_id"))
-        ),
-        "profile": (
-            _text_rule(g("full_name"), 2, 250, True) & _text_rule(g("new_password"), 6, 100, False)
-            & _text_rule(g("confirm_password"), 6, 100, False)
-        ),
-        "issue": _req_int(g("book_id")) & _req_int(g("branch_id")),
-        "request": _req_int(g("book_id")) & _req_int(g("branch_id")) & _choice(g("request_type"), "take", "return"),
-        "return": (
-            (_req_int(g("loan_id")) & _opt_int(g("loan_seq")))
-            | (_absent(g("loan_id")) & _req_int(g("loan_seq")))
-        ),
-        "decision": (
-            ((_req_int(g("request_id")) & _opt_int(g("request_seq")))
-             | (_absent(g("request_id")) & _req_int(g("request_seq"))))
-            & _choice(g("status"), "approved", "rejected")
-        ),
-        "delete_book": _req_int(g("book_id")),
-        "delete_branch": _req_int(g("branch_id")),
-        "delete_faculty": _req_int(g("faculty_id")),
+        "book": " AND ".join([
+            _int_rule("id_book"), _text_rule("title", 1, 300, True),
+            _int_rule("publication_year", 1500, 3000), _int_rule("pages_count", 1),
+            _int_rule("illustrations_count", 0),
+            f"({_absent('price')} OR (price__ok AND price__n >= 0))",
+            _text_rule("publisher_name", 0, 200, False),
+            _list_rule("authors", "schema_of_variant(e) = 'STRING'"),
+            _list_rule("branch_faculties", _holding_ok_sql("e")),
+        ]),
+        "branch": " AND ".join([_int_rule("id_branch"), _text_rule("name", 1, 200, True),
+                                _list_rule("inventory", _stock_entry_ok_sql("e"))]),
+        "faculty": f"{_int_rule('id_faculty')} AND {_text_rule('name', 1, 200, True)}",
+        "register": " AND ".join([_text_rule("email", 3, 250, True), _text_rule("password", 1, 100, True),
+                                  _text_rule("full_name", 2, 250, True), _int_rule("faculty_id")]),
+        "profile": " AND ".join([_text_rule("full_name", 2, 250, True),
+                                 _text_rule("new_password", 6, 100, False),
+                                 _text_rule("confirm_password", 6, 100, False)]),
+        "issue": f"{_int_rule('book_id', required=True)} AND {_int_rule('branch_id', required=True)}",
+        "request": " AND ".join([_int_rule("book_id", required=True), _int_rule("branch_id", required=True),
+                                 _choice_rule("request_type", "take", "return")]),
+        "return": (f"(({_int_rule('loan_id', required=True)} AND {_int_rule('loan_seq')}) "
+                   f"OR ({_absent('loan_id')} AND {_int_rule('loan_seq', required=True)}))"),
+        "decision": (f"(({_int_rule('request_id', required=True)} AND {_int_rule('request_seq')}) "
+                     f"OR ({_absent('request_id')} AND {_int_rule('request_seq', required=True)})) "
+                     f"AND {_choice_rule('status', 'approved', 'rejected')}"),
+        "delete_book": _int_rule("book_id", required=True),
+        "delete_branch": _int_rule("branch_id", required=True),
+        "delete_faculty": _int_rule("faculty_id", required=True),
     }
 
 
-def _int_field(v: Column, name: str, dtype: str = "bigint") -> Column:
-    f = _get(v, name)
-    return F.when(~_absent(f), _int_value(f)).cast(dtype)
-
-
-def _text_field(v: Column, name: str) -> Column:
-    return F.when(~_absent(_get(v, name)), strip_text(_str_value(_get(v, name))))
-
-
-def _parsed_columns(v: Column) -> list[Column]:
-    authors = _get(v, "authors")
-    holdings = _get(v, "branch_faculties")
-    stock = _get(v, "inventory")
-
-    def holding(e: Column) -> Column:
-        return F.struct(
-            _int_value(_get(e, "branch_id")).alias("branch_id"),
-            F.coalesce(_int_value(_get(e, "copies_count")), F.lit(0)).cast("int").alias("copies_count"),
-            F.coalesce(F.transform(_list(_get(e, "faculty_ids")), _int_value),
-                       F.array().cast("array<bigint>")).alias("faculty_ids"),
-        )
-
-    def entry(e: Column) -> Column:
-        return F.struct(
-            _int_value(_get(e, "book_id")).alias("book_id"),
-            F.coalesce(_int_value(_get(e, "copies_count")), F.lit(0)).cast("int").alias("copies_count"),
-        )
-
-    price = F.when(~_absent(_get(v, "price")), _number_value(_get(v, "price")))
-    publisher = _text_field(v, "publisher_name")
-    return [
-        _int_field(v, "id_book").alias("id_book"),
-        _text_field(v, "title").alias("title"),
-        _int_field(v, "publication_year", "int").alias("publication_year"),
-        _int_field(v, "pages_count", "int").alias("pages_count"),
-        _int_field(v, "illustrations_count", "int").alias("illustrations_count"),
-        F.round(price.cast("decimal(38,10)"), 2).try_cast("decimal(10,2)").alias("price"),
-        F.when(publisher != "", publisher).alias("publisher_name"),
-        F.when(~_absent(authors), F.filter(F.transform(_list(authors), lambda e: strip_text(_str_value(e))),
-                                           lambda s: s != "")).alias("authors"),
-        F.when(~_absent(holdings), F.transform(_list(holdings), holding)).alias("branch_faculties"),
-        _int_field(v, "id_branch").alias("id_branch"),
-        _text_field(v, "name").alias("name"),
-        F.when(~_absent(stock), F.transform(_list(stock), entry)).alias("inventory"),
-        _int_field(v, "id_faculty").alias("id_faculty"),
-        F.lower(_text_field(v, "email")).alias("email"),
-        _str_value(_get(v, "password")).alias("password"),
-        _text_field(v, "full_name").alias("full_name"),
-        _int_field(v, "faculty_id").alias("faculty_id"),
-        _str_value(_get(v, "new_password")).alias("new_password"),
-        _str_value(_get(v, "confirm_password")).alias("confirm_password"),
-        _int_field(v, "book_id").alias("book_id"),
-        _int_field(v, "branch_id").alias("branch_id"),
-        _str_value(_get(v, "request_type")).alias("request_type"),
-        _int_field(v, "loan_id").alias("loan_id"),
-        _int_field(v, "loan_seq").alias("loan_seq"),
-        _int_field(v, "request_id").alias("request_id"),
-        _int_field(v, "request_seq").alias("request_seq"),
-        _str_value(_get(v, "status")).alias("status"),
+def _parsed_sql() -> list[str]:
+    def present(f: str, value: str) -> str:
+        return f"CASE WHEN {_absent(f)} THEN NULL ELSE {value} END"
+
+    v = _member_sql
+    narrow = {"publication_year": "INT", "pages_count": "INT", "illustrations_count": "INT"}
+    out = [f"CAST({f}__i AS {narrow.get(f, 'BIGINT')}) AS {f}" for f in INT_FIELDS]
+    holding = (f"named_struct('branch_id', {_int_value_sql(v('h', 'branch_id'))}, "
+               f"'copies_count', CAST(coalesce({_int_value_sql(v('h', 'copies_count'))}, 0) AS INT), "
+               f"'faculty_ids', coalesce(transform(try_variant_get({v('h', 'faculty_ids')}, '$', 'array<variant>'), "
+               f"y -> {_int_value_sql('y')}), CAST(array() AS ARRAY<BIGINT>)))")
+    entry = (f"named_struct('book_id', {_int_value_sql(v('h', 'book_id'))}, "
+             f"'copies_count', CAST(coalesce({_int_value_sql(v('h', 'copies_count'))}, 0) AS INT))")
+    publisher = _strip_sql("publisher_name__s")
+    author_text = "try_variant_get(a, '$', 'string')"
+    out += [
+        f"{present('title', _strip_sql('title__s'))} AS title",
+        "try_cast(round(CAST(price__n AS DECIMAL(38, 10)), 2) AS DECIMAL(10, 2)) AS price",
+        f"CASE WHEN {_absent('publisher_name')} OR {publisher} = '' THEN NULL ELSE {publisher} END AS publisher_name",
+        present("authors", "filter(transform(try_variant_get(authors__v, '$', 'array<variant>'), "
+                           f"a -> {_strip_sql(author_text)}), n -> n <> '')") + " AS authors",
+        present("branch_faculties",
+                f"transform(try_variant_get(branch_faculties__v, '$', 'array<variant>'), h -> {holding})")
+        + " AS branch_faculties",
+        f"{present('name', _strip_sql('name__s'))} AS name",
+        present("inventory", f"transform(try_variant_get(inventory__v, '$', 'array<variant>'), h -> {entry})")
+        + " AS inventory",
+        f"lower({present('email', _strip_sql('email__s'))}) AS email",
+        f"{present('password', 'password__s')} AS password",
+        f"{present('full_name', _strip_sql('full_name__s'))} AS full_name",
+        f"{present('new_password', 'new_password__s')} AS new_password",
+        f"{present('confirm_password', 'confirm_password__s')} AS confirm_password",
+        f"{present('request_type', 'request_type__s')} AS request_type",
+        f"{present('status', 'status__s')} AS status",
     ]
+    return out
 
 
 def parse_commands(commands: DataFrame) -> DataFrame:
     """Typed payload fields and a ``valid`` flag for each command row."""
-    v = F.try_parse_json(F.col("payload"))
-    rules = _valid_by_kind(F.col("_v"))
-    valid = F.lit(False)
-    for kind in reversed(KINDS):
-        valid = F.when(F.col("kind") == kind, rules[kind]).otherwise(valid)
-    is_object = F.col("_v").isNotNull() & _is_object(F.col("_v"))
-    return (
-        commands.withColumn("_v", v)
-        .select("seq", "ts", "actor_id", "kind",
-                F.coalesce(is_object & valid, F.lit(False)).alias("valid"),
-                *_parsed_columns(F.col("_v")))
-    )
+    staged = _stage_fields(commands)
+    rules = _valid_by_kind()
+    cases = " ".join(f"WHEN kind = '{k}' THEN ({rules[k]})" for k in KINDS)
+    valid = (f"coalesce(_v IS NOT NULL AND startswith(schema_of_variant(_v), 'OBJECT') "
+             f"AND CASE {cases} ELSE false END, false) AS valid")
+    return staged.selectExpr("seq", "ts", "actor_id", "kind", valid, *_parsed_sql())
 
 
 def validate_commands(lib: Library) -> DataFrame:
