@@ -224,22 +224,32 @@ def _fold_pair(loan_base: int, request_base: int):
     return fold
 
 
+def _named(rows: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
+    """The distinct rows whose id is in ``ids``: filtered first, so only they are de-duplicated."""
+    return rows.join(ids.select(F.col(ids.columns[0]).alias(id_col)).distinct(), id_col, "left_semi") \
+        .dropDuplicates([id_col])
+
+
 def _resolve_pairs(cmds: DataFrame, loans: DataFrame, requests: DataFrame) -> DataFrame:
-    """(book, branch) of each command; NULL when its loan or request cannot be found."""
+    """(book, branch) of each command; commands whose loan or request is unknown get no row."""
     direct = cmds.where(F.col("kind").isin("issue", "request")).select(
         "seq", F.col("book_id").alias("id_book"), F.col("branch_id").alias("id_branch"))
     request_cmds = direct.join(cmds.where(F.col("kind") == "request").select("seq"), "seq", "left_semi")
     decisions = cmds.where(F.col("kind") == "decision")
-    by_id = decisions.where(F.col("request_id").isNotNull()).join(
-        requests.select(F.col("id_request").alias("request_id"), *PAIR), "request_id").select("seq", *PAIR)
+    by_id_cmds = decisions.where(F.col("request_id").isNotNull())
+    by_id = by_id_cmds.join(
+        _named(requests, "id_request", by_id_cmds.select("request_id"))
+        .select(F.col("id_request").alias("request_id"), *PAIR), "request_id").select("seq", *PAIR)
     by_seq = decisions.where(F.col("request_id").isNull()).select("seq", "request_seq").join(
         request_cmds.withColumnRenamed("seq", "request_seq"), "request_seq").select("seq", *PAIR)
     decision_pairs = by_id.unionByName(by_seq)
     creators = direct.join(cmds.where(F.col("kind") == "issue").select("seq"), "seq", "left_semi") \
         .unionByName(decision_pairs)
     returns = cmds.where(F.col("kind") == "return")
-    ret_by_id = returns.where(F.col("loan_id").isNotNull()).join(
-        loans.select(F.col("id_loan").alias("loan_id"), *PAIR), "loan_id").select("seq", *PAIR)
+    ret_id_cmds = returns.where(F.col("loan_id").isNotNull())
+    ret_by_id = ret_id_cmds.join(
+        _named(loans, "id_loan", ret_id_cmds.select("loan_id"))
+        .select(F.col("id_loan").alias("loan_id"), *PAIR), "loan_id").select("seq", *PAIR)
     ret_by_seq = returns.where(F.col("loan_id").isNull()).select("seq", "loan_seq").join(
         creators.withColumnRenamed("seq", "loan_seq"), "loan_seq").select("seq", *PAIR)
     return direct.unionByName(decision_pairs).unionByName(ret_by_id).unionByName(ret_by_seq)
@@ -276,8 +286,8 @@ def run_circulation(lib: Library, kinds: tuple[str, ...] = CIRCULATION_KINDS,
                 .withColumn("loan_id", F.coalesce("loan_id", "prior_loan"))
                 .withColumn("request_id", F.coalesce("request_id", "prior_request"))
                 .drop("prior_loan", "prior_request"))
-    loans = distinct_loans(lib)
-    requests = distinct_requests(lib)
+    loans = lib.book_loans
+    requests = lib.loan_requests
 
     ready = cmds.where(F.col("pre_outcome").isNull())
     pairs = _resolve_pairs(ready, loans, requests)
@@ -289,15 +299,16 @@ def run_circulation(lib: Library, kinds: tuple[str, ...] = CIRCULATION_KINDS,
         .agg(F.min_by(F.struct("id_inventory", "copies_count", "times_issued"), "id_inventory").alias("s"))
         .select(*PAIR, "s.id_inventory", "s.copies_count", "s.times_issued")
     )
-    named_loans = placed.where(F.col("loan_id").isNotNull()).select(F.col("loan_id").alias("id_loan")).distinct()
+    # Only open loans and pending requests of the touched pairs, plus the rows
+    # commands name, enter the fold; filters run before de-duplication.
+    named_loans = placed.where(F.col("loan_id").isNotNull()).select("loan_id")
     open_loans = loans.where(F.col("returned_at").isNull()).join(keys, PAIR, "left_semi")
-    pair_loans = open_loans.unionByName(loans.join(named_loans, "id_loan", "left_semi")).dropDuplicates(["id_loan"])
-    named_requests = placed.where(F.col("request_id").isNotNull()).select(
-        F.col("request_id").alias("id_request")).distinct()
+    pair_loans = open_loans.unionByName(_named(loans, "id_loan", named_loans)).dropDuplicates(["id_loan"])
+    named_requests = placed.where(F.col("request_id").isNotNull()).select("request_id")
     pending = requests.where(F.col("status") == "pending").join(keys, PAIR, "left_semi")
     requesters = lib.app_users.select("id_user", F.col("id_faculty").alias("requester_faculty"))
     pair_requests = (
-        pending.unionByName(requests.join(named_requests, "id_request", "left_semi"))
+        pending.unionByName(_named(requests, "id_request", named_requests))
         .dropDuplicates(["id_request"]).join(requesters, "id_user", "left")
     )
 
@@ -310,13 +321,34 @@ def run_circulation(lib: Library, kinds: tuple[str, ...] = CIRCULATION_KINDS,
 
     schema = _arrow_schema()
 
-    def per_pair(table: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(fold(table.to_pylist()), schema=schema)
-
-    # The fold feeds outcomes and three tables: write its output once.
+    def fold_partition(batches):
+        """Rows arrive clustered and sorted by pair; fold each pair's run of rows."""
+        out: list[dict] = []
+        group: list[dict] = []
+        current = None
+        for batch in batches:
+            for r in batch.to_pylist():
+                key = (r["id_book"], r["id_branch"])
+                if key != current and group:
+                    out.extend(fold(group))
+                    group = []
+                    if len(out) >= 8192:
+                        yield pa.RecordBatch.from_pylist(out, schema=schema)
+                        out = []
+                current = key
+                group.append(r)
+        if group:
+            out.extend(fold(group))
+        if out:
+            yield pa.RecordBatch.from_pylist(out, schema=schema)
+
+    # Cluster by pair with one shuffle, sort inside partitions, and fold many
+    # pairs per Python call.  The fold feeds outcomes and three tables, so its
+    # output is written once.
     changes = materialize(
-        both.groupBy(*PAIR).applyInArrow(per_pair, f"{_OUT_SCHEMA}, id_book bigint, id_branch bigint"))
-    return _assemble(lib, cmds, changes, loans, requests)
+        both.repartition(*PAIR).sortWithinPartitions(*PAIR)
+        .mapInArrow(fold_partition, f"{_OUT_SCHEMA}, id_book bigint, id_branch bigint"))
+    return _assemble(lib, cmds, changes, distinct_loans(lib), distinct_requests(lib))
 
 
 def _pair_state(stock: DataFrame, loans: DataFrame, requests: DataFrame) -> DataFrame:
