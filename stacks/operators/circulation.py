@@ -226,8 +226,7 @@ def _fold_pair(loan_base: int, request_base: int):
 
 def _named(rows: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
     """The distinct rows whose id is in ``ids``: filtered first, so only they are de-duplicated."""
-    return rows.join(ids.select(F.col(ids.columns[0]).alias(id_col)).distinct(), id_col, "left_semi") \
-        .dropDuplicates([id_col])
+    return rows.join(ids.select(F.col(ids.columns[0]).alias(id_col)).distinct(), id_col, "left_semi").distinct()
 
 
 def _resolve_pairs(cmds: DataFrame, loans: DataFrame, requests: DataFrame) -> DataFrame:
@@ -303,13 +302,13 @@ def run_circulation(lib: Library, kinds: tuple[str, ...] = CIRCULATION_KINDS,
     # commands name, enter the fold; filters run before de-duplication.
     named_loans = placed.where(F.col("loan_id").isNotNull()).select("loan_id")
     open_loans = loans.where(F.col("returned_at").isNull()).join(keys, PAIR, "left_semi")
-    pair_loans = open_loans.unionByName(_named(loans, "id_loan", named_loans)).dropDuplicates(["id_loan"])
+    pair_loans = open_loans.unionByName(_named(loans, "id_loan", named_loans)).distinct()
     named_requests = placed.where(F.col("request_id").isNotNull()).select("request_id")
     pending = requests.where(F.col("status") == "pending").join(keys, PAIR, "left_semi")
     requesters = lib.app_users.select("id_user", F.col("id_faculty").alias("requester_faculty"))
     pair_requests = (
         pending.unionByName(_named(requests, "id_request", named_requests))
-        .dropDuplicates(["id_request"]).join(requesters, "id_user", "left")
+        .distinct().join(requesters, "id_user", "left")
     )
 
     if bases is None:

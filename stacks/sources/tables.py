@@ -78,19 +78,25 @@ def write_tables(lib: Library, target: str) -> None:
         df.write.mode("errorifexists").parquet(os.path.join(target, f"{name}.parquet"))
 
 
+# Re-delivered copies of a loan, request or command row are identical, so
+# one row per id is a plain DISTINCT.  Grouping on every column keeps the
+# de-duplication a hash aggregation with a map-side combine, and lets Spark
+# push later filters (open loans, pending requests, one command kind) below
+# it, so only the rows a report needs are shuffled.
+
 def distinct_loans(lib: Library) -> DataFrame:
-    """One row per id_loan: re-delivered copies of a loan row are identical."""
-    return lib.book_loans.dropDuplicates(["id_loan"])
+    """One row per id_loan."""
+    return lib.book_loans.distinct()
 
 
 def distinct_requests(lib: Library) -> DataFrame:
-    """One row per id_request: re-delivered copies of a request row are identical."""
-    return lib.loan_requests.dropDuplicates(["id_request"])
+    """One row per id_request."""
+    return lib.loan_requests.distinct()
 
 
 def distinct_commands(lib: Library) -> DataFrame:
-    """One row per seq: re-delivered copies of a command are identical."""
-    return lib.api_commands.dropDuplicates(["seq"])
+    """One row per seq."""
+    return lib.api_commands.distinct()
 
 
 # Reference SQL over the raw tables, used by the tests.

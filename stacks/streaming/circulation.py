@@ -82,7 +82,7 @@ def apply_step(lib: Library, commands: DataFrame, root: str, step: int) -> DataF
     if earlier:
         prior = (spark.read.parquet(f"{root}/outcomes").where(F.col("step").isin(*earlier))
                  .select("seq", "kind", "id_new"))
-    fresh = commands.where(F.col("kind").isin(*CIRCULATION_KINDS)).dropDuplicates(["seq"])
+    fresh = commands.where(F.col("kind").isin(*CIRCULATION_KINDS)).distinct()
     late = None
     if prior is not None:
         fresh = fresh.join(prior.select("seq"), "seq", "left_anti")
