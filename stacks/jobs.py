@@ -344,9 +344,18 @@ def request_decision_batch(spark: SparkSession, source: str, write_to: str | Non
     return _finish(result.library, _circulation_rows(result, "decision", "id_request", "id_ref"), write_to)
 
 
-def circulation_replay(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
-    result = circulation.replay_circulation(_load(spark, source))
-    return _finish(result.library, result.outcomes.select("seq", "kind", "outcome", "id_new"), write_to)
+def circulation_replay(spark: SparkSession, source: str, write_to: str | None = None, root: str | None = None,
+                       rows_per_slice: int = 5_000_000) -> DataFrame:
+    """Replay issues, returns, requests and decisions in seq order, slice by slice.
+
+    Each slice of at most ``rows_per_slice`` commands is applied against the
+    state the previous slice wrote below ``root``; running the job again
+    with the same ``root`` resumes after the last finished slice.
+    """
+    lib = _load(spark, source)
+    root = root or fresh_folder(spark, "circulation-replay")
+    outcomes = circulation_streams.replay_in_slices(lib, root, rows_per_slice)
+    return _finish(circulation_streams.current_tables(lib, root), outcomes, write_to)
 
 
 # --- streams ----------------------------------------------------------------------
@@ -361,7 +370,7 @@ def daily_loan_activity_stream(spark: SparkSession, source: str, root: str | Non
     query = loan_streams.start_daily_activity(spark, source, f"{root}/checkpoint", f"{root}/daily",
                                               file_glob="book_loans*.parquet")
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/daily")
+    return loan_streams.read_latest(spark, f"{root}/daily")
 
 
 def pending_queue_stream(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:

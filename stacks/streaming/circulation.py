@@ -5,14 +5,14 @@ batch engine of ``operators.circulation`` against the state that the
 previous one left, and everything a later step needs is written to a
 state folder:
 
-``{root}/bases``            id bases of new loans and requests (fixed at the first step)
-``{root}/state/v={n}``      inventory, book_loans and loan_requests after step n
-``{root}/outcomes/step={n}`` one outcome per command of step n (seq, kind, outcome, id_new)
-``{root}/stock/step={n}``    stock rows that step n changed
-
-A step reads the newest state below its own number and the outcomes of all
-earlier steps, so re-running a step after a failure rewrites the same
-folders with the same rows.  Commands already applied (a re-delivered
+``{root}/bases``                id bases of new loans and requests (fixed at the first step)
+``{root}/steps/{n}-{attempt}``  inventory, book_loans, loan_requests, outcomes and changed stock of step n
+``{root}/done/step={n}``        the attempt that completed step n
+
+Every attempt writes into a new folder and nothing is overwritten or
+removed; a step counts once its ``done`` marker exists, and a step that is
+already done is not applied again.  A step reads the state of the newest
+completed step below its own number and the outcomes of all earlier steps.  Commands already applied (a re-delivered
 seq) are skipped.  A command whose seq is at or below the last applied
 seq arrived out of order; it is not applied and gets the outcome ``late``.
 ``loan_seq`` and ``request_seq`` resolve through earlier outcomes, and ids
@@ -22,6 +22,8 @@ the same tables and outcomes as one run over the whole log.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -62,26 +64,39 @@ def _versions(spark: SparkSession, folder: str, prefix: str) -> list[int]:
 def _bases(spark: SparkSession, lib: Library, root: str) -> tuple[int, int]:
     path = f"{root}/bases"
     if not _exists(spark, path):
+        attempt = f"{path}-{uuid.uuid4().hex}"
         spark.createDataFrame(
             [(id_base(lib.book_loans, "id_loan"), id_base(lib.loan_requests, "id_request"))],
-            "loan_base bigint, request_base bigint").write.mode("overwrite").parquet(path)
+            "loan_base bigint, request_base bigint").write.parquet(attempt)
+        if not _exists(spark, path):
+            spark.read.parquet(attempt).write.parquet(path)
     row = spark.read.parquet(path).first()
     return int(row["loan_base"]), int(row["request_base"])
 
 
+def _done(spark: SparkSession, root: str) -> dict[int, str]:
+    """Completed steps and the folder of the attempt that completed each."""
+    steps = _versions(spark, f"{root}/done", "step=")
+    if not steps:
+        return {}
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/done").collect()
+    return {int(r["step"]): r["folder"] for r in rows}
+
+
 def apply_step(lib: Library, commands: DataFrame, root: str, step: int) -> DataFrame:
     """Apply one micro-batch or slice of commands; returns its outcomes."""
     spark = commands.sparkSession
+    done = _done(spark, root)
+    if step in done:
+        return spark.read.parquet(f"{done[step]}/outcomes")
     bases = _bases(spark, lib, root)
-    earlier = [v for v in _versions(spark, f"{root}/done", "step=") if v < step]
+    earlier = sorted(v for v in done if v < step)
     state = lib
-    if earlier:
-        folder = f"{root}/state/v={earlier[-1]}"
-        state = lib.with_tables(**{t: spark.read.parquet(f"{folder}/{t}") for t in STATE_TABLES})
     prior = None
     if earlier:
-        prior = (spark.read.parquet(f"{root}/outcomes").where(F.col("step").isin(*earlier))
-                 .select("seq", "kind", "id_new"))
+        folder = done[earlier[-1]]
+        state = lib.with_tables(**{t: spark.read.parquet(f"{folder}/{t}") for t in STATE_TABLES})
+        prior = _outcome_frame(spark, [done[v] for v in earlier]).select("seq", "kind", "id_new")
     fresh = commands.where(F.col("kind").isin(*CIRCULATION_KINDS)).distinct()
     late = None
     if prior is not None:
@@ -95,32 +110,36 @@ def apply_step(lib: Library, commands: DataFrame, root: str, step: int) -> DataF
     outcomes = result.outcomes.select("seq", "kind", "outcome", "id_new")
     if late is not None:
         outcomes = outcomes.unionByName(late)
-    target = f"{root}/state/v={step}"
+    target = f"{root}/steps/{step}-{uuid.uuid4().hex}"
     for t in STATE_TABLES:
-        result.library.table(t).write.mode("overwrite").parquet(f"{target}/{t}")
-    outcomes.write.mode("overwrite").parquet(f"{root}/outcomes/step={step}")
+        result.library.table(t).write.parquet(f"{target}/{t}")
+    outcomes.write.parquet(f"{target}/outcomes")
     new_stock = spark.read.parquet(f"{target}/inventory")
-    changed = new_stock.join(state.inventory, list(new_stock.columns), "left_anti")
-    changed.write.mode("overwrite").parquet(f"{root}/stock/step={step}")
-    spark.createDataFrame([(step,)], "step int").write.mode("overwrite").parquet(f"{root}/done/step={step}")
-    return spark.read.parquet(f"{root}/outcomes/step={step}")
+    new_stock.join(state.inventory, list(new_stock.columns), "left_anti").write.parquet(f"{target}/stock")
+    spark.createDataFrame([(step, target)], "step int, folder string").write.parquet(f"{root}/done/step={step}")
+    return spark.read.parquet(f"{target}/outcomes")
+
+
+def _outcome_frame(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.read.parquet(*[f"{f}/outcomes" for f in folders])
 
 
 def current_tables(lib: Library, root: str) -> Library:
     """The library after the newest completed step."""
     spark = lib.inventory.sparkSession
-    versions = _versions(spark, f"{root}/done", "step=")
-    if not versions:
+    done = _done(spark, root)
+    if not done:
         return lib
-    folder = f"{root}/state/v={versions[-1]}"
+    folder = done[max(done)]
     return lib.with_tables(**{t: spark.read.parquet(f"{folder}/{t}") for t in STATE_TABLES})
 
 
 def all_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Outcomes of all completed steps."""
-    done = _versions(spark, f"{root}/done", "step=")
-    return (spark.read.parquet(f"{root}/outcomes").where(F.col("step").isin(*done))
-            .select("seq", "kind", "outcome", "id_new"))
+    done = _done(spark, root)
+    if not done:
+        return spark.createDataFrame([], "seq bigint, kind string, outcome string, id_new bigint")
+    return _outcome_frame(spark, [done[v] for v in sorted(done)]).select("seq", "kind", "outcome", "id_new")
 
 
 def replay_in_slices(lib: Library, root: str, rows_per_slice: int) -> DataFrame:
@@ -130,7 +149,7 @@ def replay_in_slices(lib: Library, root: str, rows_per_slice: int) -> DataFrame:
     bounds = slice_bounds(commands.select("seq").distinct(), rows_per_slice)
     lows = [None, *bounds]
     highs = [*bounds, None]
-    done = set(_versions(spark, f"{root}/done", "step="))
+    done = set(_done(spark, root))
     for step, (lo, hi) in enumerate(zip(lows, highs)):
         if step in done:
             continue

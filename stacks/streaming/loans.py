@@ -15,6 +15,8 @@ histories the RocksDB state store provider keeps that state on disk.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,6 +43,25 @@ def read_stream(spark: SparkSession, table: str, path: str, files_per_trigger: i
     return reader.parquet(path)
 
 
+def publish_version(df: DataFrame, output: str, version: int) -> None:
+    """Write one complete version of a result below ``output`` without touching earlier ones.
+
+    Each attempt writes a new folder; the version counts once its marker
+    ``{output}/committed/version={n}`` names that folder.
+    """
+    spark = df.sparkSession
+    folder = f"{output}/versions/{version}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    spark.createDataFrame([(version, folder)], "version bigint, folder string").write.mode("append").parquet(
+        f"{output}/committed")
+
+
+def read_latest(spark: SparkSession, output: str) -> DataFrame:
+    """The newest committed version written by ``publish_version``."""
+    row = spark.read.parquet(f"{output}/committed").orderBy(F.desc("version"), F.desc("folder")).first()
+    return spark.read.parquet(row["folder"])
+
+
 def daily_activity_updates(loans: DataFrame) -> DataFrame:
     """Issued and returned counts per local date over a stream of loan rows."""
     distinct = loans.dropDuplicates(["id_loan"])
@@ -59,12 +80,12 @@ def daily_activity_updates(loans: DataFrame) -> DataFrame:
 def start_daily_activity(spark: SparkSession, source: str, checkpoint: str, output: str,
                          files_per_trigger: int | None = None, available_now: bool = True,
                          file_glob: str | None = None) -> StreamingQuery:
-    """Keep daily loan counts current in ``output`` (rewritten after each micro-batch)."""
+    """Keep daily loan counts current below ``output`` (a new version after each micro-batch)."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     counts = daily_activity_updates(read_stream(spark, "book_loans", source, files_per_trigger, file_glob))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        publish_version(batch, output, batch_id)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

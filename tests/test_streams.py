@@ -48,7 +48,8 @@ def test_daily_activity_stream_equals_batch(spark, data_root, tmp_path):
     _feed(files, 4)
     loan_streams.start_daily_activity(spark, str(tmp_path / "in"), ckpt, out, files_per_trigger=1).awaitTermination()
     want = activity.daily_loan_activity(load_library(spark, sf_dir)).select("local_date", "issued", "returned")
-    assert _bag(spark.read.parquet(out).select("local_date", "issued", "returned")) == _bag(want)
+    got = loan_streams.read_latest(spark, out).select("local_date", "issued", "returned")
+    assert _bag(got) == _bag(want)
 
 
 def test_pending_queue_stream_equals_batch(spark, data_root, tmp_path):
