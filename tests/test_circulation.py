@@ -10,7 +10,6 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from stacks import load_library
 from stacks.operators import circulation
