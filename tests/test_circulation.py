@@ -197,3 +197,19 @@ def test_replay_in_slices_equals_one_run(setup, tmp_path):
     assert got == whole
     resumed = replay_in_slices(lib, str(tmp_path / "replay"), rows_per_slice=300)
     assert resumed.count() == len(whole)
+
+
+def test_copies_plus_open_loans_is_conserved(setup):
+    _, lib, _ = setup
+    result = circulation.replay_circulation(lib)
+
+    def held(library):
+        single = library.inventory.groupBy("id_book", "id_branch").count().where("count = 1")
+        stock = library.inventory.join(single.select("id_book", "id_branch"), ["id_book", "id_branch"])
+        open_loans = (library.book_loans.distinct().where("returned_at IS NULL")
+                      .groupBy("id_book", "id_branch").count().withColumnRenamed("count", "open"))
+        rows = stock.join(open_loans, ["id_book", "id_branch"], "left").collect()
+        return {(r["id_book"], r["id_branch"]): r["copies_count"] + (r["open"] or 0) for r in rows}
+
+    before, after = held(lib), held(result.library)
+    assert after == before
