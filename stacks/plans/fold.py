@@ -77,7 +77,8 @@ def fold_in_slices(state: DataFrame, commands: DataFrame,
             .applyInPandas(lambda s, c: run(s.drop(columns="_g"), c.drop(columns="_g")), out_schema)
         )
         if len(lows) > 1:
-            result.write.parquet(path := fresh_folder(spark, "fold-slice"))
+            path = fresh_folder(spark, "fold-slice")
+            result.write.parquet(path)
             result = spark.read.parquet(path)
         state = result.where(F.col("row_kind") == "state").select(*state_cols)
         outcome_parts.append(result.where(F.col("row_kind") == "outcome").select(*outcome_cols))
