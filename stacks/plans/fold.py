@@ -76,10 +76,10 @@ def fold_in_slices(state: DataFrame, commands: DataFrame,
             .cogroup(part.withColumn("_g", F.lit(0)).groupBy("_g"))
             .applyInPandas(lambda s, c: run(s.drop(columns="_g"), c.drop(columns="_g")), out_schema)
         )
-        if len(lows) > 1:
-            path = fresh_folder(spark, "fold-slice")
-            result.write.parquet(path)
-            result = spark.read.parquet(path)
+        # The new state and the outcomes both read this result: write it once.
+        path = fresh_folder(spark, "fold-slice")
+        result.write.parquet(path)
+        result = spark.read.parquet(path)
         state = result.where(F.col("row_kind") == "state").select(*state_cols)
         outcome_parts.append(result.where(F.col("row_kind") == "outcome").select(*outcome_cols))
     outcomes = outcome_parts[0]
