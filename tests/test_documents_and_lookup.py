@@ -93,3 +93,19 @@ def test_sketch_estimates_within_ten_percent(spark, data_root):
     close = sum(1 for b in exact if abs(estimate[b] - exact[b]) <= 0.1 * exact[b])
     assert close >= 0.95 * len(exact)
     assert all(estimate[b] == 0 for b in exact if exact[b] == 0)
+
+
+def test_branch_month_sketch_within_ten_percent(spark, data_root):
+    from stacks.functions.time import local_month
+
+    lib = load_library(spark, os.path.join(data_root, SF))
+    exact = {(r["id_branch"], r["month"]): r["n"] for r in (
+        lib.book_loans.join(lib.branches.select("id_branch"), "id_branch")
+        .groupBy("id_branch", local_month(F.col("issued_at")).alias("month"))
+        .agg(F.count_distinct("id_user").alias("n")).collect())}
+    estimate = {(r["id_branch"], r["month"]): r["borrowers_estimate"]
+                for r in activity.approx_branch_borrowers(lib).collect()}
+    assert set(exact) == set(estimate)
+    assert all(v >= 1 for v in estimate.values())
+    close = sum(1 for k in exact if abs(estimate[k] - exact[k]) <= 0.1 * exact[k])
+    assert close >= 0.95 * len(exact)
