@@ -83,3 +83,31 @@ def test_branch_upserts_match_names_ignoring_case(make_library):
     stock = {(r["id_book"], r["id_branch"]): r["copies_count"] for r in batch.library.inventory.collect()}
     assert (1, 2) not in stock and stock[(2, 2)] == 3
     assert {r["name"] for r in batch.library.branches.collect()} >= {"северный ФИЛИАЛ"}
+
+
+def test_book_deletes_in_order(make_library):
+    rows = seed_rows()
+    rows["loan_requests"] = [(1, 2, 3, 3, None, "take", "rejected", T, T, 1)]
+    rows["api_commands"] = [
+        (1, T, 1, "delete_book", '{"book_id": 2}'),
+        (2, T, 1, "delete_book", '{"book_id": 2}'),
+        (3, T, 1, "delete_book", '{"book_id": 3}'),
+        (4, T, 1, "delete_book", '{"book_id": 404}'),
+        (5, T, 2, "delete_book", '{"book_id": 4}'),
+        (6, T, 1, "delete_book", '{"book_id": "x"}'),
+    ]
+    new, out = maintenance.delete_books(make_library(**rows))
+    got = {r["seq"]: r["outcome"] for r in out.collect()}
+    assert got == {1: "ok", 2: "not_found", 3: "fk_violation", 4: "not_found", 5: "forbidden",
+                   6: "invalid_payload"}
+    assert {r["id_book"] for r in new.books.collect()} == {1, 3, 4, 5, 6}
+    assert {r["id_book"] for r in new.inventory.collect()} == {1, 3, 4, 5, 6}
+
+
+def test_profile_lookup_by_email_ignores_case_and_spaces(make_library):
+    from stacks.operators import activity
+
+    lib = make_library(**seed_rows())
+    got = [r["id_user"] for r in activity.user_profiles(lib, email="  STUDENT@example.com\t").collect()]
+    assert got == [2]
+    assert "password_hash" not in activity.user_profiles(lib).columns
