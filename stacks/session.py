@@ -53,6 +53,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def use_checkpoint_dir_if_unset(spark: SparkSession, folder: str) -> str:
+    """Keep the checkpoint folder the session names; only where it names none, use ``folder``."""
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(folder)
+    return checkpoint_root(spark)
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -12,10 +12,10 @@ if ROOT not in sys.path:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    from stacks.session import build_session
+    from stacks.session import build_session, use_checkpoint_dir_if_unset
 
-    checkpoints = tmp_path_factory.mktemp("checkpoints")
-    session = build_session("local[4]", 4, "tests", {"spark.checkpoint.dir": str(checkpoints)})
+    session = build_session("local[4]", 4, "tests")
+    use_checkpoint_dir_if_unset(session, str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
