@@ -57,44 +57,50 @@ def _checked(kind: str):
     return lambda m: _valid(kind, m["text"])
 
 
+def _let(value: Column, body) -> Column:
+    """``body`` of a value that is worked out once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def _running(numbers: Column) -> Column:
     """Running sums of an array, in chunks so that long arrays take little copying."""
     width = 256
-    chunks = F.transform(F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / width).cast("int")),
-                         lambda c: F.slice(numbers, c * width + 1, F.lit(width)))
-    start = F.struct(F.lit(0).cast("long").alias("sum"), F.array().cast("array<long>").alias("all"))
+    none = F.array().cast("array<long>")
+    start = F.struct(F.lit(0).cast("long").alias("sum"), none.alias("all"))
 
     def grow(state: Column, n: Column) -> Column:
-        total = state["sum"] + n
-        return F.struct(total.alias("sum"), F.concat(state["all"], F.array(total)).alias("all"))
+        return F.struct((state["sum"] + n).alias("sum"), F.concat(state["all"], F.array(state["sum"] + n)).alias("all"))
+
+    def starts(chunks: Column) -> Column:
+        lasts = F.transform(chunks, lambda c: F.element_at(c, -1))
+        return F.aggregate(lasts, start, lambda state, n: F.struct(
+            (state["sum"] + n).alias("sum"), F.concat(state["all"], F.array(state["sum"])).alias("all")))["all"]
+
+    def summed(n: Column) -> Column:
+        places = F.sequence(F.lit(1), F.size(n), F.lit(width))
+        chunks = F.transform(places, lambda at: F.aggregate(F.slice(n, at, F.lit(width)), start, grow)["all"])
+        return _let(chunks, lambda c: F.flatten(F.zip_with(c, starts(c), lambda part, before: F.transform(part, lambda x: x + before))))
 
-    within = F.transform(chunks, lambda c: F.aggregate(c, start, grow)["all"])
-    offsets = F.aggregate(F.transform(within, lambda c: F.element_at(c, -1)), start, grow)["all"]
-    joined = F.transform(within, lambda c, i: F.transform(c, lambda x: x + F.when(i > 0, F.get(offsets, i - 1)).otherwise(0)))
-    return F.when(F.size(numbers) > 0, F.flatten(joined)).otherwise(F.array().cast("array<long>"))
+    return _let(numbers, lambda n: F.when(F.size(n) > 0, summed(n)).otherwise(none))
 
 
-def _gaps(text: Column, pattern: str) -> Column:
-    return F.split(text, pattern, -1)
+def _pieces(text: Column, pattern: str) -> Column:
+    """(gap, text) for each match and what precedes it; the last gap has no match."""
+    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("text"))
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+def _located(text: Column, pattern: str, sign: str) -> Column:
+    """An array of (text, gap, start, end) for the matches of ``pattern``."""
 
+    def place(p: Column, end: Column) -> Column:
+        return F.struct(p["text"].alias("text"), p["gap"].alias("gap"), (end - F.length(p["text"])).alias("start"), end.alias("end"))
 
-def _located(frame: DataFrame, name: str, pattern: str, sign: str) -> DataFrame:
-    """Add an array of (text, gap, start, end) for the matches of ``pattern``."""
-    text, none = F.col("text"), F.array().cast("array<string>")
-    there = text.rlike(sign)
-    frame = frame.withColumn("_m", F.when(there, _matches(text, pattern)).otherwise(none))
-    frame = frame.withColumn("_g", F.when(F.size("_m") > 0, _gaps(text, pattern)).otherwise(none))
-    steps = F.transform("_m", lambda m, i: (F.length(m) + F.length(F.get(F.col("_g"), i))).cast("long"))
-    frame = frame.withColumn("_s", steps)
-    frame = frame.withColumn("_e", F.when(F.size("_s") > 0, _running(F.col("_s"))).otherwise(F.array().cast("array<long>")))
-    spans = F.transform("_m", lambda m, i: F.struct(
-        m.alias("text"), F.get(F.col("_g"), i).alias("gap"),
-        (F.get(F.col("_e"), i) - F.length(m)).alias("start"), F.get(F.col("_e"), i).alias("end")))
-    return frame.withColumn(name, spans).drop("_m", "_g", "_s", "_e")
+    def placed(pieces: Column) -> Column:
+        lengths = F.transform(pieces, lambda p: (F.length(p["gap"]) + F.coalesce(F.length(p["text"]), F.lit(0))).cast("long"))
+        return F.filter(F.zip_with(pieces, _running(lengths), place), lambda m: m["text"].isNotNull())
+
+    none = F.array().cast("array<struct<text:string,gap:string,start:bigint,end:bigint>>")
+    return F.when(text.rlike(sign), _let(_pieces(text, pattern), placed)).otherwise(none)
 
 
 def _context(gap: Column) -> Column:
@@ -114,24 +120,24 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, trust: float = 0.8) ->
     spans = _base(docs)
     if not trusted:
         return spans.withColumn(FOUND, F.slice("card", 1, 0))
-    spans = _located(spans, FOUND, CANDIDATE, "[0-9]")
-    return spans.withColumn(FOUND, F.filter(FOUND, lambda c: _context(c["gap"]).isin(trusted) & ~_known(c)))
+    unknown = _let(_candidates(), lambda s: F.filter(s["words"], lambda c: _context(c["gap"]).isin(trusted) & ~_known(c, s["base"])))
+    return spans.withColumn(FOUND, unknown)
 
 
 def _base(docs: DataFrame) -> DataFrame:
+    """``docs`` with null texts empty and a column of checked matches for each format."""
     frame = docs.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
-    for kind, pattern in FORMATS.items():
-        frame = _located(frame, kind, pattern, SIGNS[kind])
-        frame = frame.withColumn(kind, F.filter(kind, _checked(kind)))
-    return frame
+    return frame.withColumns({kind: F.filter(_located(F.col("text"), pattern, SIGNS[kind]), _checked(kind)) for kind, pattern in FORMATS.items()})
+
+
+def _candidates() -> Column:
+    """Words that could be identifiers, and all matches of the formats."""
+    return F.struct(_located(F.col("text"), CANDIDATE, "[0-9]").alias("words"), F.concat(*FORMATS).alias("base"))
 
 
-def _known(candidate: Column) -> Column:
+def _known(candidate: Column, base: Column) -> Column:
     """Whether a candidate overlaps personal data of a fixed format."""
-    hit = F.lit(False)
-    for kind in FORMATS:
-        hit = hit | F.exists(kind, lambda s: (s["start"] < candidate["end"]) & (s["end"] > candidate["start"]))
-    return hit
+    return F.exists(base, lambda s: (s["start"] < candidate["end"]) & (s["end"] > candidate["start"]))
 
 
 def trusted_contexts(docs: DataFrame, rounds: int = 3, trust: float = 0.8) -> list[str]:
@@ -140,10 +146,10 @@ def trusted_contexts(docs: DataFrame, rounds: int = 3, trust: float = 0.8) -> li
     Each round scores a context by the mean confidence of the different
     identifiers after it, and an identifier by its best trusted context.
     """
-    seen = _located(_base(docs.select("text")).where(F.col("text").rlike("[0-9]")), "candidate", CANDIDATE, "[0-9]")
-    seen = seen.withColumn("candidate", F.transform("candidate", lambda c: F.struct(
-        _context(c["gap"]).alias("context"), F.xxhash64(c["text"]).alias("value"), _known(c).alias("known"))))
-    graph = seen.select(F.explode("candidate").alias("c")).select("c.*").where("context <> ''")
+    texts = _base(docs.select("text").where(F.col("text").rlike("[0-9]")))
+    words = _let(_candidates(), lambda s: F.transform(s["words"], lambda c: F.struct(
+        _context(c["gap"]).alias("context"), F.xxhash64(c["text"]).alias("value"), _known(c, s["base"]).alias("known"))))
+    graph = texts.select(F.explode(words).alias("c")).select("c.*").where("context <> ''")
     graph = materialize(graph.groupBy("context", "value").agg(F.max("known").cast("double").alias("seed")))
     least = max(3.0, graph.count() * LEAST_SHARE)
     known, kept = graph.withColumn("confidence", F.col("seed")), []
@@ -170,8 +176,7 @@ def redact(docs: DataFrame, rounds: int = 3, trust: float = 0.8) -> DataFrame:
         rules.append((FOUND, CANDIDATE, "[0-9]", lambda m: _context(m["gap"]).isin(trusted)))
     for kind, pattern, sign, wanted in rules:
         text = F.col("text")
-        parts = docs.withColumn("_parts", F.when(text.rlike(sign), F.arrays_zip(
-            _gaps(text, pattern).alias("gap"), _matches(text, pattern).alias("text"))))
+        parts = docs.withColumn("_parts", F.when(text.rlike(sign), _pieces(text, pattern)))
         tag = f"[{'IDENTIFIER' if kind == FOUND else kind.upper()}]"
         rebuilt = F.array_join(F.transform("_parts", lambda p: F.concat(
             p["gap"], F.when(p["text"].isNull(), "").when(wanted(p), tag).otherwise(p["text"]))), "")

@@ -135,7 +135,8 @@ def _placed(batches: Iterable[pa.RecordBatch], grids: dict[int, ProductGrid], sp
     """Each usable vector in its own cell and in the further cells that it visits."""
     for batch in batches:
         for rows, matrix in dense(batch.column("embedding")):
-            rows, matrix = rows[np.abs(matrix).max(1) > 0], matrix[np.abs(matrix).max(1) > 0]
+            some = np.abs(matrix).max(axis=1) > 0
+            rows, matrix = rows[some], matrix[some]
             if not len(rows):
                 continue
             dim = matrix.shape[1]

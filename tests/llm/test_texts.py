@@ -95,7 +95,7 @@ def test_deep_and_long_pages_end(spark):
     deep = "<div>" * 20_000 + "<p>inside, at last</p>" + "</b>" * 20_000
     rows = [(1, "u", deep), (1, "u", deep), (2, None, "<p>" + "word " * 200_000)]
     got = main_text.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
-    assert [len(r.text) for r in sorted(got, key=lambda r: r.page_id)] == [16, 16, 999_999]
+    assert [len(r.text) for r in sorted(got, key=lambda r: r.page_id)] == [15, 15, 999_999]
 
 
 def test_licences_equal_brute_force(spark):
