@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each piece of text, with its place in a sequence of 2048."""
-    return packing.pack(packing.token_pieces(docs, queries.tokenizer_file()))
+    """The place of each piece of text in sequences of 2048 tokens."""
+    return packing.pack_documents(docs, queries.tokenizer_file())
 
 
 STAGES = [

@@ -87,7 +87,7 @@ def phrase_places(text):
 def vector_links(rows, cosine=0.98):
     """vec_id -> (links, component) for (vec_id, vector, label) rows."""
     usable = [(i, np.array(v, float), label) for i, v, label in rows
-              if v is not None and label is not None and None not in v and np.isfinite(np.array(v, float)).all() and np.abs(v).max() > 0]
+              if v and label is not None and None not in v and np.isfinite(np.array(v, float)).all() and np.abs(v).max() > 0]
     pairs = []
     for k, (a, x, p) in enumerate(usable):
         for b, y, q in usable[k + 1:]:
