@@ -32,6 +32,9 @@ COUNTED_TOGETHER = 1 << 22
 COMMON_TEXTS = 48
 #: Common shingles are at most this many: the bound rises with the corpus.
 MOST_COMMON = 1 << 20
+#: Per cent of a text's shingles looked at beyond the fewest needed.  Similar
+#: texts then share that many more of them, and one shared passage is not enough.
+EXTRA = 5
 #: Shingles that one task compares at once; larger cells are split into blocks.
 CELL_SHINGLES = 1 << 21
 
@@ -59,8 +62,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     one = Window.partitionBy("shingle", "part")
     met = listed.select("shingle", "part", "mark", F.min("mark").over(one).alias("low"), F.max("mark").over(one).alias("high"))
     cells = met.where("part > 0 or low <> high").select(
-        F.when(F.col("part") > 0, F.col("shingle")).otherwise(F.col("low")).alias("cell"), "mark").distinct()
-    cells = materialize(cells.join(classes.where("doc is not null"), "mark").select("cell", "doc", "n"))
+        "mark", F.when(F.col("part") > 0, F.col("shingle")).otherwise(F.col("low")).alias("cell"),
+        F.when(F.col("part") > 0, F.shiftright("part", 12)).otherwise(1).alias("shared")).groupBy("mark", "cell").agg(F.sum("shared").alias("shared"))
+    # A similar text has at least ``percent`` of this one's size, and looks at as many more shingles.
+    smallest = F.ceil(percent * F.col("n") / 100)
+    cells = cells.join(classes.where("doc is not null"), "mark").withColumn("all", F.sum("shared").over(Window.partitionBy("mark")))
+    cells = materialize(cells.where(F.col("all") > F.floor(EXTRA * smallest / 100)).select("cell", "doc", "n"))
 
     links = _compared(texts, cells, width, percent)
     groups = connected_components(links).toDF("doc", "component")
@@ -135,7 +142,11 @@ def _common(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def _openings(batches: Iterable[pa.RecordBatch], width: int, percent: int,
               common: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """The shingles of each text that a similar text cannot all miss, rare ones first."""
+    """The shingles of each text that a similar text cannot all miss, rare ones first.
+
+    A rare shingle has part 0.  Common ones are replaced by the cell in which
+    their texts meet; part then holds their number, and spreads the rows.
+    """
     shingles, cells = common
     for batch in batches:
         keys, parts, marks = [], [], []
@@ -143,17 +154,17 @@ def _openings(batches: Iterable[pa.RecordBatch], width: int, percent: int,
             n = len(found)
             if not n:
                 continue
-            take = n - -(-percent * n // 100) + 1
+            take = n - -(-percent * n // 100) + 1 + EXTRA * n // 100
             mark = _mark(found)
             if len(shingles):
                 at = np.minimum(np.searchsorted(shingles, found), len(shingles) - 1)
                 often = shingles[at] == found
                 rare = found[~often][:take]
-                places = np.unique(cells[at[often][: take - len(rare)]])
+                places, times = np.unique(cells[at[often][: take - len(rare)]], return_counts=True)
             else:
-                rare, places = found[:take], cells
+                rare, places, times = found[:take], cells, cells
             keys += [_signed(rare), places]
-            parts += [np.zeros(len(rare), np.int32), np.full(len(places), 1 + mark % 4096, np.int32)]
+            parts += [np.zeros(len(rare), np.int32), (np.minimum(times, 1 << 18) * 4096 + mark % 4096).astype(np.int32)]
             marks.append(np.full(len(rare) + len(places), mark))
         if keys:
             yield _rows(["shingle", "part", "mark"], np.concatenate(keys), np.concatenate(parts), np.concatenate(marks))
