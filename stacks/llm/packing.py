@@ -8,11 +8,13 @@ fit, longest first.  Pieces are matched to their places by rank.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,39 +26,30 @@ from stacks.session import materialize
 #: The vocabulary's way to split text before merging bytes, and the characters
 #: on which every version of Unicode agrees about letters, numbers and spaces.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SETTLED = r"[\u0000-ԯ -⁯ぁ-ゖ一-龥가-힣]*"
-#: Words whose tokens a task remembers.
-REMEMBERED = 200_000
-
-
-class _Words(dict):
-    """Token ids of single words as little-endian bytes, made when first asked for."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = ids
-        return ids
+SETTLED = re.compile("[\u0000-ԯ -⁯ぁ-ゖ一-龥가-힣]*")
+#: The visible characters that stand for bytes in the vocabulary.
+_SHOWN = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+BYTES = {b: b if b in _SHOWN else 256 + b - sum(s < b for s in _SHOWN) for b in range(256)}
 
 
 class ByteTokenizer:
-    """Token ids of whole texts, equal to the tokenizer's own, with repeated words looked up."""
+    """Token ids of whole texts as little-endian 32-bit numbers, equal to the tokenizer's own.
+
+    A faster library merges the bytes by the same vocabulary.  Texts with
+    special tokens, or with characters that versions of Unicode class
+    differently, go to the tokenizer itself.
+    """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words = _Words(self.tokenizer)
-        self.split = regex.compile(SPLIT).findall
-        self.settled = regex.compile(SETTLED).fullmatch
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        shown = {chr(c): b for b, c in BYTES.items()}
+        ranks = {bytes(shown[c] for c in word): i for word, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if word not in self.special}
+        self.merge = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def ids(self, text: str) -> bytes:
-        if self.settled(text) and not any(s in text for s in self.special):
-            return b"".join(map(self.words.__getitem__, self.split(text)))
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        plain = SETTLED.fullmatch(text) and not any(s in text for s in self.special)
+        return array("I", self.merge(text) if plain else self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
