@@ -35,6 +35,8 @@ MOST_COMMON = 1 << 20
 #: Per cent of a text's shingles looked at beyond the fewest needed.  Similar
 #: texts then share that many more of them, and one shared passage is not enough.
 EXTRA = 5
+#: A list of texts to compare is broadcast up to this many rows, which saves shuffling all texts.
+BROADCAST_ROWS = 200_000
 #: Shingles that one task compares at once; larger cells are split into blocks.
 CELL_SHINGLES = 1 << 21
 
@@ -67,7 +69,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     # A similar text has at least ``percent`` of this one's size, and looks at as many more shingles.
     smallest = F.ceil(percent * F.col("n") / 100)
     cells = cells.join(classes.where("doc is not null"), "mark").withColumn("all", F.sum("shared").over(Window.partitionBy("mark")))
-    cells = materialize(cells.where(F.col("all") > F.floor(EXTRA * smallest / 100)).select("cell", "doc", "n"))
+    cells = _merged(materialize(cells.where(F.col("all") > F.floor(EXTRA * smallest / 100)).select("mark", "cell", "doc", "n")))
 
     links = _compared(texts, cells, width, percent)
     groups = connected_components(links).toDF("doc", "component")
@@ -77,6 +79,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("component")).alias("component_id"))
 
 
+def _merged(cells: DataFrame) -> DataFrame:
+    """Join each cell to the first cell of the text it is named after.
+
+    Many near copies of one text meet in many cells of much the same texts;
+    this leaves one or two, and no texts that met are parted.
+    """
+    first = cells.groupBy("mark").agg(F.min("cell").alias("first")).withColumnRenamed("mark", "cell")
+    return cells.join(first, "cell", "left").select(F.least("cell", "first").alias("cell"), "doc", "n").distinct()
+
+
 def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
@@ -183,6 +195,9 @@ def _compared(texts: DataFrame, cells: DataFrame, width: int, percent: int) -> D
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                          lambda k: F.struct(F.col("cell"), F.least(mine, k).alias("i"), F.greatest(mine, k).alias("j")))
     wanted = placed.select("doc", F.explode(others).alias("at")).groupBy("doc").agg(F.collect_list("at").alias("places"))
+    wanted = materialize(wanted)
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     chosen = texts.join(wanted, texts.doc_id == wanted.doc).select("doc", "text", F.explode("places").alias("at"))
     keys = ["cell", "i", "j"]
     spread = chosen.select("at.cell", "at.i", "at.j", "doc", "text").repartition(*keys).sortWithinPartitions(*keys, "doc")
