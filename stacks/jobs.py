@@ -361,14 +361,24 @@ def circulation_replay(spark: SparkSession, source: str, write_to: str | None =
 # --- streams ----------------------------------------------------------------------
 #
 # The stream jobs read the files ``{source}/{table}*.parquet`` as a stream, run until all present files are processed, and return
-# the result the stream wrote.  Checkpoints and outputs go to a new folder
+# the result the stream wrote.  A table stored as a folder is read from there.  Checkpoints and outputs go to a new folder
 # below the session's checkpoint root unless ``root`` is given; running a
 # job again with the same ``root`` resumes where it stopped.
 
+def _arrivals(spark: SparkSession, source: str, table: str) -> tuple[str, str | None]:
+    """The folder in which a table's files arrive, and the pattern of their names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{source}/{table}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return f"{source}/{table}.parquet", None
+    return source, f"{table}*.parquet"
+
+
 def daily_loan_activity_stream(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     root = root or fresh_folder(spark, "daily-loan-activity")
-    query = loan_streams.start_daily_activity(spark, source, f"{root}/checkpoint", f"{root}/daily",
-                                              file_glob="book_loans*.parquet")
+    folder, names = _arrivals(spark, source, "book_loans")
+    query = loan_streams.start_daily_activity(spark, folder, f"{root}/checkpoint", f"{root}/daily",
+                                              file_glob=names)
     query.awaitTermination()
     return loan_streams.read_latest(spark, f"{root}/daily")
 
@@ -376,8 +386,9 @@ def daily_loan_activity_stream(spark: SparkSession, source: str, root: str | Non
 def pending_queue_stream(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     root = root or fresh_folder(spark, "pending-queue")
     lib = _load(spark, source)
-    query = loan_streams.start_pending_queue(spark, lib, source, f"{root}/checkpoint", f"{root}/queue",
-                                             file_glob="loan_requests*.parquet")
+    folder, names = _arrivals(spark, source, "loan_requests")
+    query = loan_streams.start_pending_queue(spark, lib, folder, f"{root}/checkpoint", f"{root}/queue",
+                                             file_glob=names)
     query.awaitTermination()
     return spark.read.parquet(f"{root}/queue")
 
@@ -386,8 +397,9 @@ def circulation_stream(spark: SparkSession, source: str, root: str | None = None
     """Outcomes of circulation commands applied from the command log read as a stream."""
     root = root or fresh_folder(spark, "circulation-stream")
     lib = _load(spark, source)
+    folder, names = _arrivals(spark, source, "api_commands")
     query = circulation_streams.start_circulation_stream(
-        spark, lib, source, f"{root}/state", f"{root}/checkpoint", file_glob="api_commands*.parquet")
+        spark, lib, folder, f"{root}/state", f"{root}/checkpoint", file_glob=names)
     query.awaitTermination()
     return circulation_streams.all_outcomes(spark, f"{root}/state")
 

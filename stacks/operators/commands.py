@@ -58,7 +58,7 @@ TEXT_FIELDS = (
 NUMBER_FIELDS = ("price",)
 LIST_FIELDS = ("authors", "branch_faculties", "inventory")
 FIELDS = INT_FIELDS + TEXT_FIELDS + NUMBER_FIELDS + LIST_FIELDS
-_INT_TYPE_LIST = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'BOOLEAN')"
+_INT_TYPE_LIST = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT')"
 
 
 def _strip_sql(x: str) -> str:
@@ -69,9 +69,10 @@ def _int_ok_sql(x: str) -> str:
     """Whether the VARIANT ``x`` holds an integer (a quoted one included)."""
     t = f"schema_of_variant({x})"
     d = f"try_variant_get({x}, '$', 'double')"
-    return (f"({t} IN {_INT_TYPE_LIST} "
+    return (f"(({t} IN {_INT_TYPE_LIST} "
             f"OR (({t} IN ('DOUBLE', 'FLOAT') OR startswith({t}, 'DECIMAL')) AND {d} = floor({d})) "
-            f"OR ({t} = 'STRING' AND try_variant_get({x}, '$', 'string') RLIKE r'{_INT_TEXT}'))")
+            f"OR ({t} = 'STRING' AND try_variant_get({x}, '$', 'string') RLIKE r'{_INT_TEXT}')) "
+            f"AND {_int_value_sql(x)} IS NOT NULL)")
 
 
 def _int_value_sql(x: str) -> str:
@@ -205,18 +206,18 @@ def _parsed_sql() -> list[str]:
 
     v = _member_sql
     narrow = {"publication_year": "INT", "pages_count": "INT", "illustrations_count": "INT"}
-    out = [f"CAST({f}__i AS {narrow.get(f, 'BIGINT')}) AS {f}" for f in INT_FIELDS]
+    out = [f"try_cast({f}__i AS {narrow.get(f, 'BIGINT')}) AS {f}" for f in INT_FIELDS]
     holding = (f"named_struct('branch_id', {_int_value_sql(v('h', 'branch_id'))}, "
-               f"'copies_count', CAST(coalesce({_int_value_sql(v('h', 'copies_count'))}, 0) AS INT), "
+               f"'copies_count', try_cast(coalesce({_int_value_sql(v('h', 'copies_count'))}, 0) AS INT), "
                f"'faculty_ids', coalesce(transform(try_variant_get({v('h', 'faculty_ids')}, '$', 'array<variant>'), "
                f"y -> {_int_value_sql('y')}), CAST(array() AS ARRAY<BIGINT>)))")
     entry = (f"named_struct('book_id', {_int_value_sql(v('h', 'book_id'))}, "
-             f"'copies_count', CAST(coalesce({_int_value_sql(v('h', 'copies_count'))}, 0) AS INT))")
+             f"'copies_count', try_cast(coalesce({_int_value_sql(v('h', 'copies_count'))}, 0) AS INT))")
     publisher = _strip_sql("publisher_name__s")
     author_text = "try_variant_get(a, '$', 'string')"
     out += [
         f"{present('title', _strip_sql('title__s'))} AS title",
-        "try_cast(round(CAST(price__n AS DECIMAL(38, 10)), 2) AS DECIMAL(10, 2)) AS price",
+        "try_cast(round(try_cast(price__n AS DECIMAL(38, 10)), 2) AS DECIMAL(10, 2)) AS price",
         f"CASE WHEN {_absent('publisher_name')} OR {publisher} = '' THEN NULL ELSE {publisher} END AS publisher_name",
         present("authors", "filter(transform(try_variant_get(authors__v, '$', 'array<variant>'), "
                            f"a -> {_strip_sql(author_text)}), n -> n <> '')") + " AS authors",

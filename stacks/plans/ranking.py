@@ -17,6 +17,8 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stacks.session import materialize
+
 _POSITION_BITS = 33
 
 
@@ -27,7 +29,8 @@ def consecutive_ids(df: DataFrame, order_cols: list[str], base: int, name: str,
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     ordered = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
+    # Range bounds are sampled anew each time the plan runs, so counts and positions must come from one written copy.
+    ordered = materialize(ordered.withColumn("_part", F.shiftright("_mid", _POSITION_BITS)))
     counts = {int(r["_part"]): int(r["n"]) for r in ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets = dict(zip(sorted(counts), itertools.accumulate([0] + [counts[p] for p in sorted(counts)][:-1])))
     # One row per partition: a broadcast whose size is bounded by the partition count.

@@ -143,16 +143,22 @@ def all_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_in_slices(lib: Library, root: str, rows_per_slice: int) -> DataFrame:
-    """Replay the whole log in consecutive seq slices, resuming after the last finished slice."""
+    """Replay the whole log in consecutive seq slices, resuming after the highest seq applied.
+
+    The log may have grown since, and the slices may have another size.
+    """
     spark = lib.api_commands.sparkSession
     commands = lib.api_commands.where(F.col("kind").isin(*CIRCULATION_KINDS))
+    done = _done(spark, root)
+    if done:
+        last = all_outcomes(spark, root).agg(F.max("seq")).first()[0]
+        commands = commands.where(F.col("seq") > last) if last is not None else commands
+        if commands.isEmpty():
+            return all_outcomes(spark, root)
     bounds = slice_bounds(commands.select("seq").distinct(), rows_per_slice)
     lows = [None, *bounds]
     highs = [*bounds, None]
-    done = set(_done(spark, root))
-    for step, (lo, hi) in enumerate(zip(lows, highs)):
-        if step in done:
-            continue
+    for step, (lo, hi) in enumerate(zip(lows, highs), max(done, default=-1) + 1):
         part = commands
         if lo is not None:
             part = part.where(F.col("seq") > lo)

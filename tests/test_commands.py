@@ -6,18 +6,16 @@ from stacks.operators import commands
 
 T = dt.datetime(2026, 8, 1, 10, 0)
 
-# Payloads below are made up for the test, including the cut-off and malformed ones.
+# Each field just inside and just outside its bounds, then values of the wrong type or size.
 CASES = [
-    (1, "book", '{"title": "  Padded  ", "publisher_name": "  Питер ", "authors": [" Ann ", "", "  "], '
-                '"branch_faculties": [{"branch_id": 1, "copies_count": 3, "faculty_ids": [1, 2]}, '
-                '{"branch_id": 2, "copies_count": 0, "faculty_ids": []}]}', True),
-    (2, "book", '{"title": "X", "branch_faculties": [{"branch_id": 1, "copies_count": -1}]}', False),
-    (3, "book", '{"title": "X", "branch_faculties": [{"branch_id": 1, "copies_count": -2, "faculty_ids": [1]}]}',
-     False),
+    (1, "book", '{"title": " T ", "publication_year": 3000, "authors": ["b ", " "], "branch_faculties": '
+                '[{"branch_id": 9, "copies_count": 0, "faculty_ids": [4]}]}', True),
+    (2, "book", '{"title": "T", "publication_year": 3001}', False),
+    (3, "book", '{"title": "T", "publication_year": 30000000000}', False),
     (4, "register", '{"email": "  USER@Example.COM ", "password": "secret", "full_name": "  Ann Lee "}', True),
     (5, "register", '{"email": "a@b.c", "password": "abc", "full_name": "A"}', False),
-    (6, "request", '{"book_id": 1, "branch_id": 1, "request_type": "extend"}', False),
-    (7, "decision", '{"request_id": 1, "status": "pending"}', False),
+    (6, "issue", '{"book_id": true, "branch_id": 2}', False),
+    (7, "issue", '{"book_id": "12345678901234567890123", "branch_id": 2}', False),
     (8, "issue", '{"book_id": "17", "branch_id": 2}', True),
     (9, "issue", '{"book_id": 1.5, "branch_id": 2}', False),
     (10, "issue", '{"book_id": 1, "branch_id": 2', False),
@@ -44,8 +42,8 @@ def test_clean_values_are_trimmed_and_typed(make_library):
     lib = make_library(api_commands=[(seq, T, 1, kind, payload) for seq, kind, payload, _ in CASES])
     parsed = {r["seq"]: r for r in commands.parse_commands(lib.api_commands).collect()}
     book = parsed[1]
-    assert book["title"] == "Padded" and book["publisher_name"] == "Питер" and book["authors"] == ["Ann"]
-    assert [tuple(h) for h in book["branch_faculties"]] == [(1, 3, [1, 2]), (2, 0, [])]
+    assert book["title"] == "T" and book["publisher_name"] is None and book["authors"] == ["b"]
+    assert [tuple(h) for h in book["branch_faculties"]] == [(9, 0, [4])]
     assert parsed[4]["email"] == "user@example.com" and parsed[4]["full_name"] == "Ann Lee"
     assert parsed[8]["book_id"] == 17
     assert parsed[13]["publication_year"] == 2013
