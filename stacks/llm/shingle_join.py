@@ -27,7 +27,7 @@ from stacks.llm.words import mix, shingle_sets
 from stacks.session import materialize
 
 #: Shingles counted together before only the repeated ones are passed on.
-COUNTED_TOGETHER = 1 << 22
+COUNTED_TOGETHER = 1 << 20
 #: A shingle in this many texts or more is common and comes last in the order.
 COMMON_TEXTS = 48
 #: Common shingles are at most this many: the bound rises with the corpus.
@@ -160,8 +160,15 @@ def _openings(batches: Iterable[pa.RecordBatch], width: int, percent: int,
     their texts meet; part then holds their number, and spreads the rows.
     """
     shingles, cells = common
+    keys: list[np.ndarray] = []
+    parts: list[np.ndarray] = []
+    marks: list[np.ndarray] = []
+    held = 0
+
+    def listed() -> pa.RecordBatch:
+        return _rows(["shingle", "part", "mark"], np.concatenate(keys), np.concatenate(parts), np.concatenate(marks))
+
     for batch in batches:
-        keys, parts, marks = [], [], []
         for _, found in shingle_sets(batch.column("text"), width):
             n = len(found)
             if not n:
@@ -178,8 +185,12 @@ def _openings(batches: Iterable[pa.RecordBatch], width: int, percent: int,
             keys += [_signed(rare), places]
             parts += [np.zeros(len(rare), np.int32), (np.minimum(times, 1 << 18) * 4096 + mark % 4096).astype(np.int32)]
             marks.append(np.full(len(rare) + len(places), mark))
-        if keys:
-            yield _rows(["shingle", "part", "mark"], np.concatenate(keys), np.concatenate(parts), np.concatenate(marks))
+            held += len(marks[-1])
+            if held >= 1 << 18:
+                yield listed()
+                keys, parts, marks, held = [], [], [], 0
+    if keys:
+        yield listed()
 
 
 def _compared(texts: DataFrame, cells: DataFrame, width: int, percent: int) -> DataFrame:
