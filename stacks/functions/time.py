@@ -8,6 +8,8 @@ the conversion goes through the zone database rather than a fixed offset:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +33,8 @@ def local_month(ts: Column, zone: str = LOCAL_ZONE) -> Column:
 def local_text(ts: Column, zone: str = LOCAL_ZONE) -> Column:
     """``DD.MM.YYYY, HH:MM:SS`` on a 24-hour clock."""
     return F.date_format(local_time(ts, zone), "dd.MM.yyyy, HH:mm:ss")
+
+
+def start_of_day(day: dt.date, zone: str = LOCAL_ZONE) -> Column:
+    """The zone-less UTC timestamp at which the local calendar date ``day`` starts."""
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), F.lit(day.isoformat()).cast("timestamp_ntz"))

@@ -14,24 +14,34 @@ from pyspark.sql import functions as F
 
 from .operators import (activity, book_batch, catalog, circulation, commands, dimension_batch, display,
                         holdings, maintenance, quality)
-from .session import fresh_folder
+from .session import fresh_folder, materialize
 from .sources import load_library as _load
 from .sources import export, tables
 from .streaming import circulation as circulation_streams
 from .streaming import loans as loan_streams
 
 
-def load_library(spark: SparkSession, source: str) -> DataFrame:
-    """Rows read per table, all and without exact repeats."""
-    return tables.load_report(_load(spark, source))
+def load_library(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    """Write all tables with their declared types to a new folder; rows per table, all and without exact repeats."""
+    target = write_to or fresh_folder(spark, "library")
+    tables.write_tables(_load(spark, source), target)
+    return tables.load_report(_load(spark, target))
 
 
-def loan_dedup(spark: SparkSession, source: str) -> DataFrame:
-    return tables.distinct_loans(_load(spark, source))
+def _deduplicated(spark: SparkSession, rows: DataFrame, name: str, write_to: str | None) -> DataFrame:
+    path = f"{write_to or fresh_folder(spark, 'dedup')}/{name}.parquet"
+    rows.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
-def request_dedup(spark: SparkSession, source: str) -> DataFrame:
-    return tables.distinct_requests(_load(spark, source))
+def loan_dedup(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    """Write one row per loan to a new folder, and return them."""
+    return _deduplicated(spark, tables.distinct_loans(_load(spark, source)), "book_loans", write_to)
+
+
+def request_dedup(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    """Write one row per request to a new folder, and return them."""
+    return _deduplicated(spark, tables.distinct_requests(_load(spark, source)), "loan_requests", write_to)
 
 
 def library_stats(spark: SparkSession, source: str) -> DataFrame:
@@ -116,6 +126,15 @@ def issue_counter_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return holdings.issue_counter_reconciliation(_load(spark, source))
 
 
+def stock_lookup(spark: SparkSession, source: str) -> DataFrame:
+    """Answer the typed lookups in ``{source}/title_searches.parquet``."""
+    return holdings.stock_lookup(_load(spark, source), spark.read.parquet(f"{source}/title_searches.parquet"))
+
+
+def stock_shortages(spark: SparkSession, source: str) -> DataFrame:
+    return holdings.stock_shortages(_load(spark, source))
+
+
 def user_profiles(spark: SparkSession, source: str, user_id: int | None = None,
                   email: str | None = None) -> DataFrame:
     return activity.user_profiles(_load(spark, source), user_id=user_id, email=email)
@@ -167,6 +186,10 @@ def daily_loan_activity(spark: SparkSession, source: str) -> DataFrame:
     return activity.daily_loan_activity(_load(spark, source))
 
 
+def open_loans_by_day(spark: SparkSession, source: str) -> DataFrame:
+    return activity.open_loans_by_day(_load(spark, source))
+
+
 def request_turnaround(spark: SparkSession, source: str) -> DataFrame:
     return activity.request_turnaround(_load(spark, source))
 
@@ -243,8 +266,22 @@ def display_request_history(spark: SparkSession, source: str) -> DataFrame:
     return display.display_request_history(_load(spark, source))
 
 
-def validate_commands(spark: SparkSession, source: str) -> DataFrame:
-    return commands.validate_commands(_load(spark, source))
+def display_account_timeline(spark: SparkSession, source: str) -> DataFrame:
+    return display.display_account_timeline(_load(spark, source))
+
+
+def display_user_profiles(spark: SparkSession, source: str) -> DataFrame:
+    return display.display_user_profiles(_load(spark, source))
+
+
+def validate_commands(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    """Write clean and rejected commands to a new folder; one verdict per command."""
+    target = write_to or fresh_folder(spark, "commands")
+    parsed = materialize(commands.parse_commands(tables.distinct_commands(_load(spark, source))))
+    clean, rejected = commands.split_commands(parsed)
+    clean.write.mode("errorifexists").parquet(f"{target}/clean.parquet")
+    rejected.write.mode("errorifexists").parquet(f"{target}/rejected.parquet")
+    return parsed.select("seq", "kind", "valid")
 
 
 def screen_actors(spark: SparkSession, source: str) -> DataFrame:
@@ -253,70 +290,79 @@ def screen_actors(spark: SparkSession, source: str) -> DataFrame:
 
 # --- command batches -----------------------------------------------------------
 #
-# Each batch job returns one outcome row per command.  With ``write_to`` it
-# also writes the resulting tables (and the outcomes) into that new folder.
+# A batch job writes the tables it changes and its own rows to the new folder
+# ``write_to``, by default one below the checkpoint root, and returns the
+# written rows.
 
-def _finish(new_lib, outcomes: DataFrame, write_to: str | None) -> DataFrame:
-    if write_to is not None:
-        tables.write_tables(new_lib, write_to)
-        outcomes.write.mode("errorifexists").parquet(f"{write_to}/outcomes.parquet")
-    return outcomes
+def _written(spark: SparkSession, new_lib, changed: tuple[str, ...], rows: DataFrame, write_to: str | None) -> DataFrame:
+    target = write_to or fresh_folder(spark, "batch")
+    tables.write_tables(new_lib, target, changed)
+    rows.write.mode("errorifexists").parquet(f"{target}/outcomes.parquet")
+    return spark.read.parquet(f"{target}/outcomes.parquet")
+
+
+_STOCK = ("inventory", "book_faculty")
+_BOOK_TABLES = ("books", "publishers", "authors", "book_authors", *_STOCK)
 
 
 def book_upsert_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
     batch = book_batch.apply_book_commands(_load(spark, source))
-    return _finish(batch.library, batch.outcomes, write_to)
+    return _written(spark, batch.library, _BOOK_TABLES, batch.outcomes, write_to)
 
 
-def upsert_books(spark: SparkSession, source: str) -> DataFrame:
-    return book_batch.apply_book_commands(_load(spark, source)).book_rows
+def upsert_books(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    batch = book_batch.apply_book_commands(_load(spark, source))
+    return _written(spark, batch.library, ("books", "publishers"), batch.book_rows, write_to)
 
 
-def replace_book_authors(spark: SparkSession, source: str) -> DataFrame:
-    return book_batch.apply_book_commands(_load(spark, source)).author_rows
+def replace_book_authors(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    batch = book_batch.apply_book_commands(_load(spark, source))
+    return _written(spark, batch.library, ("authors", "book_authors"), batch.author_rows, write_to)
 
 
-def sync_book_holdings(spark: SparkSession, source: str) -> DataFrame:
-    return book_batch.apply_book_commands(_load(spark, source)).holding_rows
+def sync_book_holdings(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    batch = book_batch.apply_book_commands(_load(spark, source))
+    return _written(spark, batch.library, _STOCK, batch.holding_rows, write_to)
 
 
 def branch_upsert_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
     batch = dimension_batch.apply_branch_commands(_load(spark, source))
-    return _finish(batch.library, batch.outcomes, write_to)
+    return _written(spark, batch.library, ("branches", *_STOCK), batch.outcomes, write_to)
 
 
-def sync_branch_inventory(spark: SparkSession, source: str) -> DataFrame:
-    return dimension_batch.apply_branch_commands(_load(spark, source)).stock_rows
+def sync_branch_inventory(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    batch = dimension_batch.apply_branch_commands(_load(spark, source))
+    return _written(spark, batch.library, _STOCK, batch.stock_rows, write_to)
 
 
 def faculty_upsert_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
     new, outcomes = dimension_batch.upsert_faculties(_load(spark, source))
-    return _finish(new, outcomes, write_to)
+    return _written(spark, new, ("faculties",), outcomes, write_to)
 
 
 def book_delete_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
     new, outcomes = maintenance.delete_books(_load(spark, source))
-    return _finish(new, outcomes, write_to)
+    return _written(spark, new, ("books", "book_authors", *_STOCK), outcomes, write_to)
 
 
 def branch_delete_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
     new, outcomes = maintenance.delete_branches(_load(spark, source))
-    return _finish(new, outcomes, write_to)
+    return _written(spark, new, ("branches",), outcomes, write_to)
 
 
 def faculty_delete_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
     new, outcomes = maintenance.delete_faculties(_load(spark, source))
-    return _finish(new, outcomes, write_to)
+    return _written(spark, new, ("faculties",), outcomes, write_to)
 
 
 def user_registration_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
     new, outcomes = maintenance.register_users(_load(spark, source))
-    return _finish(new, outcomes, write_to)
+    return _written(spark, new, ("app_users",), outcomes, write_to)
 
 
 def profile_update_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
     new, outcomes = maintenance.update_profiles(_load(spark, source))
-    return _finish(new, outcomes, write_to)
+    return _written(spark, new, ("app_users",), outcomes, write_to)
 
 
 def _circulation_rows(result, kind: str, id_column: str, source_column: str) -> DataFrame:
@@ -326,22 +372,22 @@ def _circulation_rows(result, kind: str, id_column: str, source_column: str) ->
 
 def loan_issue_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
     result = circulation.issue_loans(_load(spark, source))
-    return _finish(result.library, _circulation_rows(result, "issue", "id_loan", "id_new"), write_to)
+    return _written(spark, result.library, ("book_loans", "inventory"), _circulation_rows(result, "issue", "id_loan", "id_new"), write_to)
 
 
 def loan_return_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
     result = circulation.return_loans(_load(spark, source))
-    return _finish(result.library, _circulation_rows(result, "return", "id_loan", "id_ref"), write_to)
+    return _written(spark, result.library, ("book_loans", "inventory"), _circulation_rows(result, "return", "id_loan", "id_ref"), write_to)
 
 
 def request_submit_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
     result = circulation.submit_requests(_load(spark, source))
-    return _finish(result.library, _circulation_rows(result, "request", "id_request", "id_new"), write_to)
+    return _written(spark, result.library, ("loan_requests",), _circulation_rows(result, "request", "id_request", "id_new"), write_to)
 
 
 def request_decision_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
     result = circulation.decide_requests(_load(spark, source))
-    return _finish(result.library, _circulation_rows(result, "decision", "id_request", "id_ref"), write_to)
+    return _written(spark, result.library, ("loan_requests", "book_loans", "inventory"), _circulation_rows(result, "decision", "id_request", "id_ref"), write_to)
 
 
 def circulation_replay(spark: SparkSession, source: str, write_to: str | None = None, root: str | None = None,
@@ -355,7 +401,9 @@ def circulation_replay(spark: SparkSession, source: str, write_to: str | None =
     lib = _load(spark, source)
     root = root or fresh_folder(spark, "circulation-replay")
     outcomes = circulation_streams.replay_in_slices(lib, root, rows_per_slice)
-    return _finish(circulation_streams.current_tables(lib, root), outcomes, write_to)
+    if write_to is None:  # the last step has written the new state below ``root``
+        return outcomes
+    return _written(spark, circulation_streams.current_tables(lib, root), circulation_streams.STATE_TABLES, outcomes, write_to)
 
 
 # --- streams ----------------------------------------------------------------------

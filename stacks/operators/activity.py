@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import python_strip, strip_text
-from ..functions.time import local_date, local_month
+from ..functions.time import local_date, local_month, start_of_day
 from ..model import FACULTY_NOT_GIVEN, Library
 from ..sources.tables import distinct_loans, distinct_requests
 
@@ -119,11 +119,11 @@ def filter_requests(lib: Library, student: str | None = None, date_from: dt.date
     text = (python_strip(student) or "").lower()
     if text:
         out = out.where(F.lower(F.col("full_name")).contains(F.lit(text)))
-    day = local_date(F.col("created_at"))
+    # Bounds in UTC leave the stored column bare, so that the scan can skip data by it.
     if date_from is not None:
-        out = out.where(day >= F.lit(date_from))
+        out = out.where(F.col("created_at") >= start_of_day(date_from))
     if date_to is not None:
-        out = out.where(day <= F.lit(date_to))
+        out = out.where(F.col("created_at") < start_of_day(date_to + dt.timedelta(days=1)))
     return out.select("id_request", "full_name", "created_at", "status", "request_type",
                       "title", "branch_name")
 
@@ -213,7 +213,7 @@ def approx_branch_borrowers(lib: Library) -> DataFrame:
 
 def book_student_loans(lib: Library, book_id: int | None = None, ordered: bool = True) -> DataFrame:
     """Loans per (book, borrower, faculty name stored on the loan)."""
-    loans = distinct_loans(lib)
+    loans = distinct_loans(lib, "id_book", "id_user", "id_faculty")
     if book_id is not None:
         loans = loans.where(F.col("id_book") == int(book_id))
     grouped = (
@@ -230,23 +230,42 @@ def book_student_loans(lib: Library, book_id: int | None = None, ordered: bool =
 
 def daily_loan_activity(lib: Library) -> DataFrame:
     """Loans issued and returned per local calendar date."""
-    return daily_counts(distinct_loans(lib))
+    return daily_counts(distinct_loans(lib, "issued_at", "returned_at"))
 
 
 def daily_counts(loans: DataFrame) -> DataFrame:
     """Issued and returned counts per local date of already distinct loan rows."""
-    issued = loans.select(local_date(F.col("issued_at")).alias("local_date"),
-                          F.lit(1).alias("i"), F.lit(0).alias("r"))
-    returned = loans.where(F.col("returned_at").isNotNull()).select(
-        local_date(F.col("returned_at")).alias("local_date"), F.lit(0).alias("i"), F.lit(1).alias("r"))
-    return issued.unionByName(returned).groupBy("local_date").agg(
-        F.sum("i").cast("bigint").alias("issued"), F.sum("r").cast("bigint").alias("returned"))
+    events = F.array(F.struct(F.col("issued_at").alias("at"), F.lit(1).alias("i"), F.lit(0).alias("r")),
+                     F.struct(F.col("returned_at").alias("at"), F.lit(0).alias("i"), F.lit(1).alias("r")))
+    return (
+        loans.select(F.explode(events).alias("e")).where((F.col("e.i") == 1) | F.col("e.at").isNotNull())
+        .groupBy(local_date(F.col("e.at")).alias("local_date"))
+        .agg(F.sum("e.i").cast("bigint").alias("issued"), F.sum("e.r").cast("bigint").alias("returned"))
+    )
+
+
+def open_loans_by_day(lib: Library) -> DataFrame:
+    """Loans of each branch that are out at the end of each local date on which that number is touched.
+
+    A loan is out from its issue date up to the day before its return date;
+    one returned on or before its issue date never is.  Loans are summed per
+    branch and date first, so the running total sees one row per date.
+    """
+    start, stop = local_date(F.col("issued_at")), local_date(F.col("returned_at"))
+    loans = distinct_loans(lib, "id_branch", "issued_at", "returned_at").select(
+        "id_branch", start.alias("start"), stop.alias("stop")).where("stop is null or stop > start")
+    events = F.array(F.struct(F.col("start").alias("local_date"), F.lit(1).alias("change")),
+                     F.struct(F.col("stop").alias("local_date"), F.lit(-1).alias("change")))
+    days = (loans.select("id_branch", F.explode(events).alias("e")).where("e.local_date is not null")
+            .groupBy("id_branch", "e.local_date").agg(F.sum("e.change").alias("change")))
+    so_far = Window.partitionBy("id_branch").orderBy("local_date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("id_branch", "local_date", F.sum("change").over(so_far).alias("open_loans"))
 
 
 def request_turnaround(lib: Library) -> DataFrame:
     """Whole seconds, rounded down, from submission to decision of every decided request."""
     micros = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("approved_at"))
-    return distinct_requests(lib).where(F.col("approved_at").isNotNull()).select(
+    return distinct_requests(lib, "id_branch", "status", "created_at", "approved_at").where(F.col("approved_at").isNotNull()).select(
         "id_request", "id_branch", "status",
         F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("decision_seconds"))
 
@@ -254,7 +273,7 @@ def request_turnaround(lib: Library) -> DataFrame:
 def request_status_summary(lib: Library) -> DataFrame:
     """Requests and distinct requesters per (branch, type, status) as stored."""
     keys = ["id_branch", "request_type", "status"]
-    requests = distinct_requests(lib)
+    requests = distinct_requests(lib, *keys, "id_user")
     counts = requests.groupBy(*keys).agg(F.count(F.lit(1)).alias("requests"))
     users = requests.select(*keys, "id_user").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("users"))
     return counts.join(users, keys).select(*keys, "requests", "users")
@@ -262,7 +281,7 @@ def request_status_summary(lib: Library) -> DataFrame:
 
 def branch_open_loans(lib: Library) -> DataFrame:
     """Per branch: open loans and distinct borrowers holding its books."""
-    open_loans = distinct_loans(lib).where(F.col("returned_at").isNull())
+    open_loans = distinct_loans(lib, "id_branch", "id_user", "returned_at").where(F.col("returned_at").isNull())
     loans = open_loans.groupBy("id_branch").agg(F.count(F.lit(1)).alias("open_loans"))
     borrowers = (open_loans.select("id_branch", "id_user").distinct()
                  .groupBy("id_branch").agg(F.count(F.lit(1)).alias("open_borrowers")))
@@ -276,10 +295,10 @@ def branch_open_loans(lib: Library) -> DataFrame:
 
 def user_activity_summary(lib: Library) -> DataFrame:
     """Per user: loans, open loans, requests and pending requests."""
-    loans = distinct_loans(lib).groupBy("id_user").agg(
+    loans = distinct_loans(lib, "id_user", "returned_at").groupBy("id_user").agg(
         F.count(F.lit(1)).alias("loans"),
         F.count(F.when(F.col("returned_at").isNull(), 1)).alias("open_loans"))
-    requests = distinct_requests(lib).groupBy("id_user").agg(
+    requests = distinct_requests(lib, "id_user", "status").groupBy("id_user").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("status") == "pending", 1)).alias("pending_requests"))
     return (
@@ -296,7 +315,7 @@ def faculty_loan_report(lib: Library) -> DataFrame:
     once per distinct column and aggregates (faculty, user) and
     (faculty, book) partially before the shuffle.
     """
-    counts = distinct_loans(lib).groupBy("id_faculty").agg(
+    counts = distinct_loans(lib, "id_faculty", "id_user", "id_book").groupBy("id_faculty").agg(
         F.count(F.lit(1)).alias("loans"),
         F.count_distinct("id_user").alias("borrowers"),
         F.count_distinct("id_book").alias("books"),

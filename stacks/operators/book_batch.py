@@ -166,14 +166,15 @@ def _holdings(ok: DataFrame, targets: DataFrame, lib: Library) -> tuple[DataFram
         ok.where(F.col("branch_faculties").isNotNull()).join(targets, "seq")
         .select("seq", F.col("target").alias("id_book"), F.posexplode("branch_faculties").alias("pos", "e"))
         .groupBy("seq", "id_book", F.col("e.branch_id").alias("id_branch"))
-        .agg(F.max_by("e", "pos").alias("e"), F.max("pos").alias("pos"))
-        .select("seq", "id_book", "id_branch", "pos", F.col("e.copies_count").alias("copies"),
+        .agg(F.max_by("e", "pos").alias("e"), F.max("pos").alias("pos"), F.min("e.copies_count").alias("lowest"))
+        .select("seq", "id_book", "id_branch", "pos", "lowest", F.col("e.copies_count").alias("copies"),
                 F.array_sort(F.array_distinct(F.col("e.faculty_ids"))).alias("ids"))
     )
     pair = ["id_book", "id_branch"]
     stored = lib.inventory.groupBy(*pair).agg(
         F.sum("times_issued").cast("int").alias("stored_times"), F.min("id_inventory").alias("stored_inv"))
-    first_delete = entries.where(F.col("copies") <= 0).groupBy(*pair).agg(F.min("seq").alias("deleted_at"))
+    # A zero entry deletes the stock row even when a later entry of the same list sets it again.
+    first_delete = entries.where(F.col("lowest") <= 0).groupBy(*pair).agg(F.min("seq").alias("deleted_at"))
     kept = F.col("stored_times").isNotNull() & (F.col("deleted_at").isNull() | (F.col("deleted_at") > F.col("seq")))
     state = (
         entries.join(stored, pair, "left").join(first_delete, pair, "left")
@@ -204,7 +205,7 @@ def apply_book_commands(lib: Library) -> BookBatch:
     """Apply all book commands of the log, all or nothing per command."""
     cmds = materialize(_outcomes(lib))
     ok = cmds.where(F.col("outcome") == OK)
-    targets = materialize(_resolve_targets(ok, lib.books, id_base(lib.books, "id_book")))
+    targets = materialize(_resolve_targets(ok, lib.books, id_base(lib.books, "id_book", ok.select("id_book"))))
     publisher_ids, publishers = _publishers(ok, lib)
     book_rows = (
         ok.join(targets, "seq").join(publisher_ids, "seq", "left")

@@ -200,11 +200,17 @@ def _valid_by_kind() -> dict[str, str]:
     }
 
 
+# A salt derived from the command itself, so a retried task writes the same row.
+_SALT = "substring(sha2(concat_ws(':', 'salt', CAST(seq AS STRING), CAST(ts AS STRING)), 256), 1, 32)"
+
+
 def _parsed_sql() -> list[str]:
     def present(f: str, value: str) -> str:
         return f"CASE WHEN {_absent(f)} THEN NULL ELSE {value} END"
 
     v = _member_sql
+    chosen = (f"CASE WHEN kind = 'register' THEN {present('password', 'password__s')} "
+              f"ELSE {present('new_password', 'new_password__s')} END")
     narrow = {"publication_year": "INT", "pages_count": "INT", "illustrations_count": "INT"}
     out = [f"try_cast({f}__i AS {narrow.get(f, 'BIGINT')}) AS {f}" for f in INT_FIELDS]
     holding = (f"named_struct('branch_id', {_int_value_sql(v('h', 'branch_id'))}, "
@@ -228,10 +234,11 @@ def _parsed_sql() -> list[str]:
         present("inventory", f"transform(try_variant_get(inventory__v, '$', 'array<variant>'), h -> {entry})")
         + " AS inventory",
         f"lower({present('email', _strip_sql('email__s'))}) AS email",
-        f"{present('password', 'password__s')} AS password",
         f"{present('full_name', _strip_sql('full_name__s'))} AS full_name",
-        f"{present('new_password', 'new_password__s')} AS new_password",
-        f"{present('confirm_password', 'confirm_password__s')} AS confirm_password",
+        f"CASE WHEN {chosen} IS NOT NULL THEN {_SALT} END AS password_salt",
+        f"sha2(concat({_SALT}, ':', {chosen}), 256) AS password_hash",
+        f"NOT ({present('new_password', 'new_password__s')} <=> {present('confirm_password', 'confirm_password__s')}) "
+        "AS passwords_differ",
         f"{present('request_type', 'request_type__s')} AS request_type",
         f"{present('status', 'status__s')} AS status",
     ]
@@ -239,7 +246,11 @@ def _parsed_sql() -> list[str]:
 
 
 def parse_commands(commands: DataFrame) -> DataFrame:
-    """Typed payload fields and a ``valid`` flag for each command row."""
+    """Typed payload fields and a ``valid`` flag for each command row.
+
+    Passwords leave as a salt and the lower-case hex SHA-256 of ``salt:password``,
+    so that no written copy of the commands holds one in clear.
+    """
     staged = _stage_fields(commands)
     rules = _valid_by_kind()
     cases = " ".join(f"WHEN kind = '{k}' THEN ({rules[k]})" for k in KINDS)

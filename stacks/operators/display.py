@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.money import rouble_text
 from ..functions.time import local_text
 from ..model import Library
-from .activity import REQUEST_HISTORY_SQL, request_history
+from .activity import REQUEST_HISTORY_SQL, account_timeline, request_history, user_profiles
 from .catalog import BOOK_CATALOG_SQL, book_catalog
 
 DASH = "-"
@@ -26,6 +26,13 @@ TYPE_TAKE_LABEL = "Получение"
 # Status labels: pending, approved, rejected; other statuses are shown as stored.
 STATUS_LABELS = {"pending": "Ожидание", "approved": "Одобрено", "rejected": "Отклонено"}
 
+# Labels of loans, of returns that wait for approval, and of roles.
+ON_HAND_LABEL = "На руках"
+RETURNED_LABEL = "Вернул"
+PENDING_RETURN_LABEL = "Ожидает подтверждения возврата"
+ADMIN_LABEL = "Администратор библиотеки"
+STUDENT_LABEL = "Студент"
+
 
 def _dash_if_empty(c: Column) -> Column:
     return F.when(c.isNull() | (c == ""), F.lit(DASH)).otherwise(c)
@@ -73,6 +80,28 @@ def display_request_history(lib: Library) -> DataFrame:
     )
 
 
+def display_account_timeline(lib: Library) -> DataFrame:
+    """Account timeline as text; a return that waits for approval has a label of its own."""
+    status, is_loan, returns = F.col("status"), F.col("kind") == "loan", F.col("request_type") == "return"
+    label = (F.when((status == "pending") & (is_loan | F.coalesce(returns, F.lit(False))), PENDING_RETURN_LABEL)
+             .when(status == "on_hand", ON_HAND_LABEL).when(status == "returned", RETURNED_LABEL)
+             .otherwise(_status_label(status)))
+    return account_timeline(lib).select(
+        "id_user", "kind", "id", _text(F.col("title")).alias("title"), _text(F.col("branch_name")).alias("branch_name"),
+        _dash_if_empty(F.col("faculty_name")).alias("faculty_name"),
+        _text(local_text(F.col("event_at"))).alias("event_at"), label.alias("status_label"),
+        _text(local_text(F.col("returned_at"))).alias("returned_at"),
+        F.when(is_loan, DASH).when(returns, TYPE_RETURN_LABEL).otherwise(TYPE_TAKE_LABEL).alias("request_type_label"))
+
+
+def display_user_profiles(lib: Library) -> DataFrame:
+    """User profiles with a role label and a dash for a missing faculty."""
+    return user_profiles(lib).select(
+        "id_user", "full_name", "email",
+        F.when(F.col("role") == "admin", ADMIN_LABEL).otherwise(STUDENT_LABEL).alias("role_label"),
+        _dash_if_empty(F.col("faculty_name")).alias("faculty_name"))
+
+
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 DISPLAY_CATALOG_SQL = """
 SELECT id_book, CASE WHEN coalesce(title, '') = '' THEN '-' ELSE title END AS title,

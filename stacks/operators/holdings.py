@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import strip_text
 from ..model import Library
 from ..plans.sizing import broadcast_if_small
-from ..sources.tables import distinct_loans
+from ..sources.tables import distinct_loans, distinct_requests
 from .activity import book_student_count
 
 # Upper bound on rows of a dimension table that dense reports replicate to every task.
@@ -222,7 +223,7 @@ def unstocked_faculty_links(lib: Library) -> DataFrame:
 
 def _open_loans_per_pair(lib: Library) -> DataFrame:
     return (
-        distinct_loans(lib).where(F.col("returned_at").isNull())
+        distinct_loans(lib, "id_book", "id_branch", "returned_at").where(F.col("returned_at").isNull())
         .groupBy("id_book", "id_branch").agg(F.count(F.lit(1)).alias("open_loans"))
     )
 
@@ -243,7 +244,7 @@ def issue_counter_reconciliation(lib: Library) -> DataFrame:
     """Per (book, branch) with stock or loans: summed issue counter beside the loan count."""
     counters = lib.inventory.groupBy("id_book", "id_branch").agg(
         F.sum("times_issued").cast("bigint").alias("times_issued"))
-    loans = distinct_loans(lib).groupBy("id_book", "id_branch").agg(F.count(F.lit(1)).alias("loans"))
+    loans = distinct_loans(lib, "id_book", "id_branch").groupBy("id_book", "id_branch").agg(F.count(F.lit(1)).alias("loans"))
     return counters.join(loans, ["id_book", "id_branch"], "full_outer").select(
         "id_book", "id_branch", "times_issued",
         F.coalesce("loans", F.lit(0)).cast("bigint").alias("loans"),
@@ -251,6 +252,47 @@ def issue_counter_reconciliation(lib: Library) -> DataFrame:
     )
 
 
+def stock_lookup(lib: Library, searches: DataFrame) -> DataFrame:
+    """Shelf copies and faculties of each typed title in a named branch; 0 and [] when nothing matches.
+
+    ``searches`` holds search_id, text and branch_text.  Equal lookups are
+    answered once; every book and branch whose lower-cased name equals the
+    trimmed text counts.
+    """
+    asked = searches.select("search_id", F.lower(strip_text(F.col("text"))).alias("title"),
+                            F.lower(strip_text(F.col("branch_text"))).alias("branch"))
+    key, pair = ["title", "branch"], ["id_book", "id_branch"]
+    books = lib.books.select("id_book", F.lower("title").alias("title")).distinct()
+    branches = lib.branches.select("id_branch", F.lower("name").alias("branch")).distinct()
+    pairs = asked.select(*key).distinct().join(books, "title").join(branches, "branch")
+    copies = pairs.join(lib.inventory, pair).groupBy(*key).agg(F.sum("copies_count").alias("copies_count"))
+    names = (pairs.join(lib.book_faculty, pair).join(lib.faculties, "id_faculty").select(*key, "name").distinct()
+             .groupBy(*key).agg(F.array_sort(F.collect_list("name")).alias("faculties")))
+    none = F.array().cast("array<string>")
+    return asked.join(copies, key, "left").join(names, key, "left").select(
+        "search_id", F.coalesce("copies_count", F.lit(0)).cast("bigint").alias("copies_count"),
+        F.size(F.coalesce("faculties", none)).cast("bigint").alias("faculties_count"),
+        F.coalesce("faculties", none).alias("faculties"))
+
+
+def stock_shortages(lib: Library) -> DataFrame:
+    """Pairs with more pending take requests than shelf copies, and the other branch with most copies."""
+    pair = ["id_book", "id_branch"]
+    takes = (distinct_requests(lib, *pair, "request_type", "status")
+             .where("status = 'pending' and request_type = 'take'")
+             .groupBy(*pair).agg(F.count(F.lit(1)).alias("pending_takes")))
+    shelf = lib.inventory.groupBy(*pair).agg(F.sum("copies_count").cast("bigint").alias("shelf_copies"))
+    short = (takes.join(shelf, pair, "left").withColumn("shelf_copies", F.coalesce("shelf_copies", F.lit(0)))
+             .where(F.col("pending_takes") > F.col("shelf_copies")))
+    # A list per book is as long as there are branches; a book short in its best branch takes the next one.
+    offer = F.struct((-F.col("shelf_copies")).alias("order"), F.col("id_branch").alias("branch"))
+    offers = shelf.where("shelf_copies > 0").groupBy("id_book").agg(F.array_sort(F.collect_list(offer)).alias("offers"))
+    best = F.get(F.filter("offers", lambda o: o["branch"] != F.col("id_branch")), F.lit(0))
+    return short.join(offers, "id_book", "left").withColumn("best", best).select(
+        *pair, "pending_takes", "shelf_copies", F.col("best.branch").alias("source_branch"),
+        (-F.col("best.order")).alias("source_copies"))
+
+
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 BOOK_COUNT_IN_BRANCH_SQL = """
 SELECT lower(br.name) AS branch_key, lower(b.title) AS title_key,

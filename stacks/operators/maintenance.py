@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from ..model import (FK_VIOLATION, NOT_FOUND, OK, PASSWORD_MISMATCH, RULE_VIOLATION,
                      UNIQUE_VIOLATION, Library)
 from ..plans.ids import id_base
-from ..sources.tables import distinct_loans, distinct_requests
 from .commands import prepare_commands
 
 
@@ -70,11 +69,21 @@ def _with_exists(cmds: DataFrame, target: str, table: DataFrame, table_key: str)
     return cmds.join(existing, target, "left").withColumn("exists", F.coalesce("exists", F.lit(False)))
 
 
+def _named(cmds: DataFrame, key: str, *tables: DataFrame) -> DataFrame:
+    """The ids that both a command and one of ``tables`` name."""
+    wanted = cmds.select(key).distinct()
+    found = [t.select(key).join(wanted, key, "left_semi") for t in tables]
+    out = found[0]
+    for more in found[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def delete_books(lib: Library) -> tuple[Library, DataFrame]:
     """Apply delete_book commands; any loan or request history cancels a delete."""
     cmds = prepare_commands(lib, ("delete_book",)).select("seq", "pre_outcome", F.col("book_id").alias("id_book"))
     cmds = _with_exists(cmds, "id_book", lib.books, "id_book")
-    history = distinct_loans(lib).select("id_book").unionByName(distinct_requests(lib).select("id_book"))
+    history = _named(cmds, "id_book", lib.book_loans, lib.loan_requests)
     outcomes = _delete_outcomes(cmds, "id_book", [(FK_VIOLATION, history)])
     deleted = outcomes.where(F.col("outcome") == OK).select("id_book")
     new = lib.with_tables(
@@ -91,8 +100,8 @@ def delete_branches(lib: Library) -> tuple[Library, DataFrame]:
     cmds = prepare_commands(lib, ("delete_branch",)).select(
         "seq", "pre_outcome", F.col("branch_id").alias("id_branch"))
     cmds = _with_exists(cmds, "id_branch", lib.branches, "id_branch")
-    links = lib.inventory.select("id_branch").unionByName(lib.book_faculty.select("id_branch"))
-    history = distinct_loans(lib).select("id_branch").unionByName(distinct_requests(lib).select("id_branch"))
+    links = _named(cmds, "id_branch", lib.inventory, lib.book_faculty)
+    history = _named(cmds, "id_branch", lib.book_loans, lib.loan_requests)
     outcomes = _delete_outcomes(cmds, "id_branch", [(RULE_VIOLATION, links), (FK_VIOLATION, history)])
     deleted = outcomes.where(F.col("outcome") == OK).select("id_branch")
     return (lib.with_tables(branches=lib.branches.join(deleted, "id_branch", "left_anti")),
@@ -104,31 +113,17 @@ def delete_faculties(lib: Library) -> tuple[Library, DataFrame]:
     cmds = prepare_commands(lib, ("delete_faculty",)).select(
         "seq", "pre_outcome", F.col("faculty_id").alias("id_faculty"))
     cmds = _with_exists(cmds, "id_faculty", lib.faculties, "id_faculty")
-    refs = (
-        lib.app_users.select("id_faculty").unionByName(lib.book_faculty.select("id_faculty"))
-        .unionByName(distinct_loans(lib).select("id_faculty"))
-        .unionByName(distinct_requests(lib).select("id_faculty"))
-    )
+    refs = _named(cmds, "id_faculty", lib.app_users, lib.book_faculty, lib.book_loans, lib.loan_requests)
     outcomes = _delete_outcomes(cmds, "id_faculty", [(FK_VIOLATION, refs)])
     deleted = outcomes.where(F.col("outcome") == OK).select("id_faculty")
     return (lib.with_tables(faculties=lib.faculties.join(deleted, "id_faculty", "left_anti")),
             outcomes.select("seq", "outcome"))
 
 
-def password_salt(seq: Column, ts: Column) -> Column:
-    """A salt derived from the command itself, so a retried task writes the same row."""
-    return F.substring(F.sha2(F.concat_ws(":", F.lit("salt"), seq.cast("string"), ts.cast("string")), 256), 1, 32)
-
-
-def password_hash(salt: Column, password: Column) -> Column:
-    """Lower-case hex SHA-256 of the UTF-8 text ``salt:password``."""
-    return F.sha2(F.concat(salt, F.lit(":"), password), 256)
-
-
 def register_users(lib: Library) -> tuple[Library, DataFrame]:
     """Bulk registration: normalised email, client role, salted hash; one outcome per command."""
     cmds = prepare_commands(lib, ("register",)).select(
-        "seq", "ts", "pre_outcome", "email", "password", "full_name", "faculty_id")
+        "seq", "ts", "pre_outcome", "email", "password_salt", "password_hash", "full_name", "faculty_id")
     stored = _flag(lib.app_users.select("email"), "email", "stored")
     faculties = _flag(lib.faculties.select(F.col("id_faculty").alias("faculty_id")), "faculty_id", "faculty_ok")
     cmds = (cmds.join(stored, "email", "left").join(faculties, "faculty_id", "left")
@@ -146,10 +141,9 @@ def register_users(lib: Library) -> tuple[Library, DataFrame]:
     )
     cmds = cmds.withColumn("outcome", outcome)
     base = id_base(lib.app_users, "id_user")
-    accepted = cmds.where(F.col("outcome") == OK).withColumn("salt", password_salt(F.col("seq"), F.col("ts")))
-    new_users = accepted.select(
+    new_users = cmds.where(F.col("outcome") == OK).select(
         (F.lit(base) + F.col("seq")).alias("id_user"), "full_name", "email",
-        F.col("salt").alias("password_salt"), password_hash(F.col("salt"), F.col("password")).alias("password_hash"),
+        "password_salt", "password_hash",
         F.lit("client").alias("role"), F.col("faculty_id").alias("id_faculty"), F.col("ts").alias("created_at"),
     )
     is_ok = F.col("outcome") == OK
@@ -161,28 +155,23 @@ def register_users(lib: Library) -> tuple[Library, DataFrame]:
 def update_profiles(lib: Library) -> tuple[Library, DataFrame]:
     """Set the acting user's name and, with a confirmed new password, a new salt and hash."""
     cmds = prepare_commands(lib, ("profile",)).select(
-        "seq", "ts", "pre_outcome", F.col("actor_id").alias("id_user"), "full_name",
-        "new_password", "confirm_password")
-    given_new = F.col("new_password").isNotNull()
-    given_confirm = F.col("confirm_password").isNotNull()
-    mismatch = (given_new != given_confirm) | (given_new & (F.col("new_password") != F.col("confirm_password")))
+        "seq", "pre_outcome", F.col("actor_id").alias("id_user"), "full_name",
+        "password_salt", "password_hash", "passwords_differ")
     outcome = (F.when(F.col("pre_outcome").isNotNull(), F.col("pre_outcome"))
-               .when(mismatch, F.lit(PASSWORD_MISMATCH)).otherwise(F.lit(OK)))
+               .when(F.col("passwords_differ"), F.lit(PASSWORD_MISMATCH)).otherwise(F.lit(OK)))
     cmds = cmds.withColumn("outcome", outcome)
     ok = cmds.where(F.col("outcome") == OK)
     names = ok.groupBy("id_user").agg(F.max_by("full_name", "seq").alias("new_name"))
     passwords = (
-        ok.where(F.col("new_password").isNotNull())
-        .withColumn("salt", password_salt(F.col("seq"), F.col("ts")))
-        .groupBy("id_user").agg(F.max_by(F.struct("salt", "new_password"), "seq").alias("pw"))
+        ok.where(F.col("password_hash").isNotNull())
+        .groupBy("id_user").agg(F.max_by(F.struct("password_salt", "password_hash"), "seq").alias("pw"))
     )
     users = (
         lib.app_users.join(names, "id_user", "left").join(passwords, "id_user", "left")
         .select(
             "id_user", F.coalesce("new_name", "full_name").alias("full_name"), "email",
-            F.coalesce(F.col("pw.salt"), F.col("password_salt")).alias("password_salt"),
-            F.coalesce(password_hash(F.col("pw.salt"), F.col("pw.new_password")), F.col("password_hash"))
-            .alias("password_hash"),
+            F.coalesce("pw.password_salt", "password_salt").alias("password_salt"),
+            F.coalesce("pw.password_hash", "password_hash").alias("password_hash"),
             "role", "id_faculty", "created_at",
         )
     )

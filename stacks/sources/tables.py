@@ -72,9 +72,10 @@ def load_report(lib: Library) -> DataFrame:
     return out
 
 
-def write_tables(lib: Library, target: str) -> None:
-    """Persist every table of a snapshot into a new folder (never over a folder being read)."""
-    for name, df in lib.items():
+def write_tables(lib: Library, target: str, names: tuple[str, ...] = TABLES) -> None:
+    """Persist the named tables of a snapshot into a new folder (never over a folder being read)."""
+    for name in names:
+        df = lib.table(name)
         df.write.mode("errorifexists").parquet(os.path.join(target, f"{name}.parquet"))
 
 
@@ -84,14 +85,14 @@ def write_tables(lib: Library, target: str) -> None:
 # push later filters (open loans, pending requests, one command kind) below
 # it, so only the rows a report needs are shuffled.
 
-def distinct_loans(lib: Library) -> DataFrame:
-    """One row per id_loan."""
-    return lib.book_loans.distinct()
+def distinct_loans(lib: Library, *columns: str) -> DataFrame:
+    """One row per id_loan, with all columns or only the id and ``columns``."""
+    return (lib.book_loans.select("id_loan", *columns) if columns else lib.book_loans).distinct()
 
 
-def distinct_requests(lib: Library) -> DataFrame:
-    """One row per id_request."""
-    return lib.loan_requests.distinct()
+def distinct_requests(lib: Library, *columns: str) -> DataFrame:
+    """One row per id_request, with all columns or only the id and ``columns``."""
+    return (lib.loan_requests.select("id_request", *columns) if columns else lib.loan_requests).distinct()
 
 
 def distinct_commands(lib: Library) -> DataFrame:
