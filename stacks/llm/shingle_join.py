@@ -66,10 +66,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     cells = met.where("part > 0 or low <> high").select(
         "mark", F.when(F.col("part") > 0, F.col("shingle")).otherwise(F.col("low")).alias("cell"),
         F.when(F.col("part") > 0, F.shiftright("part", 12)).otherwise(1).alias("shared")).groupBy("mark", "cell").agg(F.sum("shared").alias("shared"))
-    # A similar text has at least ``percent`` of this one's size, and looks at as many more shingles.
-    smallest = F.ceil(percent * F.col("n") / 100)
-    cells = cells.join(classes.where("doc is not null"), "mark").withColumn("all", F.sum("shared").over(Window.partitionBy("mark")))
-    cells = _merged(materialize(cells.where(F.col("all") > F.floor(EXTRA * smallest / 100)).select("mark", "cell", "doc", "n")))
+    cells = cells.join(classes.where("doc is not null"), "mark")
+    cells = _merged(materialize(_worth_comparing(cells, percent)))
 
     links = _compared(texts, cells, width, percent)
     groups = connected_components(links).toDF("doc", "component")
@@ -79,6 +77,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("component")).alias("component_id"))
 
 
+def _worth_comparing(cells: DataFrame, percent: int) -> DataFrame:
+    """Leave out cells that a text shares too little with to need them.
+
+    A similar text has at least ``percent`` of this one's size, so the two
+    share more than ``spare`` of the shingles looked at.  A text may leave
+    cells that together hold up to half of ``spare``: even when both texts
+    do, some cell still holds the two.
+    """
+    spare = F.floor(EXTRA * F.ceil(percent * F.col("n") / 100) / 100)
+    mine = Window.partitionBy("mark")
+    rising = mine.orderBy("shared", "cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = cells.withColumn("all", F.sum("shared").over(mine)).withColumn("least", F.sum("shared").over(rising))
+    return counted.where((F.col("all") > spare) & (2 * F.col("least") > spare)).select("mark", "cell", "doc", "n")
+
+
 def _merged(cells: DataFrame) -> DataFrame:
     """Join each cell to the first cell of the text it is named after.
 

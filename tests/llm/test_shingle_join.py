@@ -42,6 +42,23 @@ def test_split_cells_and_common_shingles_change_nothing(spark, monkeypatch):
     assert got == brute.near_duplicates(rows)
 
 
+def test_long_texts_of_shared_passages(spark, monkeypatch):
+    # Made-up texts: each strings together passages that others hold too; some are near copies at the threshold.
+    rng = random.Random(8)
+    passages = [[f"p{i}w{rng.randrange(5000)}" for _ in range(60)] for i in range(40)]
+    texts = [[w for p in rng.sample(passages, rng.randint(4, 12)) for w in p] for _ in range(60)]
+    for t in texts[:40]:
+        near = list(t)
+        for at in rng.sample(range(len(t)), len(t) * rng.choice([1, 2, 3, 4]) // 100):
+            near[at] = f"n{rng.randrange(10**6)}"
+        texts.append(near)
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    monkeypatch.setattr(shingle_join, "COMMON_TEXTS", 12)
+    got = {r[0]: (r[1], r[2]) for r in shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    want = brute.near_duplicates(rows)
+    assert got == want and 10 < sum(doc != component for doc, (_, component) in want.items()) < 60
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     text = "a b c d e f g"
     docs = spark.createDataFrame([(5, text), (5, text), (None, text), (None, "only here and nowhere else now")], "doc_id long, text string")
