@@ -50,11 +50,15 @@ _OUT_SCHEMA = (
 )
 _OUT_COLUMNS = [c.strip().split(" ")[0] for c in _OUT_SCHEMA.split(",")]
 
+#: Outcome of a command that arrives after a later one of the same (book, branch) was applied.
+LATE = "late"
+
 
 @dataclass(frozen=True)
 class Circulation:
     library: Library
     outcomes: DataFrame   # seq, kind, outcome, id_new, id_ref
+    newest: DataFrame     # id_book, id_branch, last_seq: the highest seq applied per pair
 
 
 def _arrow_schema() -> pa.Schema:
@@ -256,7 +260,7 @@ def _resolve_pairs(cmds: DataFrame, loans: DataFrame, requests: DataFrame) -> Da
 
 def run_circulation(lib: Library, kinds: tuple[str, ...] = CIRCULATION_KINDS,
                     phases: dict[str, int] | None = None, prior: DataFrame | None = None,
-                    bases: tuple[int, int] | None = None) -> Circulation:
+                    bases: tuple[int, int] | None = None, newest: DataFrame | None = None) -> Circulation:
     """Apply circulation commands of ``kinds`` in (phase, seq) order against the library.
 
     ``phases`` orders kinds before seq: {"issue": 0, "return": 1} applies
@@ -265,7 +269,9 @@ def run_circulation(lib: Library, kinds: tuple[str, ...] = CIRCULATION_KINDS,
     log: their seqs are skipped, and ``loan_seq`` / ``request_seq`` naming
     them resolve to the rows they created.  ``bases`` fixes the id bases of
     new loans and requests, so runs over consecutive slices of a log give
-    the ids a single run would.
+    the ids a single run would.  ``newest`` holds the highest seq applied
+    earlier per (book, branch): a command at or below it isn't applied and
+    gets the outcome ``late``; commands of other pairs don't matter to it.
     """
     phases = phases or {}
     phase = F.lit(0)
@@ -290,6 +296,12 @@ def run_circulation(lib: Library, kinds: tuple[str, ...] = CIRCULATION_KINDS,
 
     ready = cmds.where(F.col("pre_outcome").isNull())
     pairs = _resolve_pairs(ready, loans, requests)
+    if newest is not None:
+        pairs = materialize(pairs)
+        late = pairs.join(newest, PAIR).where(F.col("seq") <= F.col("last_seq")).select("seq").distinct()
+        cmds = (cmds.join(late.withColumn("is_late", F.lit(True)), "seq", "left")
+                .withColumn("pre_outcome", F.coalesce("pre_outcome", F.when(F.col("is_late"), F.lit(LATE)))).drop("is_late"))
+        ready = cmds.where(F.col("pre_outcome").isNull())
     placed = ready.join(pairs, "seq")
     keys = placed.select(*PAIR).distinct()
 
@@ -347,7 +359,8 @@ def run_circulation(lib: Library, kinds: tuple[str, ...] = CIRCULATION_KINDS,
     changes = materialize(
         both.repartition(*PAIR).sortWithinPartitions(*PAIR)
         .mapInArrow(fold_partition, f"{_OUT_SCHEMA}, id_book bigint, id_branch bigint"))
-    return _assemble(lib, cmds, changes, distinct_loans(lib), distinct_requests(lib))
+    reached = placed.groupBy(*PAIR).agg(F.max("seq").alias("last_seq"))
+    return _assemble(lib, cmds, changes, distinct_loans(lib), distinct_requests(lib), reached)
 
 
 def _pair_state(stock: DataFrame, loans: DataFrame, requests: DataFrame) -> DataFrame:
@@ -360,7 +373,7 @@ def _pair_state(stock: DataFrame, loans: DataFrame, requests: DataFrame) -> Data
 
 
 def _assemble(lib: Library, cmds: DataFrame, changes: DataFrame, loans: DataFrame,
-              requests: DataFrame) -> Circulation:
+              requests: DataFrame, newest: DataFrame) -> Circulation:
     folded = changes.where(F.col("row_kind") == "outcome").select("seq", "outcome", "id_new", "id_ref")
     outcomes = (
         cmds.select("seq", "kind", "pre_outcome").join(folded, "seq", "left")
@@ -381,7 +394,7 @@ def _assemble(lib: Library, cmds: DataFrame, changes: DataFrame, loans: DataFram
     loan_requests = (requests.join(changed_requests.select("id_request"), "id_request", "left_anti")
                      .unionByName(changed_requests))
     new = lib.with_tables(inventory=inventory, book_loans=book_loans, loan_requests=loan_requests)
-    return Circulation(new, outcomes)
+    return Circulation(new, outcomes, newest)
 
 
 def issue_loans(lib: Library) -> Circulation:

@@ -6,15 +6,16 @@ previous one left, and everything a later step needs is written to a
 state folder:
 
 ``{root}/bases``                id bases of new loans and requests (fixed at the first step)
-``{root}/steps/{n}-{attempt}``  inventory, book_loans, loan_requests, outcomes and changed stock of step n
+``{root}/steps/{n}-{attempt}``  inventory, book_loans, loan_requests, outcomes, changed stock and the newest seq per pair of step n
 ``{root}/done/step={n}``        the attempt that completed step n
 
 Every attempt writes into a new folder and nothing is overwritten or
 removed; a step counts once its ``done`` marker exists, and a step that is
 already done is not applied again.  A step reads the state of the newest
 completed step below its own number and the outcomes of all earlier steps.  Commands already applied (a re-delivered
-seq) are skipped.  A command whose seq is at or below the last applied
-seq arrived out of order; it is not applied and gets the outcome ``late``.
+seq) are skipped.  Commands of different (book, branch) pairs don't affect
+each other, so one that arrives out of order is still applied, unless a later
+one of its own pair was: then it gets the outcome ``late``.
 ``loan_seq`` and ``request_seq`` resolve through earlier outcomes, and ids
 come from the fixed bases, so a log applied in consecutive slices ends in
 the same tables and outcomes as one run over the whole log.
@@ -34,7 +35,6 @@ from ..plans.fold import slice_bounds
 from ..plans.ids import id_base
 from .loans import read_stream
 
-LATE = "late"
 STATE_TABLES = ("inventory", "book_loans", "loan_requests")
 
 
@@ -92,28 +92,21 @@ def apply_step(lib: Library, commands: DataFrame, root: str, step: int) -> DataF
     bases = _bases(spark, lib, root)
     earlier = sorted(v for v in done if v < step)
     state = lib
-    prior = None
+    prior = newest = None
+    fresh = commands.where(F.col("kind").isin(*CIRCULATION_KINDS)).distinct()
     if earlier:
         folder = done[earlier[-1]]
         state = lib.with_tables(**{t: spark.read.parquet(f"{folder}/{t}") for t in STATE_TABLES})
         prior = _outcome_frame(spark, [done[v] for v in earlier]).select("seq", "kind", "id_new")
-    fresh = commands.where(F.col("kind").isin(*CIRCULATION_KINDS)).distinct()
-    late = None
-    if prior is not None:
-        fresh = fresh.join(prior.select("seq"), "seq", "left_anti")
-        last = prior.agg(F.max("seq")).first()[0]
-        if last is not None:
-            late = fresh.where(F.col("seq") <= last).select("seq", "kind", F.lit(LATE).alias("outcome"),
-                                                            F.lit(None).cast("bigint").alias("id_new"))
-            fresh = fresh.where(F.col("seq") > last)
-    result = run_circulation(state.with_tables(api_commands=fresh), prior=prior, bases=bases)
+        newest = spark.read.parquet(*[f"{done[v]}/newest" for v in earlier]).groupBy("id_book", "id_branch").agg(
+            F.max("last_seq").alias("last_seq"))
+    result = run_circulation(state.with_tables(api_commands=fresh), prior=prior, bases=bases, newest=newest)
     outcomes = result.outcomes.select("seq", "kind", "outcome", "id_new")
-    if late is not None:
-        outcomes = outcomes.unionByName(late)
     target = f"{root}/steps/{step}-{uuid.uuid4().hex}"
     for t in STATE_TABLES:
         result.library.table(t).write.parquet(f"{target}/{t}")
     outcomes.write.parquet(f"{target}/outcomes")
+    result.newest.write.parquet(f"{target}/newest")
     new_stock = spark.read.parquet(f"{target}/inventory")
     new_stock.join(state.inventory, list(new_stock.columns), "left_anti").write.parquet(f"{target}/stock")
     spark.createDataFrame([(step, target)], "step int, folder string").write.parquet(f"{root}/done/step={step}")

@@ -7,6 +7,8 @@ from stacks.plans.ranking import consecutive_ids
 from stacks.sources.tables import load_library
 from stacks.streaming import circulation
 
+from tests.conftest import T0, seed_rows
+
 
 def test_replay_goes_on_where_the_log_has_grown(spark, data_root, tmp_path):
     lib = load_library(spark, f"{data_root}/sf0.001")
@@ -31,3 +33,17 @@ def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
     rows = lambda frame: sorted(map(str, frame.collect()))
     for stream in (jobs.daily_loan_activity_stream, jobs.pending_queue_stream):
         assert rows(stream(spark, folders)) == rows(stream(spark, source)) != []
+
+
+def test_commands_are_late_only_within_their_book_and_branch(make_library, tmp_path):
+    rows = seed_rows()
+    issue = lambda seq, book, branch: (seq, T0, 1, "issue", f'{{"book_id": {book}, "branch_id": {branch}}}')
+    steps = [[issue(10, 1, 1)], [issue(4, 1, 1), issue(5, 2, 1), issue(12, 1, 1)], [issue(11, 1, 1), issue(6, 2, 1), issue(5, 2, 1)]]
+    lib = make_library(**rows)
+    for step, commands in enumerate(steps):
+        circulation.apply_step(lib, make_library(api_commands=commands).api_commands, str(tmp_path / "state"), step)
+    spark = lib.books.sparkSession
+    outcomes = {r["seq"]: r["outcome"] for r in circulation.all_outcomes(spark, str(tmp_path / "state")).collect()}
+    assert outcomes == {10: "ok", 4: "late", 5: "ok", 12: "ok", 11: "late", 6: "ok"}
+    stock = circulation.current_tables(lib, str(tmp_path / "state")).inventory
+    assert {(r["id_book"], r["copies_count"]) for r in stock.where("id_branch = 1 and id_book < 3").collect()} == {(1, 7), (2, 4)}
