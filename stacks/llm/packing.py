@@ -91,16 +91,6 @@ def _pieces(out: tuple[list, ...]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, kinds)], names=["doc_id", "piece", "start", "length", "ids"])
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFrame:
-    """Where every piece of the documents stands, with the CRC-32 of its ids in their place.
-
-    ``token_pieces`` gives the ids of a piece again; leaving them out keeps
-    what is written and shuffled small.
-    """
-    pieces = token_pieces(docs, tokenizer_file, capacity)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
-
-
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` so that sequences hold at most ``capacity`` tokens.
 

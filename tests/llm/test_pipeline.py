@@ -1,8 +1,11 @@
 import importlib.util
 from pathlib import Path
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
+from stacks.llm import queries
 from . import brute
 
 
@@ -32,8 +35,18 @@ def test_each_stage_acts_on_what_it_gets(spark, data_root, pipeline):
         if name == "personal data":
             assert not any(sum(brute.personal_data(t)[0]) for t in after.values())
             assert all(after[i] == t for i, t in before.items() if not any(c.isdigit() for c in t))
-    packed = pipeline.STAGES[4][1](spark, docs, folder).groupBy("sequence_id").sum("length").collect()
-    assert packed and max(r[1] for r in packed) <= 2048
+    packed = pipeline.STAGES[4][1](spark, docs, folder)
+    sizes = packed.groupBy("sequence_id").sum("length").collect()
+    assert sizes and max(r[1] for r in sizes) <= 2048
+
+
+def test_sequences_hold_the_token_ids(spark, pipeline):
+    """Repeated documents keep their own ids, which read as their texts again."""
+    texts = ["one text", "another, longer text", "one text"]
+    docs = spark.createDataFrame([(1, texts[0]), (2, texts[1]), (1, texts[2])], "doc_id long, text string")
+    rows = pipeline.STAGES[4][1](spark, docs, "").orderBy("sequence_id", "offset").collect()
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file())
+    assert sorted(tokenizer.decode(np.frombuffer(r.ids, "<u4")[:-1].tolist()) for r in rows) == sorted(texts)
 
 
 def test_empty_corpus(spark, data_root, pipeline):
