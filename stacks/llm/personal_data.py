@@ -4,7 +4,8 @@ E-mail and IP addresses, card and phone numbers have formats that are
 checked outright.  They also serve as seeds: the words before them are
 patterns, scored by how much of what follows them is known to be personal
 data; what follows a trusted pattern becomes known in turn, and after some
-rounds the patterns point out identifiers that no format covers.
+rounds the patterns point out identifiers that no format covers.  Only words
+around known data are gathered, never all pairs of neighbours of the corpus.
 Everything runs as column expressions.
 """
 
@@ -24,12 +25,17 @@ FORMATS = {
 }
 #: A character that every match of the kind holds, to pass over texts quickly.
 SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][0-9 -]{14}", "phone": r"\+[0-9]"}
-#: A word with a digit, which could be an identifier.
-CANDIDATE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 #: Name of the kind of identifiers found by context.
 FOUND = "found"
-#: A trusted pattern precedes at least this share of all candidates, which bounds their number.
-LEAST_SHARE = 1 / 1000
+#: A trusted pattern precedes at least this many different words, whatever the size of the corpus.
+LEAST = 3
+#: Tables of up to this many rows are sent to all executors to be joined with words.
+SENT_ROWS = 300_000
+#: Matches of the formats are ASCII; they are marked by moving them to a private range, which keeps their length.
+PLAIN = "".join(map(chr, range(0x20, 0x7F)))
+MARKED = "".join(chr(0x10E000 + ord(c)) for c in PLAIN)
+MARK = r"[\x{10E020}-\x{10E07E}]"
+WORD = r"\S++"
 
 
 def _valid(kind: str, match: Column) -> Column:
@@ -103,11 +109,6 @@ def _located(text: Column, pattern: str, sign: str) -> Column:
     return F.when(text.rlike(sign), _let(_pieces(text, pattern), placed)).otherwise(none)
 
 
-def _context(gap: Column) -> Column:
-    """The last two words before a candidate, in lower case; empty if there are none."""
-    return F.lower(F.regexp_replace(F.regexp_extract(F.right(gap, F.lit(64)), r"((?:\S{1,30}\s+)?\S{1,30})\s*$", 1), r"\s+", " "))
-
-
 def find_personal_data(docs: DataFrame, rounds: int = 3, trust: float = 0.8) -> DataFrame:
     """Return ``docs`` with an array column for each kind and one for identifiers found by context.
 
@@ -116,69 +117,157 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, trust: float = 0.8) ->
     columns of these names are replaced.  A null text counts as empty and has
     no spans.  Spans of ``found`` never overlap the others.
     """
-    trusted = trusted_contexts(docs, rounds, trust)
-    spans = _base(docs)
-    if not trusted:
-        return spans.withColumn(FOUND, F.slice("card", 1, 0))
-    unknown = _let(_candidates(), lambda s: F.filter(s["words"], lambda c: _context(c["gap"]).isin(trusted) & ~_known(c, s["base"])))
-    return spans.withColumn(FOUND, unknown)
+    spans = _with_spans(docs, rounds, trust).withColumn("text", _text())
+    return spans.withColumns({kind: F.col("_spans")[kind] for kind in FORMATS} | {FOUND: F.col("_found")}).drop("_spans", "_found")
 
 
-def _base(docs: DataFrame) -> DataFrame:
-    """``docs`` with null texts empty and a column of checked matches for each format."""
-    frame = docs.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return frame.withColumns({kind: F.filter(_located(F.col("text"), pattern, SIGNS[kind]), _checked(kind)) for kind, pattern in FORMATS.items()})
+def redact(docs: DataFrame, rounds: int = 3, trust: float = 0.8) -> DataFrame:
+    """``docs`` with personal data in ``text`` replaced by its kind, as in ``[EMAIL]``.
 
+    All that ``find_personal_data`` reports is replaced; spans that overlap
+    become one tag.  A text without personal data, and a null one, stays as
+    it is.
+    """
+    spans = _with_spans(docs, rounds, trust)
+    places = [_places(F.col("_spans")[kind], f"[{kind.upper()}]") for kind in FORMATS]
+    clean = _replaced(F.col("text"), F.concat(*places, _places(F.col("_found"), "[IDENTIFIER]")), lambda part, tag: tag)
+    return spans.withColumn("text", clean).select(docs.columns)
 
-def _candidates() -> Column:
-    """Words that could be identifiers, and all matches of the formats."""
-    return F.struct(_located(F.col("text"), CANDIDATE, "[0-9]").alias("words"), F.concat(*FORMATS).alias("base"))
 
+def trusted_contexts(docs: DataFrame, rounds: int = 3, trust: float = 0.8) -> DataFrame:
+    """The contexts that precede personal data at least ``trust`` of the time, as (context, score)."""
+    return _learn(_marked(docs), rounds, trust)[0]
 
-def _known(candidate: Column, base: Column) -> Column:
-    """Whether a candidate overlaps personal data of a fixed format."""
-    return F.exists(base, lambda s: (s["start"] < candidate["end"]) & (s["end"] > candidate["start"]))
 
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
-def trusted_contexts(docs: DataFrame, rounds: int = 3, trust: float = 0.8) -> list[str]:
-    """The contexts that precede personal data at least ``trust`` of the time, by all texts.
 
-    Each round scores a context by the mean confidence of the different
-    identifiers after it, and an identifier by its best trusted context.
-    """
-    texts = _base(docs.select("text").where(F.col("text").rlike("[0-9]")))
-    words = _let(_candidates(), lambda s: F.transform(s["words"], lambda c: F.struct(
-        _context(c["gap"]).alias("context"), F.xxhash64(c["text"]).alias("value"), _known(c, s["base"]).alias("known"))))
-    graph = texts.select(F.explode(words).alias("c")).select("c.*").where("context <> ''")
-    graph = materialize(graph.groupBy("context", "value").agg(F.max("known").cast("double").alias("seed")))
-    least = max(3.0, graph.count() * LEAST_SHARE)
-    known, kept = graph.withColumn("confidence", F.col("seed")), []
-    for _ in range(rounds):
-        scores = known.groupBy("context").agg(F.avg("confidence").alias("score"), F.count("*").alias("n"))
-        good = scores.where((F.col("n") >= least) & (F.col("score") >= trust)).select("context", "score")
-        before, kept = kept, sorted(r[0] for r in good.select("context").collect())
-        if kept == before:
-            break
-        learned = graph.join(F.broadcast(good), "context").groupBy("value").agg(F.max("score").alias("learned"))
-        known = materialize(graph.join(learned, "value", "left").withColumn(
-            "confidence", F.greatest("seed", F.coalesce("learned", F.lit(0.0)))).drop("learned"))
-    return kept
+def _with_formats(docs: DataFrame) -> DataFrame:
+    """``docs`` with the checked matches of each format in ``_spans``."""
+    found = {kind: F.filter(_located(_text(), pattern, SIGNS[kind]), _checked(kind)) for kind, pattern in FORMATS.items()}
+    return docs.withColumn("_spans", F.struct(*(spans.alias(kind) for kind, spans in found.items())))
 
 
-def redact(docs: DataFrame, rounds: int = 3, trust: float = 0.8) -> DataFrame:
-    """``docs`` with personal data in ``text`` replaced by its kind, as in ``[EMAIL]``.
+def _with_spans(docs: DataFrame, rounds: int, trust: float) -> DataFrame:
+    """``docs`` with ``_spans`` by format and the spans found by context in ``_found``."""
+    marked = _marked(docs)
+    trusted, common = _learn(marked, rounds, trust)
+    key = {"_hash": F.xxhash64(_text()), "_check": F.hash(_text())}
+    words = marked.select(F.explode_outer(_words(F.col("_marked"))).alias("w"), *(F.col(k) for k in key)).select("w.*", *key)
+    hits = words.where("context <> '' and not seed").join(_sent(trusted), "context", "left_semi").join(_sent(common), "value", "left_anti")
+    hits = materialize(hits.groupBy(*key).agg(F.array_sort(F.collect_set("place")).alias("_hits")))
+    frame = _with_formats(docs).withColumns(key).join(_sent(hits), [*key], "left")
+    located = _let(_located(_marked_text(), WORD, WORD), lambda all_words: F.transform("_hits", lambda place: F.get(all_words, place)))
+    none = F.array().cast("array<struct<text:string,gap:string,start:bigint,end:bigint>>")
+    return frame.withColumn("_found", F.when(F.col("_hits").isNotNull(), located).otherwise(none)).drop(*key, "_hits")
+
+
+def _sent(table: DataFrame) -> DataFrame:
+    """A written table, sent to all executors for a join unless it is large."""
+    return F.broadcast(table) if table.count() <= SENT_ROWS else table
+
+
+def _places(spans: Column, tag: str) -> Column:
+    """Spans as (start, end below zero, tag), which sorts longer ones first."""
+    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), F.lit(tag).alias("tag")))
+
+
+def _replaced(text: Column, places: Column, put) -> Column:
+    """``text`` with ``put(part, tag)`` for each of the places; what an earlier place covers is not put again."""
+    none = F.array().cast("array<struct<since:bigint,start:bigint,end:bigint,tag:string>>")
+    first = F.struct(F.lit(0).cast("long").alias("at"), none.alias("all"))
+
+    def cut(state: Column, place: Column) -> Column:
+        at, end = state["at"], -place["back"]
+        tag = F.when(place["start"] >= at, place["tag"]).otherwise("")
+        part = F.struct(at.alias("since"), F.greatest(place["start"], at).alias("start"), end.alias("end"), tag.alias("tag"))
+        return F.when(end > at, F.struct(end.alias("at"), F.concat(state["all"], F.array(part)).alias("all"))).otherwise(state)
+
+    def rebuilt(chars: Column, cuts: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(chars, (start + 1).cast("int"), (end - start).cast("int")), "")
+
+        parts = F.transform(cuts["all"], lambda c: F.concat(part(c["since"], c["start"]), put(part(c["start"], c["end"]), c["tag"])))
+        return F.concat(F.array_join(parts, ""), part(cuts["at"], F.size(chars).cast("long")))
 
-    A text without personal data, and a null one, stays as it is.
+    def whole(found: Column) -> Column:
+        cuts = F.aggregate(F.array_sort(found), first, cut)
+        return F.when(F.size(found) > 0, _let(F.split(text, ""), lambda chars: _let(cuts, lambda c: rebuilt(chars, c)))).otherwise(text)
+
+    return _let(places, whole)
+
+
+def _marked_text() -> Column:
+    """The text with all matches of the formats marked."""
+    places = F.concat(*(_places(F.col("_spans")[kind], kind) for kind in FORMATS))
+    return _replaced(_text(), places, lambda part, tag: F.translate(part, PLAIN, MARKED))
+
+
+def _marked(docs: DataFrame) -> DataFrame:
+    """Marked texts with the keys of their originals."""
+    return _with_formats(docs.select("text")).select(
+        _marked_text().alias("_marked"), F.xxhash64(_text()).alias("_hash"), F.hash(_text()).alias("_check"))
+
+
+def _words(marked: Column) -> Column:
+    """Each word with its place and context: up to two words before it, in lower case, back to one with a digit or mark."""
+
+    def listed(words: Column, plain: Column) -> Column:
+        def word(w: Column, place: Column) -> Column:
+            last, odd = F.get(plain, place - 1), F.get(plain, place).isNull()
+            context = F.when(last.isNull(), "").otherwise(F.concat_ws(" ", F.get(plain, place - 2), last))
+            seed = odd & w.rlike(MARK)
+            return F.struct(place.alias("place"), context.alias("context"), F.xxhash64(w).alias("value"), seed.alias("seed"), odd.alias("odd"))
+
+        return F.transform(words, word)
+
+    def lowered(words: Column) -> Column:
+        plain = F.transform(words, lambda w: F.when(~w.rlike(rf"[0-9]|{MARK}"), F.lower(w)))
+        return _let(plain, lambda p: listed(words, p))
+
+    return _let(F.regexp_extract_all(marked, F.lit(WORD), F.lit(0)), lowered)
+
+
+def _learn(marked: DataFrame, rounds: int, trust: float) -> tuple[DataFrame, DataFrame]:
+    """The trusted contexts, and the words after them that are too common to identify anyone.
+
+    Each round scores a context by the mean confidence of the different words
+    after it, and a word by its best trusted context.  A word without a digit
+    counts only if at least half of its contexts are trusted.
     """
-    trusted = trusted_contexts(docs, rounds, trust)
-    rules = [(kind, pattern, SIGNS[kind], _checked(kind)) for kind, pattern in FORMATS.items()]
-    if trusted:
-        rules.append((FOUND, CANDIDATE, "[0-9]", lambda m: _context(m["gap"]).isin(trusted)))
-    for kind, pattern, sign, wanted in rules:
-        text = F.col("text")
-        parts = docs.withColumn("_parts", F.when(text.rlike(sign), _pieces(text, pattern)))
-        tag = f"[{'IDENTIFIER' if kind == FOUND else kind.upper()}]"
-        rebuilt = F.array_join(F.transform("_parts", lambda p: F.concat(
-            p["gap"], F.when(p["text"].isNull(), "").when(wanted(p), tag).otherwise(p["text"]))), "")
-        docs = parts.withColumn("text", F.when(F.size("_parts") > 1, rebuilt).otherwise(text)).drop("_parts")
-    return docs
+
+    def words(text: Column) -> DataFrame:
+        return marked.select(F.explode_outer(_words(text)).alias("w")).select("w.*").where("context <> ''")
+
+    text = F.col("_marked")
+    seeds = materialize(words(F.when(text.rlike(MARK), text)).where("seed").select("context", "value").distinct())
+    known = seeds.select("value").distinct().withColumn("confidence", F.lit(1.0))
+    near, edges, before = seeds, None, 0
+    trusted, common = seeds.select("context", F.lit(0.0).alias("score")).limit(0), seeds.select("value").limit(0)
+    for _ in range(rounds):
+        patterns = near.groupBy("context").count().where(F.col("count") >= trust * LEAST).select("context")
+        if edges is not None:
+            patterns = patterns.join(edges.select("context").distinct(), "context", "left_anti")
+        patterns = materialize(patterns)
+        if patterns.count():
+            after = words(text).join(_sent(patterns), "context", "left_semi").groupBy("context", "value").agg(F.max("seed").alias("seed"), F.max("odd").alias("odd"))
+            edges = materialize(after if edges is None else edges.unionByName(after))
+        if edges is None:
+            break
+        scores = edges.join(known, "value", "left").groupBy("context").agg(F.avg(F.coalesce("confidence", F.lit(0.0))).alias("score"), F.count("*").alias("n"))
+        trusted = materialize(scores.where((F.col("n") >= LEAST) & (F.col("score") >= trust)).select("context", "score"))
+        if trusted.count() == before:
+            break
+        before = trusted.count()
+        learned = materialize(edges.where("not seed").join(trusted, "context").groupBy("value").agg(
+            F.max("score").alias("confidence"), F.max("odd").alias("odd"), F.count("*").alias("good")))
+        if not learned.count():
+            break
+        around = materialize(words(text).join(_sent(learned.select("value")), "value", "left_semi").select("context", "value").distinct())
+        rated = learned.join(around.groupBy("value").count(), "value")
+        common = materialize(rated.where("not odd and 2 * good < count").select("value"))
+        learned = learned.join(common, "value", "left_anti")
+        known = materialize(seeds.select("value").distinct().withColumn("confidence", F.lit(1.0)).unionByName(learned.select("value", "confidence")))
+        near = seeds.unionByName(around.join(common, "value", "left_anti")).distinct()
+    return trusted, common

@@ -63,7 +63,7 @@ def test_contexts_find_identifiers_that_no_format_covers(spark):
     rows += ["please reach me at user7(at)mail today", "the room has number 12b upstairs", None]
     rows += [f"the room has number {i}b upstairs" for i in range(20)]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
-    assert personal_data.trusted_contexts(docs) == ["me at"]
+    assert [r.context for r in personal_data.trusted_contexts(docs).collect()] == ["me at"]
     found = {r.doc_id: [rows[r.doc_id][s.start: s.end] for s in r.found] for r in personal_data.find_personal_data(docs).collect() if r.found}
     assert found == {40: ["user7(at)mail"]}
     clean = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
@@ -71,6 +71,14 @@ def test_contexts_find_identifiers_that_no_format_covers(spark):
     assert clean[41] == rows[41] and clean[42] is None
 
 
+def test_contexts_stay_trusted_in_a_large_corpus(spark):
+    """Made-up records: one context before four addresses, among thousands of other numbers."""
+    rows = [f"write to u{i}@mail.example.com" for i in range(4)] + ["write to u9(at)mail"]
+    rows += [f"item n{i} " * 2 for i in range(9000)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert [r.context for r in personal_data.trusted_contexts(docs).collect()] == ["write to"]
+
+
 PARAGRAPH = "The first paragraph is long enough, has commas, and reads like prose that somebody wrote for people. "
 PAGES = [
     ("<html><head><title>T</title><style>p{}</style><script>var t='</p>';</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>"
