@@ -79,6 +79,16 @@ def test_contexts_stay_trusted_in_a_large_corpus(spark):
     assert [r.context for r in personal_data.trusted_contexts(docs).collect()] == ["write to"]
 
 
+def test_identifiers_and_seeds_without_digits(spark):
+    """Made-up addresses without a digit; the word 'noon' also stands after other words."""
+    names = "ann bob cleo dan eve fay gus hal ida jon".split()
+    rows = [f"reach me at {name}@mail.example.com today" for name in names] + ["reach me at jane(at)mail today", "reach me at noon today"]
+    rows += ["we eat by noon", "it rang before noon", "see you around noon"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: [s.text for s in r.found] for r in personal_data.find_personal_data(docs).collect() if r.found}
+    assert found == {10: ["jane(at)mail"]}
+
+
 PARAGRAPH = "The first paragraph is long enough, has commas, and reads like prose that somebody wrote for people. "
 PAGES = [
     ("<html><head><title>T</title><style>p{}</style><script>var t='</p>';</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>"
