@@ -89,6 +89,18 @@ def test_identifiers_and_seeds_without_digits(spark):
     assert found == {10: ["jane(at)mail"]}
 
 
+def test_every_reported_span_is_redacted(spark):
+    """Made-up records that list several identifiers in a row."""
+    rows = [f"card 4111 1111 1111 1111 passport p{i}@mail.example.com" for i in range(9)]
+    rows += ["card 4111 1111 1111 1111 passport K1234567", "call +1 (443) 555-5793@mail.example.com é 1.2.3.4", "none", None]
+    docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(rows)], "doc_id long, text string, email string")
+    spans = {r.doc_id: [s.text for kind in [*personal_data.FORMATS, "found"] for s in r[kind]] for r in personal_data.find_personal_data(docs).collect()}
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs).where("email = 'own'").collect()}
+    assert "K1234567" in spans[9] and clean[9] == "card [CARD] passport [IDENTIFIER]"
+    assert not any(span in clean[i] for i, found in spans.items() for span in found)
+    assert clean[11] == "none" and clean[12] is None
+
+
 PARAGRAPH = "The first paragraph is long enough, has commas, and reads like prose that somebody wrote for people. "
 PAGES = [
     ("<html><head><title>T</title><style>p{}</style><script>var t='</p>';</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>"
