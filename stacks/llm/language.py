@@ -24,6 +24,8 @@ BUCKETS, SIZE = 1 << 13, 16
 #: The model is fitted on about this many labelled documents for each language, and this many in all at most.
 SAMPLE_PER_LANGUAGE, SAMPLE_ROWS = 600, 6_000
 UNDETERMINED = "und"
+#: The quantile of the scores of correctly labelled texts in calibration that sets the rejection score.
+REJECTED_SHARE = 0.01
 
 _PLAIN = np.arange(256, dtype=np.uint32)
 _PLAIN[:128] = 32
@@ -148,18 +150,30 @@ def fit(x: np.ndarray, y: np.ndarray, languages: list[str], seed: int, epochs: i
     logits = x[held] @ table[:-1] + bias
     loss = lambda t: -np.log(softmax(t * logits)[np.arange(len(held)), y[held]] + 1e-12).mean()
     sharpness = min(np.geomspace(0.25, 64, 33), key=loss)
-    share = softmax(sharpness * logits)
+    share = softmax(sharpness * logits.astype(np.float64))
     right = share.max(1)[share.argmax(1) == y[held]]
-    least = min(0.5, float(right.min()) / 2) if len(right) else 0.0
+    least = _least(right)
     return LanguageModel(languages, table, bias, float(sharpness), least)
 
 
+def _least(right: np.ndarray) -> float:
+    """Half the odds of the low quantile of ``right``, the scores of correct labels.
+
+    Too few of them can't tell that quantile; then half of the lowest score
+    holds, which rejects hardly anything.
+    """
+    if len(right) * REJECTED_SHARE < 1:
+        return min(0.5, float(right.min()) / 2) if len(right) else 0.0
+    low = min(float(np.quantile(right, REJECTED_SHARE)), 1 - 1e-12)
+    return low / (2 - low)
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``rejected`` to every row of ``docs``.
 
     A text that is null or has no letter is ``und`` with score 0 and is
-    rejected, as is one whose score is below all that the model got right in
-    calibration.  Only ``text`` is looked at; columns with the added names
+    rejected, as is one that scores well below all but the lowest hundredth of
+    what the model got right in calibration.  Only ``text`` is looked at; columns with the added names
     are replaced.
     """
     docs = docs.drop("lang_pred", "score", "rejected")

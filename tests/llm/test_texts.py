@@ -30,6 +30,18 @@ def test_language_of_held_out_texts(spark):
     assert got[903].lang_pred == "xc" and all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_unseen_languages_and_junk_are_rejected(spark):
+    """Made-up languages: two are learned, the third and random letters are not."""
+    rng = random.Random(2)
+    rows = [(i, invented(lang, rng, rng.randint(20, 80)), lang) for i in range(900) for lang in [["xa", "xb"][i % 2]]]
+    schema = "doc_id long, text string, lang string"
+    model = language.train(spark.createDataFrame(rows[:700], schema))
+    other = [(1000 + i, invented("xc", rng, 50), None) for i in range(50)] + [(2000 + i, "".join(rng.choices("qxzjkvwpfbdy  ", k=300)), None) for i in range(50)]
+    got = {r.doc_id: r.rejected for r in language.identify(spark.createDataFrame(rows[700:] + other, schema), model).collect()}
+    assert np.mean([got[i] for i, _, _ in rows[700:]]) <= 0.03
+    assert np.mean([got[i] for i, _, _ in other[:50]]) > 0.9 and np.mean([got[i] for i, _, _ in other[50:]]) > 0.9
+
+
 def test_no_labels_no_language(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert language.identify(docs, language.train(docs)).first().lang_pred == "und"
