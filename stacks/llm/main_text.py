@@ -1,8 +1,10 @@
 """Main text of web pages by scoring the page's tree.
 
-Paragraphs give points for their length and commas to the elements around
-them, discounted by the share of linked text.  The best container is kept
-with those of its siblings that read like part of the article.
+Paragraphs give points for their length and commas to all elements around
+them, fewer with distance, discounted by the share of linked text.  The best
+container is kept with those of its siblings that read like part of the
+article.  Elements named like page furniture are left out unless they hold
+most of the page's prose.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose content is never part of an article.
-DROPPED = frozenset("script style noscript template nav footer aside form button select textarea iframe object svg head title menu dialog".split())
+DROPPED = frozenset("script style noscript template nav footer aside button select textarea iframe object svg head title menu dialog".split())
 #: Elements without an end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run on within a block of text.
@@ -32,6 +34,10 @@ FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav|navbar|"
     r"navigation|newsletter|notice|popup|promo|promoted|related|respond|share|sharing|sidebar|site-header|social|sponsor|sponsored|subscribe|"
     r"widget|contentinfo|complementary|search|alert|dialog)(?=$|[\s_-])", re.I)
+#: Those of them that mark what readers add, which can be longer than the article.
+REMARKS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond)(?=$|[\s_-])", re.I)
+#: What is left of a paragraph's points at each further element around it.
+DECAY = 0.75
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|"
     r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
@@ -39,10 +45,10 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "dropped", "article", "score", "text", "linked", "kept")
+    __slots__ = ("tag", "parent", "dropped", "doubtful", "article", "score", "text", "linked", "kept")
 
-    def __init__(self, tag: str, parent: _Node | None, dropped: bool) -> None:
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: _Node | None, dropped: bool, doubtful: float = -1.0) -> None:
+        self.tag, self.parent, self.dropped, self.doubtful = tag, parent, dropped, doubtful
         self.article = tag in ("article", "main") or bool(parent and parent.article)
         self.score, self.text, self.linked, self.kept = 0.0, 0, 0, False
 
@@ -53,6 +59,7 @@ class _Node:
 def article_text(page: str | None) -> str:
     """The article of one page: a line per block, white space made single spaces."""
     nodes, blocks = _read(page or "")
+    _drop_furniture(nodes, blocks)
     shown = [b for b in blocks if not b[0].dropped]
     if not shown:
         return ""
@@ -60,12 +67,10 @@ def article_text(page: str | None) -> str:
         node.text += len(text)
         node.linked += linked
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
-        holder = node.parent or node
-        holder.score += points
-        if holder.parent:
-            holder.parent.score += points / 2
+        (node.parent or node).score += points
     for node in reversed(nodes):  # children come after their parents
         if node.parent:
+            node.parent.score += DECAY * node.score
             node.parent.text += node.text
             node.parent.linked += node.linked
     best = max((n for n in nodes if not n.dropped), key=_Node.worth)
@@ -82,6 +87,26 @@ def article_text(page: str | None) -> str:
     return "\n".join(text for node, text, _ in shown if node.kept)
 
 
+def _drop_furniture(nodes: list[_Node], blocks: list[tuple[_Node, str, int]]) -> None:
+    """Drop elements named like furniture, but for those that hold an article or most of the page's prose.
+
+    ``doubtful`` is the share of the prose up to which an element is dropped, below zero for one without such a name.
+    """
+    prose = dict.fromkeys(nodes, 0)
+    for node, text, linked in blocks:
+        if not node.dropped:
+            prose[node] += len(text) - linked
+    holds = set()
+    for node in reversed(nodes):
+        if node.parent:
+            prose[node.parent] += prose[node]
+            if node in holds or node.tag in ("article", "main") and prose[node]:
+                holds.add(node.parent)
+    for node in nodes:
+        furniture = node not in holds and prose[node] <= node.doubtful * prose[nodes[0]]
+        node.dropped = node.dropped or furniture or bool(node.parent and node.parent.dropped)
+
+
 def _belongs(sibling: _Node, best: _Node) -> bool:
     """Whether a sibling of the best container reads like part of the article."""
     prose = sibling.tag in ("p", "h1", "h2", "h3", "blockquote", "pre")
@@ -154,8 +179,10 @@ def _read(page: str) -> tuple[list[_Node], list[tuple[_Node, str, int]]]:
                 node = leave(up)
             up = up.parent
         names = " ".join(m.strip("\"'") for m in NAMED.findall(token.group(4)))
-        furniture = tag in DROPPED or tag == "header" and not node.article or tag not in ("article", "main") and bool(FURNITURE.search(names))
-        node = _Node(tag, node, node.dropped or furniture)
+        furniture = tag in DROPPED or tag == "header" and not node.article
+        named = tag == "form" or tag not in ("article", "main") and FURNITURE.search(names)
+        doubtful = -1.0 if not named else 0.95 if REMARKS.search(names) else 0.5
+        node = _Node(tag, node, node.dropped or furniture, doubtful)
         nodes.append(node)
         open_tags[tag] += 1
     add(page[at:])

@@ -122,6 +122,9 @@ PAGES = [
      f"<div class='sidebar'><p>{PARAGRAPH}</p></div><div id=comments><p>{PARAGRAPH}{PARAGRAPH}</p></div></body>",
      f"{PARAGRAPH.strip()}\n{PARAGRAPH.strip()}\nShort."),
     (f"<article><p>Only this.</p><section class=comments><p>{PARAGRAPH}</p></section><form><p>Name, mail, text</p></form></article>", "Only this."),
+    (f"<div class='content no-sidebar'><p>{PARAGRAPH}</p></div>", PARAGRAPH.strip()),
+    (f"<form><div class=has-sidebar><article><p>{PARAGRAPH}</p></article></div></form>", PARAGRAPH.strip()),
+    ("<div>" + f"<section><div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div></section>" * 3 + "</div>", "\n".join([PARAGRAPH.strip()] * 6)),
     ("<nav><a href=x>Home</a></nav>", ""),
     ("", ""), (None, ""), ("plain text, no markup", "plain text, no markup"),
     ("<p>cut off &am", "cut off &am"), ("</p></div><div><p>closed early</div></p>", "closed early"),
