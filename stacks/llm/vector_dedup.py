@@ -2,7 +2,7 @@
 
 Each vector is split into two halves with a codebook each; the pair of
 nearest codewords is its cell in a product grid.  A vector is compared with
-its own cell and, going outwards from there, with every cell that could
+its own cell and with every other cell around it that could
 still hold a near duplicate at the wanted recall.  Cosines are then checked
 in double precision.
 """
@@ -43,8 +43,8 @@ class ProductGrid:
     def visits(self, vectors: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Home cell of each vector, and the (row, cell) pairs of further cells within ``margin``.
 
-        Cells are taken in order of the distance from the vector to their
-        border, up to ``margin``.  Of two cells only the lower numbered one
+        All pairs of codewords are tested for the distance from the vector to
+        the border of their cell, in no order.  Of two cells only the lower numbered one
         visits the other, so no pair is compared twice.
         """
         turned = vectors @ self.rotation
