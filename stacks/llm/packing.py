@@ -27,6 +27,8 @@ from stacks.session import materialize
 #: on which every version of Unicode agrees about letters, numbers and spaces.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SETTLED = re.compile("[\u0000-ԯ -⁯ぁ-ゖ一-龥가-힣]*")
+#: The faster library gives up on white space longer than this.
+SPACES = re.compile(r"(?<!\s)\s{10000}")
 #: The visible characters that stand for bytes in the vocabulary.
 _SHOWN = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
 BYTES = {b: b if b in _SHOWN else 256 + b - sum(s < b for s in _SHOWN) for b in range(256)}
@@ -36,8 +38,8 @@ class ByteTokenizer:
     """Token ids of whole texts as little-endian 32-bit numbers, equal to the tokenizer's own.
 
     A faster library merges the bytes by the same vocabulary.  Texts with
-    special tokens, or with characters that versions of Unicode class
-    differently, go to the tokenizer itself.
+    special tokens, with very long white space, or with characters that
+    versions of Unicode class differently, go to the tokenizer itself.
     """
 
     def __init__(self, definition: str) -> None:
@@ -48,12 +50,12 @@ class ByteTokenizer:
         self.merge = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def ids(self, text: str) -> bytes:
-        plain = SETTLED.fullmatch(text) and not any(s in text for s in self.special)
+        plain = SETTLED.fullmatch(text) and not SPACES.search(text) and not any(s in text for s in self.special)
         return array("I", self.merge(text) if plain else self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """Return (doc_id, piece, start, length, ids) with the token ids as little-endian 32-bit numbers.
+    """Return (doc_id, piece, start, length, doc_tokens, ids) with the token ids as little-endian 32-bit numbers.
 
     ``end_id`` closes each document, so a null or empty text is one token.  A
     document longer than ``capacity`` is cut into full pieces, of which the
@@ -66,29 +68,29 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = ByteTokenizer(definition.value), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            out: tuple[list, ...] = ([], [], [], [], [])
+            out: tuple[list, ...] = ([], [], [], [], [], [])
             held = 0
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 ids = tokenizer.ids(text.as_py() or "") + end
                 total = len(ids) // 4
                 edges = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-                    for column, value in zip(out, (doc, piece, a, b - a, ids[4 * a: 4 * b])):
+                    for column, value in zip(out, (doc, piece, a, b - a, total, ids[4 * a: 4 * b])):
                         column.append(value)
                 held += len(ids)
                 if held > 1 << 24:
                     yield _pieces(out)
-                    out, held = ([], [], [], [], []), 0
+                    out, held = ([], [], [], [], [], []), 0
             if out[0]:
                 yield _pieces(out)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, doc_tokens long, ids binary")
 
 
 def _pieces(out: tuple[list, ...]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, kinds)], names=["doc_id", "piece", "start", "length", "ids"])
+    kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, kinds)], names=["doc_id", "piece", "start", "length", "doc_tokens", "ids"])
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:

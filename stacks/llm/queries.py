@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stacks.llm import inner_product, language, licenses, main_text, mixing, packing, personal_data, sharding, shingle_join, vector_dedup
+from stacks.llm import conversations, first_fit, importance, inner_product, language, licenses, main_text, mixing, packing, personal_data, sharding, shingle_join, vector_dedup
+from stacks.session import materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +89,28 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licenses.scan_licenses(_table(spark, folder, "documents"))
+
+
+def representative_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of the documents that is most like the benchmark, with every document's weight."""
+    drawn = importance.importance_sample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """The faults of each conversation, the cheapest edits that mend them, and a checksum of the result.
+
+    Takes rows of (conv_id, turn, role, text).  A conversation of which nothing
+    is left has the checksum of an empty text.
+    """
+    audits = materialize(conversations.audit(turns))
+    digests = conversations.digests(conversations.repair(turns, audits)).toDF("_id", "_sha256")
+    nothing = F.sha2(F.lit("").cast("binary"), 256)
+    joined = audits.join(digests, F.col("conv_id").eqNullSafe(F.col("_id")), "left")
+    return joined.select(*audits.columns, F.coalesce("_sha256", nothing).alias("repaired_sha256"))
+
+
+def first_fit_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens stand in sequences of 1024, with checksums of the ids."""
+    pieces = packing.token_pieces(_table(spark, folder, "documents"), tokenizer_file(), 1024)
+    return first_fit.pack_in_groups(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))

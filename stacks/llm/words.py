@@ -85,6 +85,28 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = stop
 
 
+def word_places(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of all words, and the first word of each row.
+
+    ``data`` must be in lower case.  The third array has one entry more than
+    there are rows.
+    """
+    word = np.zeros(len(data) + 2, dtype=bool)
+    word[1:-1] = inside[data]
+    first = word[1:-1] & ~word[:-2]
+    last = word[1:-1] & ~word[2:]
+    edges = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(data))]
+    first[edges] = word[1:-1][edges]
+    last[edges - 1] = word[1:-1][edges - 1]
+    starts = np.flatnonzero(first)
+    return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, bounds)
+
+
+def lower(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
 def hash_words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, A-Z in lower case, and the first word of each row.
 
@@ -92,15 +114,8 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tupl
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    low = _LOWER[data]
-    word = np.zeros(len(low) + 2, dtype=bool)
-    word[1:-1] = inside[low]
-    first = word[1:-1] & ~word[:-2]
-    last = word[1:-1] & ~word[2:]
-    edges = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(low))]
-    first[edges] = word[1:-1][edges]
-    last[edges - 1] = word[1:-1][edges - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    low = lower(data)
+    starts, ends, firsts = word_places(low, bounds, inside)
     hashes = np.empty(len(starts), dtype=np.uint64)
     at = 0
     while at < len(starts):
@@ -112,7 +127,7 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tupl
         s, e = starts[at:stop] - origin, ends[at:stop] - origin
         hashes[at:stop] = mix((sums[e] - sums[s]) * down[s])
         at = stop
-    return hashes, np.searchsorted(starts, bounds)
+    return hashes, firsts
 
 
 def hash_phrase(text: str, inside: np.ndarray) -> np.ndarray:

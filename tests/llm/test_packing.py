@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from stacks.llm import packing
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-ODD = ["", "  ", "a<|endoftext|>b", "don't  STOP\n\n\tnow ", "日本語とkana 12３", "ᲀᲀ ꟊ\U00010940x", "é é 1½²", "👍🏽 ok", "x" * 9000, "\x1c \x1f\x85a"]
+ODD = ["", "  ", "a<|endoftext|>b", "don't  STOP\n\n\tnow ", "日本語とkana 12３", "ᲀᲀ ꟊ\U00010940x", "é é 1½²", "👍🏽 ok", "x" * 9000, "a" + "\n" * 2_000_000 + "b", "\x1c \x1f\x85a"]
 
 
 def test_ids_equal_the_tokenizers(spark):
