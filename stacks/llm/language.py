@@ -16,13 +16,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stacks.llm.words import text_slices
 
 BUCKETS, SIZE = 1 << 13, 16
 #: The model is fitted on about this many labelled documents for each language, and this many in all at most.
 SAMPLE_PER_LANGUAGE, SAMPLE_ROWS = 600, 6_000
+#: The model learns the most common languages, up to this many, so that each has at least twenty documents of the sample.
+MOST_LANGUAGES = 300
+#: Bytes of one text looked up at once.
+PIECE = 1 << 20
 UNDETERMINED = "und"
 #: The quantile of the scores of correctly labelled texts in calibration that sets the rejection score.
 REJECTED_SHARE = 0.01
@@ -48,6 +51,15 @@ def _buckets(data: np.ndarray, bounds: np.ndarray, n: int) -> np.ndarray:
     return value
 
 
+def _histogram(data: np.ndarray, n: int) -> np.ndarray:
+    """How many runs of ``n`` bytes of one text fall into each bucket."""
+    total = np.zeros(BUCKETS, dtype=np.int64)
+    for at in range(0, len(data), PIECE):
+        piece = data[at: at + PIECE + n - 1]
+        total += np.bincount(_buckets(piece, np.array([0, len(piece)]), n), minlength=BUCKETS + 1)[:-1]
+    return total
+
+
 @dataclass
 class LanguageModel:
     """Scores per bucket for each language, and how to read them."""
@@ -68,8 +80,10 @@ class LanguageModel:
             full = np.flatnonzero(np.diff(bounds))
             if len(full):
                 for n in (3, 4):
-                    runs = self.table[_buckets(data, bounds, n)]
-                    runs = np.add.reduceat(runs, bounds[full], axis=0, dtype=np.float64)
+                    if len(bounds) == 2:
+                        runs = _histogram(data, n) @ self.table[:-1].astype(np.float64)
+                    else:
+                        runs = np.add.reduceat(self.table[_buckets(data, bounds, n)], bounds[full], axis=0, dtype=np.float64)
                     logits[full] += runs / (2 * np.maximum(np.diff(bounds)[full] - n + 1, 1))[:, None]
             share = softmax(self.sharpness * logits)
             letters = np.zeros(len(data) + 1, np.int64)
@@ -94,7 +108,7 @@ def train(labelled: DataFrame, seed: int = 5) -> LanguageModel:
     model knows no language and every prediction is ``und``.
     """
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).where("lang is not null and text is not null")
-    counts = {r[0]: r[1] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(SAMPLE_ROWS // 20).collect()}
+    counts = {r[0]: r[1] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()}
     if not counts:
         return LanguageModel([], np.zeros((BUCKETS + 1, 0)), np.zeros(0), 1.0, 0.0)
     each = min(SAMPLE_PER_LANGUAGE, SAMPLE_ROWS // len(counts))
@@ -115,11 +129,8 @@ def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         buckets, weights = [], []
         for _, data, bounds in text_slices(batch.column("text")):
-            runs = [_buckets(data, bounds, n) for n in (3, 4)]
             for a, b in zip(bounds[:-1], bounds[1:]):
-                total = np.zeros(BUCKETS, np.float32)
-                for n, r in zip((3, 4), runs):
-                    total += np.bincount(r[a:b], minlength=BUCKETS + 1)[:-1] / (2 * max(b - a - n + 1, 1))
+                total = sum(_histogram(data[a:b], n) / (2 * max(b - a - n + 1, 1)) for n in (3, 4)).astype(np.float32)
                 some = np.flatnonzero(total)
                 buckets.append(some.astype(np.int32))
                 weights.append(total[some])
@@ -176,15 +187,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     what the model got right in calibration.  Only ``text`` is looked at; columns with the added names
     are replaced.
     """
-    docs = docs.drop("lang_pred", "score", "rejected")
+    found = "struct<lang_pred:string,score:double,rejected:boolean>"
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, scores = model.predict(batch.column("text"))
+    @F.arrow_udf(found)
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            names, scores = model.predict(texts)
             rejected = (np.array(names) == UNDETERMINED) | (scores < model.least)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names), pa.array(scores), pa.array(rejected)],
-                                             names=[*batch.schema.names, "lang_pred", "score", "rejected"])
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores), pa.array(rejected)], names=["lang_pred", "score", "rejected"])
 
-    added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("rejected", T.BooleanType())]
-    schema = T.StructType([*docs.schema.fields, *added])
-    return docs.mapInArrow(read, schema)
+    docs = docs.drop("lang_pred", "score", "rejected", "_found")
+    return docs.withColumn("_found", read(F.col("text").cast("string"))).select(*docs.columns, "_found.*")

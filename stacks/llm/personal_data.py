@@ -229,6 +229,18 @@ def _words(marked: Column) -> Column:
     return _let(F.regexp_extract_all(marked, F.lit(WORD), F.lit(0)), lowered)
 
 
+def _promising(near: DataFrame, trust: float) -> DataFrame:
+    """The contexts of ``near`` that may turn out to be trusted.
+
+    Besides known words, ``near`` lists all words of the texts that hold a seed.
+    Where too many of those are unknown, no other text can make up for it, so
+    the context need not be followed through the corpus.
+    """
+    different = near.groupBy("context", "value").agg(F.max("known").alias("known"))
+    counts = different.groupBy("context").agg(F.count_if("known").alias("known"), F.count("*").alias("all"))
+    return counts.where((F.col("known") >= trust * LEAST) & (F.col("known") >= trust * F.col("all"))).select("context")
+
+
 def _learn(marked: DataFrame, rounds: int, trust: float) -> tuple[DataFrame, DataFrame]:
     """The trusted contexts, and the words after them that are too common to identify anyone.
 
@@ -241,12 +253,13 @@ def _learn(marked: DataFrame, rounds: int, trust: float) -> tuple[DataFrame, Dat
         return marked.select(F.explode_outer(_words(text)).alias("w")).select("w.*").where("context <> ''")
 
     text = F.col("_marked")
-    seeds = materialize(words(F.when(text.rlike(MARK), text)).where("seed").select("context", "value").distinct())
+    seen = materialize(words(F.when(text.rlike(MARK), text)).groupBy("context", "value").agg(F.max("seed").alias("known")))
+    seeds = materialize(seen.where("known").select("context", "value"))
     known = seeds.select("value").distinct().withColumn("confidence", F.lit(1.0))
-    near, edges, before = seeds, None, 0
+    near, edges, before = seen, None, 0
     trusted, common = seeds.select("context", F.lit(0.0).alias("score")).limit(0), seeds.select("value").limit(0)
     for _ in range(rounds):
-        patterns = near.groupBy("context").count().where(F.col("count") >= trust * LEAST).select("context")
+        patterns = _promising(near, trust)
         if edges is not None:
             patterns = patterns.join(edges.select("context").distinct(), "context", "left_anti")
         patterns = materialize(patterns)
@@ -269,5 +282,5 @@ def _learn(marked: DataFrame, rounds: int, trust: float) -> tuple[DataFrame, Dat
         common = materialize(rated.where("not odd and 2 * good < count").select("value"))
         learned = learned.join(common, "value", "left_anti")
         known = materialize(seeds.select("value").distinct().withColumn("confidence", F.lit(1.0)).unionByName(learned.select("value", "confidence")))
-        near = seeds.unionByName(around.join(common, "value", "left_anti")).distinct()
+        near = seen.unionByName(around.join(common, "value", "left_anti").withColumn("known", F.lit(True)))
     return trusted, common
