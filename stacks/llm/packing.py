@@ -60,7 +60,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     ``end_id`` closes each document, so a null or empty text is one token.  A
     document longer than ``capacity`` is cut into full pieces, of which the
     first may be shorter.  Repeated rows give repeated pieces.  Other columns
-    are ignored.
+    are ignored.  The columns ``_task`` and ``_turn`` number the pieces of each
+    length for ``pack``, which saves it a second worker beside each tokenizer.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -85,7 +86,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
                 yield _pieces(out)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, doc_tokens long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, doc_tokens long, ids binary, _task long, _turn long"
+    return texts.mapInArrow(lambda batches: _numbered(cut(batches)), schema)
 
 
 def _pieces(out: tuple[list, ...]) -> pa.RecordBatch:
@@ -101,9 +103,13 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     replaced.  Pieces of equal length are interchangeable.  An empty table
     gives an empty one.
     """
-    pieces = pieces.drop("sequence_id", "offset", "_task", "_turn")
-    schema = T.StructType([*pieces.schema.fields, T.StructField("_task", T.LongType()), T.StructField("_turn", T.LongType())])
-    numbered = materialize(pieces.mapInArrow(_numbered, schema))
+    pieces = pieces.drop("sequence_id", "offset")
+    if not {"_task", "_turn"} <= set(pieces.columns):
+        pieces = pieces.drop("_task", "_turn")
+        added = [T.StructField("_task", T.LongType()), T.StructField("_turn", T.LongType())]
+        pieces = pieces.mapInArrow(_numbered, T.StructType([*pieces.schema.fields, *added]))
+    numbered = materialize(pieces)
+    pieces = pieces.drop("_task", "_turn")
     counts = numbered.groupBy("length", "_task").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
     firsts = counts.select("length", "_task", F.coalesce(before, F.lit(0)).alias("_before"))

@@ -31,7 +31,7 @@ def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens stand in sequences of 2048, with checksums of the ids."""
     pieces = packing.token_pieces(_table(spark, folder, "documents"), tokenizer_file())
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "_task", "_turn"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
