@@ -79,7 +79,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
                     for column, value in zip(out, (doc, piece, a, b - a, total, ids[4 * a: 4 * b])):
                         column.append(value)
                 held += len(ids)
-                if held > 1 << 24:
+                if held > 1 << 21:
                     yield _pieces(out)
                     out, held = ([], [], [], [], [], []), 0
             if out[0]:
