@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import (activity, book_batch, catalog, circulation, commands, dimension_batch, display,
+from .operators import (activity, book_batch, catalog, circulation, cleaning, commands, dimension_batch, display,
                         holdings, maintenance, quality)
 from .session import fresh_folder, materialize
 from .sources import load_library as _load
@@ -284,6 +284,15 @@ def validate_commands(spark: SparkSession, source: str, write_to: str | None = N
     return parsed.select("seq", "kind", "valid")
 
 
+def clean_library_load(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    """Write tables that keep every rule of the schema, and the other rows to a quarantine; returns what became of those."""
+    target = write_to or fresh_folder(spark, "clean-library")
+    load = cleaning.clean_load(_load(spark, source))
+    tables.write_tables(load.library, target, cleaning.LOAD_ORDER)
+    load.quarantine.write.mode("errorifexists").parquet(f"{target}/quarantine.parquet")
+    return spark.read.parquet(f"{target}/quarantine.parquet").select("table_name", "row_key", "outcome")
+
+
 def screen_actors(spark: SparkSession, source: str) -> DataFrame:
     return commands.screen_actors(_load(spark, source))
 

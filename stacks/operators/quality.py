@@ -112,13 +112,17 @@ def _rules_of(table: str) -> list[Column]:
     return rules
 
 
+def broken_rules(table: str) -> Column:
+    """The names of the checks that a row of ``table`` breaks, as an array."""
+    return F.filter(F.array(*_rules_of(table)), lambda r: r.isNotNull())
+
+
 def audit_checks(lib: Library) -> DataFrame:
     """Rows breaking a NOT NULL, length or CHECK rule: (table_name, rule, row_key)."""
     parts = []
     for table in NOT_NULL:
         df = lib.table(table)
-        found = F.filter(F.array(*_rules_of(table)), lambda r: r.isNotNull())
-        parts.append(df.select(F.lit(table).alias("table_name"), F.explode(found).alias("rule"),
+        parts.append(df.select(F.lit(table).alias("table_name"), F.explode(broken_rules(table)).alias("rule"),
                                _row_key(df).alias("row_key")))
     out = parts[0]
     for p in parts[1:]:
