@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import (activity, book_batch, catalog, circulation, cleaning, commands, dimension_batch, display,
-                        holdings, maintenance, quality)
+                        holdings, log_replay, maintenance, quality)
 from .session import fresh_folder, materialize
 from .sources import load_library as _load
 from .sources import export, tables
@@ -374,6 +374,12 @@ def profile_update_batch(spark: SparkSession, source: str, write_to: str | None
     return _written(spark, new, ("app_users",), outcomes, write_to)
 
 
+def library_log_replay(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    """Apply commands of all kinds in one order, and write the library they leave; returns one outcome per command."""
+    replay = log_replay.replay_log(_load(spark, source))
+    return _written(spark, replay.library, log_replay.CHANGED, replay.outcomes.select("seq", "kind", "outcome"), write_to)
+
+
 def _circulation_rows(result, kind: str, id_column: str, source_column: str) -> DataFrame:
     return result.outcomes.where(F.col("kind") == kind).select(
         "seq", "outcome", F.col(source_column).alias(id_column))

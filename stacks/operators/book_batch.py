@@ -108,7 +108,7 @@ def _resolve_targets(ok: DataFrame, books: DataFrame, base: int) -> DataFrame:
     return with_id.select("seq", "target").unionByName(no_id_targets)
 
 
-def _publishers(ok: DataFrame, lib: Library) -> tuple[DataFrame, DataFrame]:
+def publisher_ids(ok: DataFrame, lib: Library) -> tuple[DataFrame, DataFrame]:
     """Publisher id per accepted command (exact name), and the extended publishers table."""
     named = ok.where(F.col("publisher_name").isNotNull()).select("seq", "publisher_name")
     stored = lib.publishers.groupBy(F.col("name").alias("publisher_name")).agg(
@@ -125,8 +125,8 @@ def _publishers(ok: DataFrame, lib: Library) -> tuple[DataFrame, DataFrame]:
     return ids, table
 
 
-def _authors(ok: DataFrame, targets: DataFrame, lib: Library) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Per (seq, name): linked author; extended authors table; replaced book_authors."""
+def all_authors(ok: DataFrame, lib: Library) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per (seq, name) of the author lists its place; the extended authors table; which command created each new name."""
     lists = ok.where(F.col("authors").isNotNull()).select("seq", "authors")
     names = (
         lists.select("seq", F.posexplode("authors").alias("pos", "author_name"))
@@ -141,13 +141,20 @@ def _authors(ok: DataFrame, targets: DataFrame, lib: Library) -> tuple[DataFrame
         .select("author_name", F.col("first.seq").alias("created_seq"),
                 (F.lit(base) + F.col("first.seq") * F.lit(stride) + F.col("first.pos")).alias("created_id"))
     )
-    all_authors = lib.authors.unionByName(first_mention.select(
+    authors = lib.authors.unionByName(first_mention.select(
         F.col("created_id").alias("id_author"), F.col("author_name").alias("full_name")))
-    lowest = all_authors.groupBy(F.lower("full_name").alias("key")).agg(
+    return names, authors, first_mention
+
+
+def _authors(ok: DataFrame, targets: DataFrame, lib: Library) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per (seq, name): linked author; extended authors table; replaced book_authors."""
+    lists = ok.where(F.col("authors").isNotNull()).select("seq", "authors")
+    names, authors, first_mention = all_authors(ok, lib)
+    lowest = authors.groupBy(F.lower("full_name").alias("key")).agg(
         F.min("id_author").alias("id_author"))
     linked = (
         names.withColumn("key", F.lower("author_name")).join(lowest, "key")
-        .join(all_authors.select("id_author", F.col("full_name").alias("linked_name")), "id_author")
+        .join(authors.select("id_author", F.col("full_name").alias("linked_name")), "id_author")
         .join(first_mention.select("author_name", "created_seq"), "author_name", "left")
         .select("seq", "author_name", "linked_name", "id_author",
                 F.coalesce(F.col("created_seq") == F.col("seq"), F.lit(False)).alias("created"))
@@ -157,7 +164,7 @@ def _authors(ok: DataFrame, targets: DataFrame, lib: Library) -> tuple[DataFrame
                  .select(F.col("target").alias("id_book"), "id_author").distinct())
     links = (lib.book_authors.join(last_list.select(F.col("target").alias("id_book")), "id_book", "left_anti")
              .unionByName(new_links))
-    return linked.drop("id_author"), all_authors, links
+    return linked.drop("id_author"), authors, links
 
 
 def _holdings(ok: DataFrame, targets: DataFrame, lib: Library) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -206,9 +213,9 @@ def apply_book_commands(lib: Library) -> BookBatch:
     cmds = materialize(_outcomes(lib))
     ok = cmds.where(F.col("outcome") == OK)
     targets = materialize(_resolve_targets(ok, lib.books, id_base(lib.books, "id_book", ok.select("id_book"))))
-    publisher_ids, publishers = _publishers(ok, lib)
+    publisher_of, publishers = publisher_ids(ok, lib)
     book_rows = (
-        ok.join(targets, "seq").join(publisher_ids, "seq", "left")
+        ok.join(targets, "seq").join(publisher_of, "seq", "left")
         .select("seq", F.col("target").alias("id_book"), "title", "publication_year", "pages_count",
                 "illustrations_count", "price", "publisher_name", "id_publisher")
     )

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import TRIM_PATTERN
 from ..session import materialize
-from ..model import FORBIDDEN, INVALID_PAYLOAD, OK, UNAUTHENTICATED, Library
+from ..model import FORBIDDEN, INVALID_PAYLOAD, OK, RULE_VIOLATION, UNAUTHENTICATED, Library
 from ..sources.tables import distinct_commands
 
 KINDS = (
@@ -200,6 +200,10 @@ def _valid_by_kind() -> dict[str, str]:
     }
 
 
+# Numbers that pass their checks but don't fit the column they are meant for.
+_HIGHEST_INT = 2 ** 31 - 1
+_HIGHEST_PRICE = 10 ** 8 - 0.005
+
 # A salt derived from the command itself, so a retried task writes the same row.
 _SALT = "substring(sha2(concat_ws(':', 'salt', CAST(seq AS STRING), CAST(ts AS STRING)), 256), 1, 32)"
 
@@ -241,6 +245,8 @@ def _parsed_sql() -> list[str]:
         "AS passwords_differ",
         f"{present('request_type', 'request_type__s')} AS request_type",
         f"{present('status', 'status__s')} AS status",
+        f"coalesce(kind = 'book' AND (pages_count__i > {_HIGHEST_INT} OR illustrations_count__i > {_HIGHEST_INT} "
+        f"OR price__n >= {_HIGHEST_PRICE}), false) AS too_large",
     ]
     return out
 
@@ -298,12 +304,20 @@ def screen_actors(lib: Library) -> DataFrame:
                        screen_outcome(F.col("kind"), F.col("actor_role"), F.col("actor_known")).alias("outcome"))
 
 
+def _does_not_fit() -> Column:
+    """Whether a number of the command is too large for its column; a count that is reads as null once parsed."""
+    lists = (("book", "branch_faculties"), ("branch", "inventory"))
+    counts = [(F.col("kind") == kind) & F.exists(name, lambda e: e["copies_count"].isNull()) for kind, name in lists]
+    return F.coalesce(F.col("too_large") | F.coalesce(counts[0], F.lit(False)) | F.coalesce(counts[1], F.lit(False)), F.lit(False))
+
+
 def prepare_commands(lib: Library, kinds: tuple[str, ...] | None = None,
                      materialized: bool = True) -> DataFrame:
     """Distinct, parsed and screened commands, optionally of some kinds only.
 
     ``pre_outcome`` is the actor outcome when it is not ok, else
-    ``invalid_payload`` for a payload that fails its checks, else NULL.
+    ``invalid_payload`` for a payload that fails its checks, else
+    ``rule_violation`` for a number that its column can't hold, else NULL.
     The result is materialized by default: batch jobs read it in many
     branches, and the payload checks are large expressions that should be
     evaluated once.
@@ -315,7 +329,7 @@ def prepare_commands(lib: Library, kinds: tuple[str, ...] | None = None,
     screen = screen_outcome(F.col("kind"), F.col("actor_role"), F.col("actor_known"))
     out = parsed.withColumn(
         "pre_outcome",
-        F.when(screen != OK, screen).when(~F.col("valid"), F.lit(INVALID_PAYLOAD)))
+        F.when(screen != OK, screen).when(~F.col("valid"), F.lit(INVALID_PAYLOAD)).when(_does_not_fit(), F.lit(RULE_VIOLATION)))
     return materialize(out) if materialized else out
 
 

@@ -152,22 +152,15 @@ def register_users(lib: Library) -> tuple[Library, DataFrame]:
     return lib.with_tables(app_users=lib.app_users.unionByName(new_users)), outcomes
 
 
-def update_profiles(lib: Library) -> tuple[Library, DataFrame]:
-    """Set the acting user's name and, with a confirmed new password, a new salt and hash."""
-    cmds = prepare_commands(lib, ("profile",)).select(
-        "seq", "pre_outcome", F.col("actor_id").alias("id_user"), "full_name",
-        "password_salt", "password_hash", "passwords_differ")
-    outcome = (F.when(F.col("pre_outcome").isNotNull(), F.col("pre_outcome"))
-               .when(F.col("passwords_differ"), F.lit(PASSWORD_MISMATCH)).otherwise(F.lit(OK)))
-    cmds = cmds.withColumn("outcome", outcome)
-    ok = cmds.where(F.col("outcome") == OK)
+def with_profiles(users: DataFrame, ok: DataFrame) -> DataFrame:
+    """``users`` with the last name and the last password that accepted profile commands gave them."""
     names = ok.groupBy("id_user").agg(F.max_by("full_name", "seq").alias("new_name"))
     passwords = (
         ok.where(F.col("password_hash").isNotNull())
         .groupBy("id_user").agg(F.max_by(F.struct("password_salt", "password_hash"), "seq").alias("pw"))
     )
-    users = (
-        lib.app_users.join(names, "id_user", "left").join(passwords, "id_user", "left")
+    return (
+        users.join(names, "id_user", "left").join(passwords, "id_user", "left")
         .select(
             "id_user", F.coalesce("new_name", "full_name").alias("full_name"), "email",
             F.coalesce("pw.password_salt", "password_salt").alias("password_salt"),
@@ -175,6 +168,18 @@ def update_profiles(lib: Library) -> tuple[Library, DataFrame]:
             "role", "id_faculty", "created_at",
         )
     )
+
+
+def update_profiles(lib: Library) -> tuple[Library, DataFrame]:
+    """Set the acting user's name and, with a confirmed new password, a new salt and hash."""
+    cmds = prepare_commands(lib, ("profile",)).select(
+        "seq", "pre_outcome", F.col("actor_id").alias("id_user"), "full_name",
+        "password_salt", "password_hash", "passwords_differ")
+    outcome = (F.when(F.col("pre_outcome").isNotNull(), F.col("pre_outcome"))
+               .when(F.col("passwords_differ"), F.lit(PASSWORD_MISMATCH)).otherwise(F.lit(OK)))
+    cmds = cmds.withColumn("outcome", outcome)
+    ok = cmds.where(F.col("outcome") == OK)
+    users = with_profiles(lib.app_users, ok)
     outcomes = cmds.select("seq", "outcome", "id_user",
                            F.when(F.col("outcome") == OK, F.col("full_name")).alias("full_name"))
     return lib.with_tables(app_users=users), outcomes
