@@ -38,19 +38,60 @@ FURNITURE = re.compile(
 REMARKS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond)(?=$|[\s_-])", re.I)
 #: What is left of a paragraph's points at each further element around it.
 DECAY = 0.75
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|"
-    r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+#: Elements are nested this deep at most, as in browsers; deeper ones become neighbours.
+DEEPEST = 512
+#: An attribute: its name, and a value in double, single or no quotes.  Possessive repeats read each character once.
+ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?+)?+"""
+TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{ATTRIBUTE})*+)>?")
+NAMED = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>"'][^\s>]*+))?+)?+""")
+#: Comments, declarations and end tags without a name.
+REMARK = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?", re.S)
+#: Elements whose content is no markup; without an end tag they run to the end of the page.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.I) for tag in "script style noscript template textarea title iframe".split()}
+#: A drawing ends at its end tag, or before a block of the page that shows it was never closed.
+DRAWN = re.compile(r"</svg(?=[\s/>])[^>]*+>?|(?=<(?:p|div|h[1-6]|article|section|main|ul|ol|dl|table|body)[\s/>])", re.I)
+
+
+def _tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """(start, end, closing, name, attributes) of all markup; without a name where it only has to be left out."""
+    at, drawings_end = page.find("<"), True
+    while at >= 0:
+        found = TAG.match(page, at)
+        if not found:
+            remark = REMARK.match(page, at)
+            end = remark.end() if remark else at + 1
+            if remark:
+                yield at, end, False, "", ""
+            at = page.find("<", end)
+            continue
+        closing, name, attributes = bool(found[1]), found[2].lower(), found[3]
+        end = found.end()
+        if name in RAW or name == "svg":
+            if not closing and name in RAW:
+                last = RAW[name].search(page, end)
+                end = last.end() if last else len(page)
+            elif not closing and drawings_end and not attributes.endswith("/"):
+                last = DRAWN.search(page, end)
+                drawings_end = last is not None
+                end = last.end() if last else end
+            name = ""
+        yield at, end, closing, name, attributes
+        at = page.find("<", end)
+
+
+def _labels(attributes: str) -> str:
+    """The values of class, id and role."""
+    return " ".join(m[2] or m[3] or m[4] or "" for m in NAMED.finditer(attributes) if m[1].lower() in ("class", "id", "role"))
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "dropped", "doubtful", "article", "score", "text", "linked", "kept")
+    __slots__ = ("tag", "parent", "dropped", "doubtful", "article", "score", "text", "linked", "kept", "depth")
 
     def __init__(self, tag: str, parent: _Node | None, dropped: bool, doubtful: float = -1.0) -> None:
         self.tag, self.parent, self.dropped, self.doubtful = tag, parent, dropped, doubtful
         self.article = tag in ("article", "main") or bool(parent and parent.article)
         self.score, self.text, self.linked, self.kept = 0.0, 0, 0, False
+        self.depth = parent.depth + 1 if parent else 0
 
     def worth(self) -> float:
         return self.score * (1 - self.linked / max(1, self.text))
@@ -147,13 +188,11 @@ def _read(page: str) -> tuple[list[_Node], list[tuple[_Node, str, int]]]:
                 linked += len(text.strip())
 
     at = 0
-    for token in TOKEN.finditer(page):
-        add(page[at: token.start()])
-        at = token.end()
-        tag = (token.group(3) or "").lower()
+    for start, end, closing, tag, attributes in _tags(page):
+        add(page[at:start])
+        at = end
         if not tag:
             continue
-        closing = bool(token.group(2))
         if tag == "a":
             in_link = not closing
         if tag in INLINE:
@@ -178,7 +217,9 @@ def _read(page: str) -> tuple[list[_Node], list[tuple[_Node, str, int]]]:
             if up.tag in ENDS[tag]:
                 node = leave(up)
             up = up.parent
-        names = " ".join(m.strip("\"'") for m in NAMED.findall(token.group(4)))
+        if node.depth >= DEEPEST:
+            node = leave(node)
+        names = _labels(attributes) if attributes else ""
         furniture = tag in DROPPED or tag == "header" and not node.article
         named = tag == "form" or tag not in ("article", "main") and FURNITURE.search(names)
         doubtful = -1.0 if not named else 0.95 if REMARKS.search(names) else 0.5

@@ -1,6 +1,7 @@
 """Languages, personal data, web pages and licences."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -136,6 +137,32 @@ def test_article_text(page, want):
     assert main_text.article_text(page) == want
 
 
+@pytest.mark.parametrize("markup, want", [
+    ("<p>Before <svg/> and after.</p><p>Next.</p><svg></svg>", "Before and after.\nNext."),
+    ("<p>One <svg><path d='M0'/><text>x</text></svg> line.</p>", "One line."),
+    ("<svg><path><p>A drawing without an end.</p>", "A drawing without an end."),
+    ("<p data-x=it's>Kept.</p><p>It's kept too.</p>", "Kept.\nIt's kept too."),
+    ("<p title=\"5\" tall\">Text.</p>", "Text."),
+    ("<p title='a > b' class=\"x\">1 < 2 and 3 <4.</p>", "1 < 2 and 3 <4."),
+    ("<!--><p>One.</p><!-- <p>no</p> --!><p>Two.</p><?x y?></><p>Three.</p>", "One.\nTwo.\nThree."),
+    ("<p data-note='class=ad'>Not an advert.</p>", "Not an advert.")])
+def test_odd_markup_costs_no_text(markup, want):
+    assert main_text.article_text(f"<article>{markup}</article>") == want
+
+
+@pytest.mark.parametrize("part", ["<a ", "<p x=\"", "<div ", "<svg>", "<!-", "<x><li>", "<", "</", "<p a='", "<td><x>", "<p =", "<b/ "])
+def test_a_megabyte_of_broken_markup_ends_soon(part):
+    start = time.process_time()
+    main_text.article_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 15
+
+
+def test_pages_with_other_columns_and_without_rows(spark):
+    pages = spark.createDataFrame([(1, "u", "<p>Text.</p>", "other"), (1, "u", None, None)], "page_id long, url string, html string, text string")
+    assert sorted(tuple(r) for r in main_text.extract_articles(pages).collect()) == [(1, "u", ""), (1, "u", "Text.")]
+    assert main_text.extract_articles(pages.limit(0)).count() == 0
+
+
 def test_deep_and_long_pages_end(spark):
     deep = "<div>" * 20_000 + "<p>inside, at last</p>" + "</b>" * 20_000
     rows = [(1, "u", deep), (1, "u", deep), (2, None, "<p>" + "word " * 200_000)]
