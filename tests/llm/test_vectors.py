@@ -41,6 +41,48 @@ def test_empty_and_repeated_vectors(spark):
     assert vector_dedup.near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+def test_near_pairs_meet_whatever_directions_the_data_take():
+    rng = np.random.default_rng(3)
+    decay = np.arange(1, 129) ** -1.0
+    plane, space = rng.standard_normal((2, 64)), rng.standard_normal((3, 64))
+    draws = [lambda: rng.standard_normal((4000, 2)) @ plane, lambda: rng.standard_normal((4000, 3)) @ space,
+             lambda: rng.standard_normal((4000, 128)) * decay, lambda: rng.standard_normal((4000, 64))]
+    for draw in draws:
+        x, towards = vector_dedup.unit(draw()), draw()
+        away = vector_dedup.unit(towards - (towards * x).sum(1, keepdims=True) * x)
+        y = 0.981 * x + np.sqrt(1 - 0.981 ** 2) * away
+        grid = vector_dedup.fitted_grid(x[:2000], 64, 0.98, 0.9999)
+        (home, who, cells), (other, back, reached) = grid.visits(x), grid.visits(y)
+        met = home == other
+        met[who[cells == other[who]]] = True
+        met[back[reached == home[back]]] = True
+        assert met.mean() > 0.998
+
+
+def test_cells_are_those_within_the_margin():
+    rng = np.random.default_rng(4)
+    x = vector_dedup.unit(rng.standard_normal((500, 16)))
+    grid = vector_dedup.fitted_grid(x, 8, 0.98, 0.999)
+    home, who, cells = grid.visits(x)
+    near0, gap0, near1, gap1 = grid._borders(x)
+    width = gap1.shape[1]
+    want = {(r, i * width + j) for r in range(500) for i in range(gap0.shape[1]) for j in range(width)
+            if gap0[r, i] + gap1[r, j] <= grid.margin2 and i * width + j > home[r]}
+    assert len(who) == len(want) and set(zip(who.tolist(), cells.tolist())) == want
+
+
+def test_equal_vectors_are_compared_as_one(spark, monkeypatch):
+    seen = []
+    rows = [(i, [1.0, 2.0, 3.0], 1, "") for i in range(3000)] + [(5000, [2.0, 4.0, 6.1], 1, ""), (5001, [0.0, 0.0, 0.0], 1, ""), (5002, [0.0, 0.0, 0.0], 1, ""),
+            (5003, [1.0, 2.0, 3.0], None, ""), (5004, [1.0, 2.0, 3.0], None, ""), (None, [1.0, 2.0, 3.0], 1, "")]
+    keep = vector_dedup.connected_components
+    monkeypatch.setattr(vector_dedup, "connected_components", lambda links: seen.append(links.count()) or keep(links))
+    got = {r[0]: tuple(r[1:]) for r in vector_dedup.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert seen == [2] and len(got) == 3006
+    assert all(got[i] == (3000, 0, i == 0) for i in [*range(3000), 5000])
+    assert all(got[i] == (0, i, True) for i in range(5001, 5005)) and got[None][0] == 0
+
+
 def best(rows, k=5):
     usable = {i: [int(np.floor(256 * float(x))) for x in v] for i, v, _ in rows if v and None not in v and np.isfinite(np.array(v, float)).all()}
     out = []
