@@ -1,30 +1,8 @@
-"""Ordered folds of a command log over a small keyed state.
-
-Some command kinds change the very facts that decide later commands of
-the same kind (a faculty rename frees one name and takes another), so
-their outcomes need the commands applied one after another.  When the
-state is a small dimension table, the fold runs in a Python worker over
-Arrow batches: the state rows and the commands of a slice of ``seq``
-meet in one cogrouped call, and the new state is fed to the next slice.
-
-Slicing bounds what one call holds: a slice has at most
-``rows_per_slice`` commands (boundaries from approximate quantiles of
-``seq``), however long the log is.  Between slices the state is written to
-the shared checkpoint folder, so a lost executor repeats one slice, not the
-whole log.
-"""
+"""Consecutive slices of a command log that is applied in ``seq`` order."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from ..session import fresh_folder
-
-ROWS_PER_SLICE = 2_000_000
 
 
 def slice_bounds(commands: DataFrame, rows_per_slice: int) -> list[int]:
@@ -35,54 +13,3 @@ def slice_bounds(commands: DataFrame, rows_per_slice: int) -> list[int]:
     parts = -(-total // rows_per_slice)
     probs = [i / parts for i in range(1, parts)]
     return sorted(set(int(b) for b in commands.approxQuantile("seq", probs, 0.001)))
-
-
-def fold_in_slices(state: DataFrame, commands: DataFrame,
-                   step: Callable[[pd.DataFrame, pd.DataFrame], tuple[pd.DataFrame, pd.DataFrame]],
-                   state_schema: str, outcome_schema: str,
-                   rows_per_slice: int = ROWS_PER_SLICE) -> tuple[DataFrame, DataFrame]:
-    """Apply ``step(state, commands) -> (new_state, outcomes)`` slice by slice in seq order.
-
-    ``step`` receives the whole current state and the slice's commands as
-    pandas frames, commands sorted by ``seq``.
-    """
-    spark = commands.sparkSession
-    bounds = slice_bounds(commands, rows_per_slice)
-    state_cols = [c.strip().split(" ")[0] for c in state_schema.split(",")]
-    outcome_cols = [c.strip().split(" ")[0] for c in outcome_schema.split(",")]
-    out_schema = f"row_kind string, {state_schema}, {outcome_schema}"
-
-    def run(state_pdf: pd.DataFrame, cmd_pdf: pd.DataFrame) -> pd.DataFrame:
-        new_state, outcomes = step(state_pdf[state_cols], cmd_pdf.sort_values("seq", kind="stable"))
-        a = new_state.assign(row_kind="state")
-        b = outcomes.assign(row_kind="outcome")
-        out = pd.concat([a, b], ignore_index=True, sort=False)
-        for col in state_cols + outcome_cols:
-            if col not in out.columns:
-                out[col] = None
-        return out[["row_kind", *state_cols, *outcome_cols]]
-
-    lows = [None, *bounds]
-    highs = [*bounds, None]
-    outcome_parts: list[DataFrame] = []
-    for lo, hi in zip(lows, highs):
-        part = commands
-        if lo is not None:
-            part = part.where(F.col("seq") > lo)
-        if hi is not None:
-            part = part.where(F.col("seq") <= hi)
-        result = (
-            state.withColumn("_g", F.lit(0)).groupBy("_g")
-            .cogroup(part.withColumn("_g", F.lit(0)).groupBy("_g"))
-            .applyInPandas(lambda s, c: run(s.drop(columns="_g"), c.drop(columns="_g")), out_schema)
-        )
-        # The new state and the outcomes both read this result: write it once.
-        path = fresh_folder(spark, "fold-slice")
-        result.write.parquet(path)
-        result = spark.read.parquet(path)
-        state = result.where(F.col("row_kind") == "state").select(*state_cols)
-        outcome_parts.append(result.where(F.col("row_kind") == "outcome").select(*outcome_cols))
-    outcomes = outcome_parts[0]
-    for p in outcome_parts[1:]:
-        outcomes = outcomes.unionByName(p)
-    return state, outcomes

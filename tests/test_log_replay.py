@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from stacks import load_library
-from stacks.operators import log_replay
+from stacks.operators import dimension_batch, log_replay
 from stacks.operators.commands import prepare_commands
 from stacks.sources.tables import distinct_loans, distinct_requests
 
@@ -309,3 +309,37 @@ def test_crowded_logs_equal_a_plain_service(make_library, seed):
         api_commands=list(made_up_log(random.Random(seed), 500)))
     seen = check(lib)
     assert len(seen) >= 14, seen
+
+
+def naming_log(rng, size):
+    """Branch and faculty commands: many on names that stay put, and some renames that chain names and ids together."""
+    for seq in range(1, size + 1):
+        kind = rng.choice(["branch", "faculty"])
+        chained = rng.random() < 0.5
+        payload = {"name": rng.choice(["North", "north", "South", "East", " "] if chained else ["Quiet", "quiet", "Hall", "hall", f"Own {seq % 40}"])}
+        if chained and rng.random() < 0.5:
+            payload[f"id_{kind}"] = rng.randint(1, 5)
+        if kind == "branch":
+            payload["inventory"] = [{"book_id": rng.choice([1, 1, 1, 99]), "copies_count": rng.choice([0, 1])}]
+        yield seq, dt.datetime(2026, 8, 1) + dt.timedelta(minutes=seq), 1, kind, json.dumps(payload)
+
+
+@pytest.mark.parametrize("size", [600, 0])
+def test_branch_and_faculty_batches_equal_a_plain_service(make_library, size):
+    day = dt.datetime(2026, 7, 1)
+    lib = make_library(
+        branches=[(1, "North"), (2, "South"), (3, "south"), (7, "Hall"), (8, "Old"), (9, "old")], faculties=[(1, "North"), (2, "South"), (7, "Hall"), (8, "Twin"), (9, "Twin")],
+        app_users=[(1, "User", "user@example.com", "s", "h", "admin", None, day)], books=[(1, "Alpha", None, None, None, None, None)],
+        api_commands=list(naming_log(random.Random(5), size)))
+    faculties, about_faculties = dimension_batch.upsert_faculties(lib)
+    branches = dimension_batch.apply_branch_commands(lib)
+    got = {r[0]: r[1] for r in about_faculties.collect() + branches.outcomes.collect()}
+    plain, want = PlainLibrary(lib), {}
+    for row in prepare_commands(lib).orderBy("seq").collect():
+        c = row.asDict(recursive=True)
+        want[c["seq"]] = c["pre_outcome"] or getattr(plain, c["kind"])(c)
+    assert got == want and len(got) == size
+    old = lambda i: i if i < 10 else None
+    for table, found in (("branches", branches.library.branches), ("faculties", faculties.faculties)):
+        assert Counter((old(i), name) for i, name in found.collect()) == Counter((old(r[0]), r[1]) for r in map(lambda r: tuple(r.values()), plain.t[table]))
+    assert branches.library.inventory.count() == len(plain.t["inventory"])
