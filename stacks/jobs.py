@@ -135,6 +135,10 @@ def stock_shortages(spark: SparkSession, source: str) -> DataFrame:
     return holdings.stock_shortages(_load(spark, source))
 
 
+def pending_take_allocation(spark: SparkSession, source: str) -> DataFrame:
+    return holdings.pending_take_allocation(_load(spark, source))
+
+
 def user_profiles(spark: SparkSession, source: str, user_id: int | None = None,
                   email: str | None = None) -> DataFrame:
     return activity.user_profiles(_load(spark, source), user_id=user_id, email=email)

@@ -13,12 +13,13 @@ map-side before it reaches a single reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_text
 from ..model import Library
 from ..plans.sizing import broadcast_if_small
+from ..session import materialize
 from ..sources.tables import distinct_loans, distinct_requests
 from .activity import book_student_count
 
@@ -293,6 +294,34 @@ def stock_shortages(lib: Library) -> DataFrame:
         (-F.col("best.order")).alias("source_copies"))
 
 
+def pending_take_allocation(lib: Library) -> DataFrame:
+    """The branch whose copy each pending take request gets, null if it must wait.
+
+    Requests are served oldest first.  A branch's copies go to its own requests
+    for the book; those left over go to the book's other requests, from the
+    branch with most left over first.
+    """
+    pair = ["id_book", "id_branch"]
+    asked = (distinct_requests(lib, *pair, "request_type", "status", "created_at")
+             .where("status = 'pending' and request_type = 'take'").select("id_request", *pair, "created_at"))
+    shelf = lib.inventory.groupBy(*pair).agg(F.greatest(F.sum("copies_count"), F.lit(0)).cast("bigint").alias("copies"))
+    age = ["created_at", "id_request"]
+    queued = asked.join(shelf, pair, "left").withColumn("place", F.row_number().over(Window.partitionBy(*pair).orderBy(*age)))
+    served = F.coalesce(F.col("place") <= F.col("copies"), F.lit(False))
+    queued = materialize(queued.select("id_request", *pair, "created_at", served.alias("served")))
+
+    used = queued.where("served").groupBy(*pair).agg(F.count("*").alias("used"))
+    spare = shelf.join(used, pair, "left").select(*pair, (F.col("copies") - F.coalesce("used", F.lit(0))).alias("spare")).where("spare > 0")
+    giving = Window.partitionBy("id_book").orderBy(F.desc("spare"), "id_branch").rowsBetween(Window.unboundedPreceding, 0)
+    spare = spare.select("id_book", F.col("id_branch").alias("source_branch"), F.sum("spare").over(giving).alias("last"), "spare")
+    # Books without a spare copy need no second queue.
+    waiting = queued.where("not served").join(spare.select("id_book").distinct(), "id_book", "left_semi").select(
+        "id_request", "id_book", F.row_number().over(Window.partitionBy("id_book").orderBy(*age)).alias("turn"))
+    lent = waiting.join(spare, "id_book").where("turn <= last and turn > last - spare").select("id_request", "source_branch")
+    own = F.when(F.col("served"), F.col("id_branch"))
+    return queued.join(lent, "id_request", "left").select("id_request", *pair, F.coalesce(own, "source_branch").alias("source_branch"))
+
+
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 BOOK_COUNT_IN_BRANCH_SQL = """
 SELECT lower(br.name) AS branch_key, lower(b.title) AS title_key,
@@ -406,3 +435,23 @@ SELECT coalesce(s.id_book, l.id_book) AS id_book, coalesce(s.id_branch, l.id_bra
        s.t AS times_issued, coalesce(l.loans, 0) AS loans, s.t - coalesce(l.loans, 0) AS difference
 FROM s FULL OUTER JOIN l ON s.id_book = l.id_book AND s.id_branch = l.id_branch
 """
+
+PENDING_TAKE_ALLOCATION_SQL = """
+WITH asked AS (
+  SELECT DISTINCT id_request, id_book, id_branch, created_at FROM loan_requests WHERE status = 'pending' AND request_type = 'take'),
+shelf AS (SELECT id_book, id_branch, greatest(sum(copies_count), 0) AS copies FROM inventory GROUP BY ALL),
+own AS (
+  SELECT a.*, row_number() OVER (PARTITION BY a.id_book, a.id_branch ORDER BY created_at, id_request) <= coalesce(s.copies, 0) AS served
+  FROM asked a LEFT JOIN shelf s USING (id_book, id_branch)),
+spare AS (
+  SELECT s.id_book, s.id_branch, s.copies - count(o.id_request) AS spare
+  FROM shelf s LEFT JOIN own o ON o.id_book = s.id_book AND o.id_branch = s.id_branch AND o.served
+  GROUP BY s.id_book, s.id_branch, s.copies),
+copy AS (
+  SELECT id_book, id_branch, row_number() OVER (PARTITION BY id_book ORDER BY spare DESC, id_branch, n) AS turn
+  FROM (SELECT id_book, id_branch, spare, unnest(range(CAST(spare AS BIGINT))) AS n FROM spare WHERE spare > 0)),
+waiting AS (SELECT *, row_number() OVER (PARTITION BY id_book ORDER BY created_at, id_request) AS turn FROM own WHERE NOT served)
+SELECT id_request, id_book, id_branch, id_branch AS source_branch FROM own WHERE served
+UNION ALL
+SELECT w.id_request, w.id_book, w.id_branch, c.id_branch FROM waiting w LEFT JOIN copy c ON c.id_book = w.id_book AND c.turn = w.turn
+"""

@@ -7,9 +7,10 @@ the book selected in the pick list, if the branch stocks it.  Blank text
 skips both text matches.
 
 The tiers are resolved one after another, and each later tier only sees
-the searches the earlier ones left open: exact matches and selected ids
-are equi-joins on (branch, key); only searches without an exact match pay
-for the substring comparison against their branch's stock.
+the searches the earlier ones left open.  Exact matches and selected ids are
+equi-joins on (branch, key).  For substrings, titles are indexed by their
+pieces of up to three characters: a search is compared only with the titles
+of its branch that share its rarest piece.
 """
 
 from __future__ import annotations
@@ -35,6 +36,21 @@ def _first(candidates: DataFrame) -> DataFrame:
     ).select("search_id", F.col("m.id_book").alias("id_book"), F.col("m.title").alias("title"))
 
 
+def _containing(searches: DataFrame, stock: DataFrame) -> DataFrame:
+    """(id_branch, query, m): the first title of the branch that contains the search, where there is one."""
+    pieces = "array_distinct(transform(sequence(1, greatest(length(query) - 2, 1)), i -> substring(query, i, 3)))"
+    asked = searches.select("id_branch", "query").distinct().select("*", F.explode(F.expr(pieces)).alias("piece"))
+    sizes = ", ".join(f"transform(sequence(1, length(key)), i -> substring(key, i, {n}))" for n in (1, 2, 3))
+    place = ["id_branch", "piece"]
+    held = stock.select("id_branch", "key", F.struct("title", "id_inventory", "id_book").alias("m"),
+                        F.explode(F.expr(f"array_distinct(concat({sizes}))")).alias("piece"))
+    counted = held.join(asked.select(*place).distinct(), place, "left_semi").groupBy(*place).agg(F.count("*").alias("n"))
+    rarest = asked.join(counted, place, "left").groupBy("id_branch", "query").agg(
+        F.min_by("piece", F.coalesce("n", F.lit(0))).alias("piece"), F.min(F.coalesce("n", F.lit(0))).alias("n")).where("n > 0").drop("n")
+    found = rarest.join(held, place).where(F.col("key").contains(F.col("query")))
+    return found.groupBy("id_branch", "query").agg(F.min("m").alias("m"))
+
+
 def resolve_title(lib: Library, searches: DataFrame) -> DataFrame:
     """(search_id, id_branch, text, selected_id) -> (search_id, id_book, title, matched_by)."""
     stock = _stock(lib)
@@ -44,10 +60,7 @@ def resolve_title(lib: Library, searches: DataFrame) -> DataFrame:
     exact = _first(typed.join(stock, (typed["id_branch"] == stock["id_branch"]) & (typed["query"] == stock["key"]))
                    .select("search_id", "title", "id_inventory", "id_book"))
     open_typed = typed.join(exact.select("search_id"), "search_id", "left_anti")
-    partial = _first(
-        open_typed.join(stock, (open_typed["id_branch"] == stock["id_branch"])
-                        & stock["key"].contains(open_typed["query"]))
-        .select("search_id", "title", "id_inventory", "id_book"))
+    partial = open_typed.join(_containing(open_typed, stock), ["id_branch", "query"]).select("search_id", "m.id_book", "m.title")
     text_hits = exact.withColumn("matched_by", F.lit("exact")).unionByName(
         partial.withColumn("matched_by", F.lit("substring")))
     rest = s.join(text_hits.select("search_id"), "search_id", "left_anti")

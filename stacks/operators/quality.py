@@ -16,6 +16,8 @@ KEY rules, so they are re-checked here as jobs:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -150,24 +152,23 @@ def audit_unique(lib: Library) -> DataFrame:
 
 
 def audit_references(lib: Library) -> DataFrame:
-    """Non-null foreign key values with no parent row."""
-    parts = []
-    for child, col, parent, parent_col in REFERENCES:
+    """Non-null foreign key values with no parent row.
+
+    A child row becomes one row per foreign key, so that all keys of a table
+    are read together: once for their distinct values, of which those without
+    a parent are few, and once for the rows that hold such a value.
+    """
+    named = []
+    for child in dict.fromkeys(r[0] for r in REFERENCES):
         df = lib.table(child)
-        first = df.columns[0]
-        missing = (
-            df.select(F.col(col).alias("missing_id")).where(F.col("missing_id").isNotNull()).distinct()
-            .join(lib.table(parent).select(F.col(parent_col).alias("missing_id")), "missing_id", "left_anti")
-        )
-        parts.append(
-            df.select(F.col(first).cast("string").alias("row_key"), F.col(col).alias("missing_id"))
-            .join(missing, "missing_id")
-            .select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"), "row_key", "missing_id")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+        keys = [F.struct(F.lit(column).alias("column_name"), F.lit(parent).alias("parent"), F.col(column).alias("missing_id"))
+                for table, column, parent, _ in REFERENCES if table == child]
+        named.append(df.select(F.lit(child).alias("table_name"), F.col(df.columns[0]).cast("string").alias("row_key"), F.explode(F.array(*keys)).alias("k")))
+    held = reduce(DataFrame.unionByName, named).select("table_name", "row_key", "k.*").where("missing_id is not null")
+    known = reduce(DataFrame.unionByName, [lib.table(parent).select(F.lit(parent).alias("parent"), F.col(key).alias("missing_id"))
+                                           for parent, key in dict.fromkeys(r[2:] for r in REFERENCES)])
+    missing = held.select("parent", "missing_id").distinct().join(known, ["parent", "missing_id"], "left_anti")
+    return held.join(missing, ["parent", "missing_id"]).select("table_name", "column_name", "row_key", "missing_id").distinct()
 
 
 def quality_audit_summary(lib: Library) -> DataFrame:

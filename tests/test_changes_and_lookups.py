@@ -81,6 +81,15 @@ def test_stock_shortages(make_library):
     assert {tuple(r) for r in holdings.stock_shortages(lib).collect()} == {(1, 1, 2, 1, 2, 4), (2, 1, 1, 0, None, None)}
 
 
+def test_copies_are_promised_to_the_oldest_requests_first(make_library):
+    take = lambda i, branch, minute, book=1: (i, i, book, branch, None, "take", "pending", T + dt.timedelta(minutes=minute), None, None)
+    requests = [take(1, 1, 5), take(2, 1, 1), take(3, 1, 3), take(3, 1, 3), take(4, 2, 2), take(5, 4, 9), take(6, 4, 8), take(7, 1, 1, book=2)]
+    lib = make_library(loan_requests=requests, inventory=[(1, 1, 1, 2, 0), (2, 1, 1, -1, 0), (3, 1, 2, -3, 0), (4, 1, 3, 1, 0), (5, 1, 5, 1, 0), (6, 1, 6, 2, 0)])
+    got = {r["id_request"]: r["source_branch"] for r in holdings.pending_take_allocation(lib).collect()}
+    # Branch 1 serves request 2; the queue 4, 3, 1, 6, 5 gets the copies of branches 6, 6, 3 and 5.
+    assert got == {2: 1, 4: 6, 3: 6, 1: 3, 6: 5, 5: None, 7: None}
+
+
 def test_stock_lookup(spark, seed):
     searches = spark.createDataFrame(
         [(1, " чистый КОД ", "центральный филиал"), (2, "Чистый код", None), (3, "Код", "Центральный филиал")],

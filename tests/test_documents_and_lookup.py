@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -109,3 +110,21 @@ def test_branch_month_sketch_within_ten_percent(spark, data_root):
     assert all(v >= 1 for v in estimate.values())
     close = sum(1 for k in exact if abs(estimate[k] - exact[k]) <= 0.1 * exact[k])
     assert close >= 0.95 * len(exact)
+
+
+def test_substrings_equal_a_search_through_all_titles(make_library, spark):
+    rng = random.Random(4)
+    word = lambda most: "".join(rng.choice("abя ") for _ in range(rng.randint(0, most)))
+    books = [(i, word(9), None, None, None, None, None) for i in range(1, 121)]
+    stock = [(n, rng.randint(1, 120), rng.randint(1, 3), 1, 0) for n in range(1, 300)]
+    lib = make_library(books=books, inventory=stock, branches=[(1, "A"), (2, "B")])
+    rows = [(n, rng.choice([1, 2, 3, None]), rng.choice([word(5), word(5), None]), None) for n in range(400)]
+    got = {r[0]: r[1] for r in lookup.resolve_title(lib, spark.createDataFrame(rows, "search_id long, id_branch long, text string, selected_id long")).collect()}
+    titles, matches = {b[0]: b[1] for b in books}, 0
+    for n, branch, text, _ in rows:
+        text = (text or "").strip()
+        held = sorted((titles[b], i, b) for i, b, where, *_ in stock if where == branch and where < 3)
+        found = [h for h in held if text and h[0].strip() == text] or [h for h in held if text and text in h[0].strip()]
+        assert got[n] == (found[0][2] if found else None), (n, text)
+        matches += bool(found)
+    assert 50 < matches < 350

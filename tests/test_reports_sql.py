@@ -39,6 +39,7 @@ CASES = {
     "unstocked_faculty_links": (jobs.unstocked_faculty_links, holdings.UNSTOCKED_FACULTY_LINKS_SQL),
     "stock_loan_reconciliation": (jobs.stock_loan_reconciliation, holdings.STOCK_LOAN_RECONCILIATION_SQL),
     "issue_counter_reconciliation": (jobs.issue_counter_reconciliation, holdings.ISSUE_COUNTER_RECONCILIATION_SQL),
+    "pending_take_allocation": (jobs.pending_take_allocation, holdings.PENDING_TAKE_ALLOCATION_SQL),
     "user_profiles": (jobs.user_profiles, activity.USER_PROFILES_SQL),
     "user_loans": (jobs.user_loans, activity.USER_LOANS_SQL),
     "request_history": (jobs.request_history, activity.REQUEST_HISTORY_SQL),
