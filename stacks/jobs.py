@@ -90,12 +90,17 @@ def top_issued(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
     return holdings.top_issued(_load(spark, source), limit=limit)
 
 
-def book_availability(spark: SparkSession, source: str) -> DataFrame:
-    return holdings.book_availability(_load(spark, source))
+def _only(report: DataFrame, column: str, key: int | None) -> DataFrame:
+    """The rows of one key, or all; the filter reaches the table scans."""
+    return report if key is None else report.where(F.col(column) == int(key))
 
 
-def book_distribution(spark: SparkSession, source: str) -> DataFrame:
-    return holdings.book_distribution(_load(spark, source))
+def book_availability(spark: SparkSession, source: str, book_id: int | None = None) -> DataFrame:
+    return _only(holdings.book_availability(_load(spark, source)), "id_book", book_id)
+
+
+def book_distribution(spark: SparkSession, source: str, book_id: int | None = None) -> DataFrame:
+    return _only(holdings.book_distribution(_load(spark, source)), "id_book", book_id)
 
 
 def branch_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -106,8 +111,8 @@ def branch_inventory(spark: SparkSession, source: str, branch_id: int | None = N
     return holdings.branch_inventory(_load(spark, source), branch_id=branch_id)
 
 
-def branch_stock_sheet(spark: SparkSession, source: str) -> DataFrame:
-    return holdings.branch_stock_sheet(_load(spark, source))
+def branch_stock_sheet(spark: SparkSession, source: str, branch_id: int | None = None) -> DataFrame:
+    return _only(holdings.branch_stock_sheet(_load(spark, source)), "id_branch", branch_id)
 
 
 def faculty_books(spark: SparkSession, source: str, faculty_id: int | None = None) -> DataFrame:

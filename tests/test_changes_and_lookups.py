@@ -56,6 +56,15 @@ def test_batches_write_the_tables_they_change(spark, seed, tmp_path):
     assert {r["table_name"]: r["rows"] for r in jobs.load_library(spark, source).collect()}["books"] == 6
 
 
+def test_stock_reports_for_one_book_or_branch(spark, seed, tmp_path):
+    source = str(tmp_path / "source")
+    write_tables(seed, source)
+    shelves = jobs.book_availability(spark, source, book_id=1).collect()
+    assert {(r["id_book"], r["id_branch"], r["copies_count"]) for r in shelves} == {(1, 1, 9), (1, 2, 4)}
+    assert [r["copies_count"] for r in jobs.book_distribution(spark, source, book_id=1).orderBy("id_branch").collect()] == [9, 4, 0]
+    assert [r["copies_count"] for r in jobs.branch_stock_sheet(spark, source, branch_id=2).orderBy("id_book").collect()] == [4, 0, 0, 0, 7, 0]
+
+
 def test_parsed_commands_hold_no_clear_password(spark, seed):
     # Credentials are made up for the test.
     lib = _with_commands(spark, seed, (1, "register", '{"email": "a@b.test", "password": "clear-1", "full_name": "Ann"}'),
