@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import (activity, book_batch, catalog, circulation, cleaning, commands, dimension_batch, display,
-                        holdings, log_replay, maintenance, quality)
+from .operators import (activity, book_batch, catalog, circulation, circulation_sets, cleaning, commands, dimension_batch,
+                        display, holdings, log_replay, maintenance, quality)
 from .session import fresh_folder, materialize
 from .sources import load_library as _load
 from .sources import export, tables
@@ -395,17 +395,17 @@ def _circulation_rows(result, kind: str, id_column: str, source_column: str) ->
 
 
 def loan_issue_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
-    result = circulation.issue_loans(_load(spark, source))
+    result = circulation_sets.issue_loans(_load(spark, source))
     return _written(spark, result.library, ("book_loans", "inventory"), _circulation_rows(result, "issue", "id_loan", "id_new"), write_to)
 
 
 def loan_return_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
-    result = circulation.return_loans(_load(spark, source))
+    result = circulation_sets.return_loans(_load(spark, source))
     return _written(spark, result.library, ("book_loans", "inventory"), _circulation_rows(result, "return", "id_loan", "id_ref"), write_to)
 
 
 def request_submit_batch(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
-    result = circulation.submit_requests(_load(spark, source))
+    result = circulation_sets.submit_requests(_load(spark, source))
     return _written(spark, result.library, ("loan_requests",), _circulation_rows(result, "request", "id_request", "id_new"), write_to)
 
 
@@ -425,8 +425,6 @@ def circulation_replay(spark: SparkSession, source: str, write_to: str | None =
     lib = _load(spark, source)
     root = root or fresh_folder(spark, "circulation-replay")
     outcomes = circulation_streams.replay_in_slices(lib, root, rows_per_slice)
-    if write_to is None:  # the last step has written the new state below ``root``
-        return outcomes
     return _written(spark, circulation_streams.current_tables(lib, root), circulation_streams.STATE_TABLES, outcomes, write_to)
 
 

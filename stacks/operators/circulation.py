@@ -5,33 +5,31 @@ All state that a circulation command reads or writes belongs to one
 pair), the loans on it and the requests for it.  A return names a loan and
 a decision names a request, and both resolve to that row's pair.  So the
 log is partitioned by pair with a shuffle, and within a pair the commands
-are folded in order in a Python worker (``cogroup().applyInPandas``): a
-refused take can make a later return fail, which no running sum can
-express.  Pairs are independent, so the fold runs in parallel across the
-cluster.
+go by in order in a Python worker: a refused take can make a later return
+fail, which no running sum can express.  Pairs are independent, so the fold
+runs in parallel across the cluster.
 
 Only the state a pair needs enters the fold: its stock row, its open
 loans, its pending requests, and the loans and requests that commands
-name.  Closed history stays out.
+name.  Closed history stays out, and a row leaves the fold once it is closed
+and no later command names it.
 
-The same engine runs the four batch jobs and the full replay; the jobs
-differ in the command kinds they take and in phases (returns see *all*
-issues of the log, decisions see *all* submitted requests).
+Logs of issues, of returns after all issues, or of requests alone need no
+order beyond counts and minima: ``circulation_sets`` answers them with joins
+and aggregates.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..model import (ALREADY_PROCESSED, ALREADY_RETURNED, DUPLICATE_PENDING, FORBIDDEN, NO_ACTIVE_LOAN,
-                     NO_COPIES, NOT_FOUND, NOT_STOCKED, OK, Library)
+from ..model import NOT_FOUND, Library
 from ..plans.ids import id_base
 from ..session import materialize
-from ..sources.tables import distinct_loans, distinct_requests
+from .circulation_fold import COMMAND, LOAN, OUT_SCHEMA, REQUEST, STOCK, fold_rows
 from .commands import prepare_commands
 
 CIRCULATION_KINDS = ("issue", "return", "request", "decision")
@@ -41,14 +39,8 @@ _CMD_COLUMNS = (
     "seq", "phase", "kind", "ts", "actor_id", "actor_role", "actor_faculty", "request_type", "status",
     "loan_id", "loan_seq", "request_id", "request_seq",
 )
-_OUT_SCHEMA = (
-    "row_kind string, seq bigint, kind string, outcome string, id_new bigint, id_ref bigint, "
-    "id_inventory bigint, copies_count int, times_issued int, "
-    "id_loan bigint, id_user bigint, id_faculty bigint, issued_at timestamp_ntz, returned_at timestamp_ntz, "
-    "id_request bigint, request_type string, status string, created_at timestamp_ntz, "
-    "approved_at timestamp_ntz, approved_by bigint"
-)
-_OUT_COLUMNS = [c.strip().split(" ")[0] for c in _OUT_SCHEMA.split(",")]
+#: The tables that circulation changes, with their ids.
+STATE_KEYS = {"inventory": "id_inventory", "book_loans": "id_loan", "loan_requests": "id_request"}
 
 #: Outcome of a command that arrives after a later one of the same (book, branch) was applied.
 LATE = "late"
@@ -59,180 +51,25 @@ class Circulation:
     library: Library
     outcomes: DataFrame   # seq, kind, outcome, id_new, id_ref
     newest: DataFrame     # id_book, id_branch, last_seq: the highest seq applied per pair
+    changed: dict[str, DataFrame]   # the new and changed rows of each table
 
 
-def _arrow_schema() -> pa.Schema:
-    types = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(),
-             "timestamp_ntz": pa.timestamp("us")}
-    fields = [pa.field(spec.strip().split(" ")[0], types[spec.strip().split(" ")[1]])
-              for spec in _OUT_SCHEMA.split(",")]
-    return pa.schema(fields + [pa.field("id_book", pa.int64()), pa.field("id_branch", pa.int64())])
-
-
-def _fold_pair(loan_base: int, request_base: int):
-    """The per-pair fold: state and commands of one (book, branch) in, changes out."""
-
-    def fold(rows: list[dict]) -> list[dict]:
-        id_book, id_branch = rows[0]["id_book"], rows[0]["id_branch"]
-        row = None
-        loan_state: dict[int, dict] = {}
-        req_state: dict[int, dict] = {}
-        cmds = []
-        for r in rows:
-            src = r["_src"]
-            if src == "command":
-                cmds.append(r)
-            elif src == "stock":
-                if row is None or r["id_inventory"] < row["id_inventory"]:
-                    row = {"id_inventory": r["id_inventory"], "copies": r["copies_count"],
-                           "times": r["times_issued"], "changed": False}
-            elif src == "loan":
-                loan_state[r["id_loan"]] = {
-                    "id_user": r["id_user"], "id_faculty": r["id_faculty"], "issued_at": r["issued_at"],
-                    "returned_at": r["returned_at"], "changed": False}
-            else:
-                req_state[r["id_request"]] = {
-                    "id_user": r["id_user"], "id_faculty": r["id_faculty"], "request_type": r["request_type"],
-                    "status": r["status"], "created_at": r["created_at"], "approved_at": r["approved_at"],
-                    "approved_by": r["approved_by"], "requester_faculty": r["requester_faculty"],
-                    "changed": False}
-        loan_of_seq: dict[int, int] = {}
-        request_of_seq: dict[int, int] = {}
-        out = []
-
-        open_by_user: dict[int, set[int]] = {}
-        for lid, L in loan_state.items():
-            if L["returned_at"] is None:
-                open_by_user.setdefault(L["id_user"], set()).add(lid)
-        pending: dict[tuple, set[int]] = {}
-        for rid, R in req_state.items():
-            if R["status"] == "pending":
-                pending.setdefault((R["id_user"], R["request_type"]), set()).add(rid)
-
-        def open_loan_of(user: int) -> int | None:
-            held = open_by_user.get(user)
-            if not held:
-                return None
-            return max(held, key=lambda lid: (loan_state[lid]["issued_at"], lid))
-
-        def issue(user: int, faculty, ts, seq: int) -> tuple[str, int | None]:
-            if row is None:
-                return NOT_STOCKED, None
-            if row["copies"] <= 0:
-                return NO_COPIES, None
-            lid = loan_base + seq
-            loan_state[lid] = {"id_user": user, "id_faculty": faculty, "issued_at": ts, "returned_at": None,
-                               "changed": True}
-            open_by_user.setdefault(user, set()).add(lid)
-            row["copies"] -= 1
-            row["times"] += 1
-            row["changed"] = True
-            return OK, lid
-
-        def close(lid: int, ts) -> None:
-            loan_state[lid]["returned_at"] = ts
-            loan_state[lid]["changed"] = True
-            open_by_user.get(loan_state[lid]["id_user"], set()).discard(lid)
-            if row is not None:
-                row["copies"] += 1
-                row["changed"] = True
-
-        for c in sorted(cmds, key=lambda r: (r["phase"], r["seq"])):
-            seq, kind, ts, actor = c["seq"], c["kind"], c["ts"], c["actor_id"]
-            new_id = ref = None
-            if kind == "issue":
-                outcome, new_id = issue(actor, c["actor_faculty"], ts, seq)
-                if new_id is not None:
-                    loan_of_seq[seq] = new_id
-            elif kind == "return":
-                lid = c["loan_id"]
-                if lid is None and c["loan_seq"] is not None:
-                    lid = loan_of_seq.get(c["loan_seq"])
-                L = loan_state.get(lid) if lid is not None else None
-                ref = lid if L is not None else None
-                if L is None:
-                    outcome = NOT_FOUND
-                elif actor != L["id_user"] and c["actor_role"] != "admin":
-                    outcome = FORBIDDEN
-                elif L["returned_at"] is not None:
-                    outcome = ALREADY_RETURNED
-                else:
-                    close(lid, ts)
-                    outcome = OK
-            elif kind == "request":
-                rtype = c["request_type"]
-                if rtype == "take" and row is None:
-                    outcome = NOT_STOCKED
-                elif rtype == "take" and row["copies"] <= 0:
-                    outcome = NO_COPIES
-                elif rtype == "return" and open_loan_of(actor) is None:
-                    outcome = NO_ACTIVE_LOAN
-                elif pending.get((actor, rtype)):
-                    outcome = DUPLICATE_PENDING
-                else:
-                    new_id = request_base + seq
-                    req_state[new_id] = {
-                        "id_user": actor, "id_faculty": c["actor_faculty"], "request_type": rtype,
-                        "status": "pending", "created_at": ts, "approved_at": None, "approved_by": None,
-                        "requester_faculty": c["actor_faculty"], "changed": True}
-                    request_of_seq[seq] = new_id
-                    pending.setdefault((actor, rtype), set()).add(new_id)
-                    outcome = OK
-            else:  # decision
-                rid = c["request_id"]
-                if rid is None and c["request_seq"] is not None:
-                    rid = request_of_seq.get(c["request_seq"])
-                R = req_state.get(rid) if rid is not None else None
-                ref = rid if R is not None else None
-                if R is None:
-                    outcome = NOT_FOUND
-                elif R["status"] != "pending":
-                    outcome = ALREADY_PROCESSED
-                else:
-                    outcome = OK
-                    if c["status"] == "approved":
-                        if R["request_type"] == "take":
-                            outcome, new_id = issue(R["id_user"], R["requester_faculty"], ts, seq)
-                            if new_id is not None:
-                                loan_of_seq[seq] = new_id
-                        elif R["request_type"] == "return":
-                            lid = open_loan_of(R["id_user"])
-                            if lid is None:
-                                outcome = NO_ACTIVE_LOAN
-                            else:
-                                close(lid, ts)
-                    if outcome == OK:
-                        pending.get((R["id_user"], R["request_type"]), set()).discard(rid)
-                        R.update(status=c["status"], approved_at=ts, approved_by=actor, changed=True)
-            out.append({"row_kind": "outcome", "seq": seq, "kind": kind, "outcome": outcome,
-                        "id_new": new_id, "id_ref": ref})
-        if row is not None and row["changed"]:
-            out.append({"row_kind": "stock", "id_inventory": row["id_inventory"], "copies_count": row["copies"],
-                        "times_issued": row["times"]})
-        for lid, L in loan_state.items():
-            if L["changed"]:
-                out.append({"row_kind": "loan", "id_loan": lid, "id_user": L["id_user"],
-                            "id_faculty": L["id_faculty"], "issued_at": L["issued_at"],
-                            "returned_at": L["returned_at"]})
-        for rid, R in req_state.items():
-            if R["changed"]:
-                out.append({"row_kind": "request", "id_request": rid, "id_user": R["id_user"],
-                            "id_faculty": R["id_faculty"], "request_type": R["request_type"],
-                            "status": R["status"], "created_at": R["created_at"],
-                            "approved_at": R["approved_at"], "approved_by": R["approved_by"]})
-        for o in out:
-            o["id_book"] = id_book
-            o["id_branch"] = id_branch
-        return out
-
-    return fold
-
-
-def _named(rows: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
+def named_rows(rows: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
     """The distinct rows whose id is in ``ids``: filtered first, so only they are de-duplicated."""
     return rows.join(ids.select(F.col(ids.columns[0]).alias(id_col)).distinct(), id_col, "left_semi").distinct()
 
 
+def stock_rows(lib: Library, keys: DataFrame) -> DataFrame:
+    """The stock row that circulation uses for each (book, branch) of ``keys``: the one with the lowest id."""
+    return (lib.inventory.join(keys, PAIR, "left_semi").groupBy(*PAIR)
+            .agg(F.min_by(F.struct("id_inventory", "copies_count", "times_issued"), "id_inventory").alias("s"))
+            .select(*PAIR, "s.id_inventory", "s.copies_count", "s.times_issued"))
+
+
+def _times_named(cmds: DataFrame, column: str) -> DataFrame:
+    return cmds.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("uses"))
+
+
 def _resolve_pairs(cmds: DataFrame, loans: DataFrame, requests: DataFrame) -> DataFrame:
     """(book, branch) of each command; commands whose loan or request is unknown get no row."""
     direct = cmds.where(F.col("kind").isin("issue", "request")).select(
@@ -241,7 +78,7 @@ def _resolve_pairs(cmds: DataFrame, loans: DataFrame, requests: DataFrame) -> Da
     decisions = cmds.where(F.col("kind") == "decision")
     by_id_cmds = decisions.where(F.col("request_id").isNotNull())
     by_id = by_id_cmds.join(
-        _named(requests, "id_request", by_id_cmds.select("request_id"))
+        named_rows(requests, "id_request", by_id_cmds.select("request_id"))
         .select(F.col("id_request").alias("request_id"), *PAIR), "request_id").select("seq", *PAIR)
     by_seq = decisions.where(F.col("request_id").isNull()).select("seq", "request_seq").join(
         request_cmds.withColumnRenamed("seq", "request_seq"), "request_seq").select("seq", *PAIR)
@@ -251,7 +88,7 @@ def _resolve_pairs(cmds: DataFrame, loans: DataFrame, requests: DataFrame) -> Da
     returns = cmds.where(F.col("kind") == "return")
     ret_id_cmds = returns.where(F.col("loan_id").isNotNull())
     ret_by_id = ret_id_cmds.join(
-        _named(loans, "id_loan", ret_id_cmds.select("loan_id"))
+        named_rows(loans, "id_loan", ret_id_cmds.select("loan_id"))
         .select(F.col("id_loan").alias("loan_id"), *PAIR), "loan_id").select("seq", *PAIR)
     ret_by_seq = returns.where(F.col("loan_id").isNull()).select("seq", "loan_seq").join(
         creators.withColumnRenamed("seq", "loan_seq"), "loan_seq").select("seq", *PAIR)
@@ -305,111 +142,69 @@ def run_circulation(lib: Library, kinds: tuple[str, ...] = CIRCULATION_KINDS,
     placed = ready.join(pairs, "seq")
     keys = placed.select(*PAIR).distinct()
 
-    stock = (
-        lib.inventory.join(keys, PAIR, "left_semi").groupBy(*PAIR)
-        .agg(F.min_by(F.struct("id_inventory", "copies_count", "times_issued"), "id_inventory").alias("s"))
-        .select(*PAIR, "s.id_inventory", "s.copies_count", "s.times_issued")
-    )
+    stock = stock_rows(lib, keys)
     # Only open loans and pending requests of the touched pairs, plus the rows
     # commands name, enter the fold; filters run before de-duplication.
     named_loans = placed.where(F.col("loan_id").isNotNull()).select("loan_id")
     open_loans = loans.where(F.col("returned_at").isNull()).join(keys, PAIR, "left_semi")
-    pair_loans = open_loans.unionByName(_named(loans, "id_loan", named_loans)).distinct()
+    pair_loans = open_loans.unionByName(named_rows(loans, "id_loan", named_loans)).distinct()
     named_requests = placed.where(F.col("request_id").isNotNull()).select("request_id")
     pending = requests.where(F.col("status") == "pending").join(keys, PAIR, "left_semi")
     requesters = lib.app_users.select("id_user", F.col("id_faculty").alias("requester_faculty"))
     pair_requests = (
-        pending.unionByName(_named(requests, "id_request", named_requests))
+        pending.unionByName(named_rows(requests, "id_request", named_requests))
         .distinct().join(requesters, "id_user", "left")
     )
 
     if bases is None:
         bases = (id_base(lib.book_loans, "id_loan"), id_base(lib.loan_requests, "id_request"))
-    fold = _fold_pair(*bases)
-    state = _pair_state(stock, pair_loans, pair_requests)
-    command_rows = placed.select(*PAIR, *_CMD_COLUMNS, F.lit("command").alias("_src"))
-    both = state.unionByName(command_rows, allowMissingColumns=True)
-
-    schema = _arrow_schema()
-
-    def fold_partition(batches):
-        """Rows arrive clustered and sorted by pair; fold each pair's run of rows."""
-        out: list[dict] = []
-        group: list[dict] = []
-        current = None
-        for batch in batches:
-            for r in batch.to_pylist():
-                key = (r["id_book"], r["id_branch"])
-                if key != current and group:
-                    out.extend(fold(group))
-                    group = []
-                    if len(out) >= 8192:
-                        yield pa.RecordBatch.from_pylist(out, schema=schema)
-                        out = []
-                current = key
-                group.append(r)
-        if group:
-            out.extend(fold(group))
-        if out:
-            yield pa.RecordBatch.from_pylist(out, schema=schema)
-
-    # Cluster by pair with one shuffle, sort inside partitions, and fold many
-    # pairs per Python call.  The fold feeds outcomes and three tables, so its
-    # output is written once.
+    # How many commands name each row, so that the fold can let go of it after the last one.
+    pair_loans = pair_loans.join(_times_named(placed, "loan_id").withColumnRenamed("loan_id", "id_loan"), "id_loan", "left")
+    pair_requests = pair_requests.join(
+        _times_named(placed, "request_id").withColumnRenamed("request_id", "id_request"), "id_request", "left")
+    made = _times_named(placed.select(F.when(F.col("kind") == "return", F.when(F.col("loan_id").isNull(), F.col("loan_seq")))
+                                      .when(F.col("request_id").isNull(), F.col("request_seq")).alias("seq")), "seq")
+    command_rows = placed.join(made, "seq", "left").select(*PAIR, *_CMD_COLUMNS, "uses", F.lit(COMMAND).alias("source"))
+    both = _pair_state(stock, pair_loans, pair_requests).unionByName(command_rows, allowMissingColumns=True)
+
+    # Cluster by pair with one shuffle, sort state before commands, and fold
+    # many pairs per Python call.  The fold feeds outcomes and three tables, so
+    # its output is written once.
     changes = materialize(
-        both.repartition(*PAIR).sortWithinPartitions(*PAIR)
-        .mapInArrow(fold_partition, f"{_OUT_SCHEMA}, id_book bigint, id_branch bigint"))
+        both.repartition(*PAIR).sortWithinPartitions(*PAIR, "source", "phase", "seq")
+        .mapInArrow(lambda batches: fold_rows(batches, *bases), OUT_SCHEMA))
     reached = placed.groupBy(*PAIR).agg(F.max("seq").alias("last_seq"))
-    return _assemble(lib, cmds, changes, distinct_loans(lib), distinct_requests(lib), reached)
+    rows = lambda kind, table: changes.where(F.col("row_kind") == kind).select(*lib.table(table).columns)
+    changed = {"inventory": rows("stock", "inventory"), "book_loans": rows("loan", "book_loans"),
+               "loan_requests": rows("request", "loan_requests")}
+    return assemble(lib, cmds, changes.where(F.col("row_kind") == "outcome"), changed, reached)
 
 
 def _pair_state(stock: DataFrame, loans: DataFrame, requests: DataFrame) -> DataFrame:
-    s = stock.select(*PAIR, "id_inventory", "copies_count", "times_issued", F.lit("stock").alias("_src"))
+    s = stock.select(*PAIR, "id_inventory", "copies_count", "times_issued", F.lit(STOCK).alias("source"))
     lo = loans.select(*PAIR, "id_loan", "id_user", "id_faculty", "issued_at", "returned_at",
-                      F.lit("loan").alias("_src"))
+                      "uses", F.lit(LOAN).alias("source"))
     r = requests.select(*PAIR, "id_request", "id_user", "id_faculty", "request_type", "status", "created_at",
-                        "approved_at", "approved_by", "requester_faculty", F.lit("request").alias("_src"))
+                        "approved_at", "approved_by", "requester_faculty", "uses", F.lit(REQUEST).alias("source"))
     return s.unionByName(lo, allowMissingColumns=True).unionByName(r, allowMissingColumns=True)
 
 
-def _assemble(lib: Library, cmds: DataFrame, changes: DataFrame, loans: DataFrame,
-              requests: DataFrame, newest: DataFrame) -> Circulation:
-    folded = changes.where(F.col("row_kind") == "outcome").select("seq", "outcome", "id_new", "id_ref")
+def assemble(lib: Library, cmds: DataFrame, decided: DataFrame, changed: dict[str, DataFrame], newest: DataFrame) -> Circulation:
+    """The library after ``changed``, and one outcome per command; commands nothing was decided on name no known row."""
     outcomes = (
-        cmds.select("seq", "kind", "pre_outcome").join(folded, "seq", "left")
-        .select("seq", "kind",
-                F.coalesce("pre_outcome", "outcome", F.lit(NOT_FOUND)).alias("outcome"),
-                "id_new", "id_ref")
-    )
-    stock = changes.where(F.col("row_kind") == "stock").select(
-        "id_inventory", F.col("copies_count").alias("new_copies"), F.col("times_issued").alias("new_times"))
-    inventory = lib.inventory.join(stock, "id_inventory", "left").select(
-        "id_inventory", *PAIR, F.coalesce("new_copies", "copies_count").alias("copies_count"),
-        F.coalesce("new_times", "times_issued").alias("times_issued"))
-    loan_cols = lib.book_loans.columns
-    changed_loans = changes.where(F.col("row_kind") == "loan").select(*loan_cols)
-    book_loans = loans.join(changed_loans.select("id_loan"), "id_loan", "left_anti").unionByName(changed_loans)
-    request_cols = lib.loan_requests.columns
-    changed_requests = changes.where(F.col("row_kind") == "request").select(*request_cols)
-    loan_requests = (requests.join(changed_requests.select("id_request"), "id_request", "left_anti")
-                     .unionByName(changed_requests))
-    new = lib.with_tables(inventory=inventory, book_loans=book_loans, loan_requests=loan_requests)
-    return Circulation(new, outcomes, newest)
-
-
-def issue_loans(lib: Library) -> Circulation:
-    """Issue commands only: check stock, add loans, take copies off the shelf."""
-    return run_circulation(lib, ("issue",))
-
-
-def return_loans(lib: Library) -> Circulation:
-    """Return commands, applied after every issue command of the log."""
-    return run_circulation(lib, ("issue", "return"), {"issue": 0, "return": 1})
-
-
-def submit_requests(lib: Library) -> Circulation:
-    """Request commands only; stock and loans are as stored."""
-    return run_circulation(lib, ("request",))
+        cmds.select("seq", "kind", "pre_outcome").join(decided.select("seq", "outcome", "id_new", "id_ref"), "seq", "left")
+        .select("seq", "kind", F.coalesce("pre_outcome", "outcome", F.lit(NOT_FOUND)).alias("outcome"), "id_new", "id_ref"))
+    return Circulation(with_changes(lib, changed), outcomes, newest, changed)
+
+
+def with_changes(lib: Library, changed: dict[str, DataFrame]) -> Library:
+    """``lib`` with new and changed rows in place of the stored ones; re-delivered loans and requests become one row."""
+    tables = {}
+    for name, rows in changed.items():
+        key, table = STATE_KEYS[name], lib.table(name)
+        kept = (table if name == "inventory" else table.distinct()).join(rows.select(key), key, "left_anti")
+        tables[name] = kept.select(*table.columns).unionByName(rows.select(*table.columns))
+    return lib.with_tables(**tables)
 
 
 def decide_requests(lib: Library) -> Circulation:

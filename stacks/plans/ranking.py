@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stacks.session import materialize
@@ -39,3 +39,19 @@ def consecutive_ids(df: DataFrame, order_cols: list[str], base: int, name: str,
     return (ordered.join(F.broadcast(table), "_part")
             .withColumn(name, F.lit(base) + F.col("_offset") + position + F.lit(1))
             .drop("_mid", "_part", "_offset"))
+
+
+def running_count(df: DataFrame, keys: list[str], order: str, name: str, width: int = 100_000) -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each key, in the order of the unique whole number ``order``.
+
+    Rows are counted within ranges of ``width`` numbers, which hold at most
+    that many rows of a key, and the ranges before are added.  So a key with
+    very many rows is shared by many tasks.  Keys must not be null.
+    """
+    ranged = df.withColumn("_range", F.expr(f"{order} div {int(width)}"))
+    totals = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*keys, "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(order))
+    return (ranged.withColumn("_inside", inside).join(before, [*keys, "_range"])
+            .withColumn(name, F.col("_inside") + F.col("_before")).drop("_range", "_inside", "_before"))

@@ -6,13 +6,15 @@ previous one left, and everything a later step needs is written to a
 state folder:
 
 ``{root}/bases``                id bases of new loans and requests (fixed at the first step)
-``{root}/steps/{n}-{attempt}``  inventory, book_loans, loan_requests, outcomes, changed stock and the newest seq per pair of step n
+``{root}/steps/{n}-{attempt}``  the rows of inventory, book_loans and loan_requests that step n changed, its outcomes and the newest seq per pair
 ``{root}/done/step={n}``        the attempt that completed step n
 
 Every attempt writes into a new folder and nothing is overwritten or
 removed; a step counts once its ``done`` marker exists, and a step that is
-already done is not applied again.  A step reads the state of the newest
-completed step below its own number and the outcomes of all earlier steps.  Commands already applied (a re-delivered
+already done is not applied again.  The state is
+the library's own tables with the newest version of each changed row, so a
+small step writes few rows.  Every ``MERGE_STEPS`` steps, one writes all
+changes so far together, so that later ones read few folders.  Commands already applied (a re-delivered
 seq) are skipped.  Commands of different (book, branch) pairs don't affect
 each other, so one that arrives out of order is still applied, unless a later
 one of its own pair was: then it gets the outcome ``late``.
@@ -30,12 +32,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..model import Library
-from ..operators.circulation import CIRCULATION_KINDS, run_circulation
+from ..operators.circulation import CIRCULATION_KINDS, STATE_KEYS, run_circulation, with_changes
 from ..plans.fold import slice_bounds
 from ..plans.ids import id_base
 from .loans import read_stream
 
-STATE_TABLES = ("inventory", "book_loans", "loan_requests")
+STATE_TABLES = tuple(STATE_KEYS)
+#: Each step whose number is a multiple of this writes the changes of all steps so far.
+MERGE_STEPS = 32
 
 
 def _fs(spark: SparkSession, path: str):
@@ -91,12 +95,10 @@ def apply_step(lib: Library, commands: DataFrame, root: str, step: int) -> DataF
         return spark.read.parquet(f"{done[step]}/outcomes")
     bases = _bases(spark, lib, root)
     earlier = sorted(v for v in done if v < step)
-    state = lib
-    prior = newest = None
+    state, prior, newest = lib, None, None
     fresh = commands.where(F.col("kind").isin(*CIRCULATION_KINDS)).distinct()
     if earlier:
-        folder = done[earlier[-1]]
-        state = lib.with_tables(**{t: spark.read.parquet(f"{folder}/{t}") for t in STATE_TABLES})
+        state = _state(lib, done, earlier)
         prior = _outcome_frame(spark, [done[v] for v in earlier]).select("seq", "kind", "id_new")
         newest = spark.read.parquet(*[f"{done[v]}/newest" for v in earlier]).groupBy("id_book", "id_branch").agg(
             F.max("last_seq").alias("last_seq"))
@@ -104,27 +106,42 @@ def apply_step(lib: Library, commands: DataFrame, root: str, step: int) -> DataF
     outcomes = result.outcomes.select("seq", "kind", "outcome", "id_new")
     target = f"{root}/steps/{step}-{uuid.uuid4().hex}"
     for t in STATE_TABLES:
-        result.library.table(t).write.parquet(f"{target}/{t}")
+        rows = result.changed[t].withColumn("step", F.lit(step))
+        if earlier and step % MERGE_STEPS == 0:
+            rows = _newest_rows(_changes(spark, done, earlier, t).unionByName(rows), t)
+        rows.write.parquet(f"{target}/{t}")
     outcomes.write.parquet(f"{target}/outcomes")
     result.newest.write.parquet(f"{target}/newest")
-    new_stock = spark.read.parquet(f"{target}/inventory")
-    new_stock.join(state.inventory, list(new_stock.columns), "left_anti").write.parquet(f"{target}/stock")
     spark.createDataFrame([(step, target)], "step int, folder string").write.parquet(f"{root}/done/step={step}")
     return spark.read.parquet(f"{target}/outcomes")
 
 
+def _changes(spark: SparkSession, done: dict[int, str], steps: list[int], table: str) -> DataFrame:
+    """Changed rows since the last step that merged all changes before it, with their steps."""
+    merged = max((v for v in steps if v % MERGE_STEPS == 0), default=0)
+    return spark.read.parquet(*[f"{done[v]}/{table}" for v in steps if v >= merged])
+
+
+def _newest_rows(changes: DataFrame, table: str) -> DataFrame:
+    """The last version of each changed row."""
+    row = F.struct(*changes.columns)
+    return changes.groupBy(STATE_KEYS[table]).agg(F.max_by(row, "step").alias("row")).select("row.*")
+
+
+def _state(lib: Library, done: dict[int, str], steps: list[int]) -> Library:
+    """The library after the completed ``steps``."""
+    spark = lib.inventory.sparkSession
+    return with_changes(lib, {t: _newest_rows(_changes(spark, done, steps, t), t) for t in STATE_TABLES})
+
+
 def _outcome_frame(spark: SparkSession, folders: list[str]) -> DataFrame:
     return spark.read.parquet(*[f"{f}/outcomes" for f in folders])
 
 
 def current_tables(lib: Library, root: str) -> Library:
     """The library after the newest completed step."""
-    spark = lib.inventory.sparkSession
-    done = _done(spark, root)
-    if not done:
-        return lib
-    folder = done[max(done)]
-    return lib.with_tables(**{t: spark.read.parquet(f"{folder}/{t}") for t in STATE_TABLES})
+    done = _done(lib.inventory.sparkSession, root)
+    return _state(lib, done, sorted(done)) if done else lib
 
 
 def all_outcomes(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stacks import load_library
-from stacks.operators import circulation
+from stacks.operators import circulation, circulation_sets
 from stacks.operators.commands import prepare_commands
 from stacks.streaming.circulation import replay_in_slices
 
@@ -169,7 +169,7 @@ def test_replay_matches_sequential_model(setup):
 def test_returns_after_issues_match_model(setup):
     sf_dir, lib, cmds = setup
     kinds = ("issue", "return")
-    result = circulation.return_loans(lib)
+    result = circulation_sets.return_loans(lib)
     expected = model(sf_dir, [c for c in cmds if c["kind"] in kinds], {"issue": 0, "return": 1})
     _compare(result, expected)
 
@@ -182,9 +182,15 @@ def test_decisions_after_requests_match_model(setup):
     _compare(result, expected)
 
 
+@pytest.mark.parametrize("job, kind", [(circulation_sets.issue_loans, "issue"), (circulation_sets.submit_requests, "request")])
+def test_commands_of_one_kind_match_model(setup, job, kind):
+    sf_dir, lib, cmds = setup
+    _compare(job(lib), model(sf_dir, [c for c in cmds if c["kind"] == kind]))
+
+
 def test_issues_never_exceed_starting_copies(setup):
     _, lib, _ = setup
-    result = circulation.issue_loans(lib)
+    result = circulation_sets.issue_loans(lib)
     assert result.library.inventory.where(
         "copies_count < 0").join(lib.inventory.where("copies_count >= 0"), "id_inventory", "left_semi").count() == 0
 
