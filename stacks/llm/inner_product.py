@@ -1,9 +1,11 @@
 """Exact top-k search by inner product over integer vectors.
 
-Candidates are read by descending length.  Once the longest one left cannot
-beat a query's k-th best score, no later one can.  Before that, the first
-coordinates of an SVD-rotated copy give a partial sum, and the
-Cauchy-Schwarz bound on the rest rules out most pairs without computing them.
+All candidates are numbered by descending length and cut into ranges.  A
+query first meets the longest range of its dimension, which gives it a k-th
+best score.  It is then sent only to ranges whose longest vector could still
+reach that score.  Within a range the first coordinates of an SVD-rotated
+copy give a partial sum, and the Cauchy-Schwarz bound on the rest rules out
+most pairs without computing them.
 """
 
 from __future__ import annotations
@@ -12,17 +14,24 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stacks.llm.groups import key_groups
 from stacks.llm.vectors import dense, sample
+from stacks.plans.ranking import consecutive_ids
+from stacks.session import materialize
 
 #: Queries and candidates that one task compares.
-QUERY_ROWS, CANDIDATE_ROWS = 1024, 8192
+QUERY_ROWS, CANDIDATE_ROWS = 4096, 8192
 #: The rotation is fitted on about this many vectors; it affects speed only.
 SAMPLE_ROWS = 10_000
+#: Ranges of one dimension whose lengths a query is held against; beyond that many, neighbouring ranges share one mark.
+MARKS = 1024
 _EXACT = 2.0 ** 53
+#: Lengths are rounded, so bounds on scores allow for this.
+_SLACK = 1 + 1e-9
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
@@ -45,17 +54,52 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     rotation = rows.sparkSession.sparkContext.broadcast(turns)
     whole = rows.mapInArrow(lambda b: _measured(b, scale), "dim int, vec_id long, asks boolean, length double, whole array<double>")
 
-    sizes = rows.agg(F.count("*"), F.coalesce(F.sum(F.col("asks").cast("long")), F.lit(0))).first()
-    lanes, blocks = max(1, -(-sizes[0] // CANDIDATE_ROWS)), max(1, -(-sizes[1] // QUERY_ROWS))
-    lane, block = F.pmod(F.xxhash64("vec_id"), F.lit(lanes)).cast("int"), F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    queries = whole.where("asks").select("dim", every(lanes).alias("lane"), block.alias("block"), F.lit(0).alias("role"), "vec_id", "length", "whole")
-    others = whole.select("dim", lane.alias("lane"), every(blocks).alias("block"), F.lit(1).alias("role"), "vec_id", "length", "whole")
-    keys = ["dim", "lane", "block"]
-    met = queries.union(others).repartition(*keys).sortWithinPartitions(*keys, "role", F.desc("length"), "vec_id")
-    best = met.mapInArrow(lambda b: _searched(b, keys, k, rotation.value), "query_id long, vec_id long, score long")
+    whole = whole.withColumn("shortness", -F.col("length"))
+    placed = consecutive_ids(whole, ["dim", "shortness", "vec_id"], -1, "place").select(
+        "dim", F.expr(f"place div {CANDIDATE_ROWS}").alias("lane"), "vec_id", "asks", "length", "whole")
+    queries = placed.where("asks").drop("lane", "asks").withColumn("floor", F.lit(float("-inf")))
+    lanes = materialize(placed.groupBy("dim", "lane").agg(F.max("length").alias("longest")))
+    spans = lanes.groupBy("dim").agg(F.min("lane").alias("first"), F.max("lane").alias("last"))
+
+    front = _blocks(queries.join(spans, "dim").select("dim", F.col("first").alias("lane"), F.lit(0).alias("level"), "vec_id", "length", "whole", "floor"))
+    best = materialize(_met(front, placed, k, rotation))
+    floors = best.groupBy(F.col("query_id").alias("vec_id")).agg(F.count("*").alias("found"), F.min("score").alias("least")).where(F.col("found") == k)
+    told = queries.drop("floor").join(floors, "vec_id", "left").withColumn("floor", F.coalesce(F.col("least").cast("double"), F.lit(float("-inf"))))
+    further = _met(_blocks(_within_reach(told, lanes, spans)), placed, k, rotation)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return best.union(further).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _within_reach(queries: DataFrame, lanes: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each query once per range after the first that may hold a score of at least its ``floor``.
+
+    ``level`` groups queries that reach about equally far, so that few
+    ranges are read for queries that don't need them.
+    """
+    stride = F.ceil((F.col("last") - F.col("first") + 1) / MARKS)
+    marks = (lanes.join(spans, "dim").where((F.col("lane") - F.col("first")) % stride == 0)
+             .groupBy("dim", "first", "last").agg(F.collect_list("longest").alias("marks")))
+    near = F.size(F.filter("marks", lambda longest: longest * F.col("length") * _SLACK >= F.col("floor")))
+    reach = (queries.join(marks, "dim").withColumn("until", F.least("last", F.col("first") + near * stride - 1)).where("until > first")
+             .withColumn("level", F.floor(F.log2(F.col("until") - F.col("first"))).cast("int")))
+    return reach.select("dim", F.explode(F.sequence(F.col("first") + 1, F.col("until"))).alias("lane"), "level", "vec_id", "length", "whole", "floor")
+
+
+def _blocks(sent: DataFrame) -> DataFrame:
+    """Divide the queries of each level into blocks of about ``QUERY_ROWS``."""
+    sizes = sent.groupBy("dim", "lane", "level").agg(F.count("*").alias("n")).groupBy("dim", "level").agg(
+        F.ceil(F.max("n") / QUERY_ROWS).alias("blocks"))
+    return sent.join(sizes, ["dim", "level"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).drop("blocks")
+
+
+def _met(sent: DataFrame, placed: DataFrame, k: int, rotation: Broadcast) -> DataFrame:
+    """The best candidates of each range for the queries sent there."""
+    keys = ["dim", "lane", "level", "block"]
+    wanted = sent.select(*keys).distinct()
+    others = placed.join(wanted, ["dim", "lane"]).select(*keys, F.lit(1).alias("role"), "vec_id", "length", "whole", F.lit(None).cast("double").alias("floor"))
+    both = sent.select(*keys, F.lit(0).alias("role"), "vec_id", "length", "whole", "floor").union(others)
+    return both.repartition(*keys).sortWithinPartitions(*keys, "role", F.desc("length"), "vec_id").mapInArrow(
+        lambda b: _searched(b, keys, k, rotation.value), "query_id long, vec_id long, score long")
 
 
 def _measured(batches: Iterable[pa.RecordBatch], scale: int) -> Iterator[pa.RecordBatch]:
@@ -78,7 +122,8 @@ def _searched(batches: Iterable[pa.RecordBatch], keys: list[str], k: int, turns:
         dim = int(table.column("dim")[0].as_py())
         whole = table.column("whole").chunk(0).flatten().to_numpy().reshape(len(ids), dim)
         if asks.any() and not asks.all():
-            q, v, s = best_products(ids[asks], whole[asks], ids[~asks], whole[~asks], k, turns.get(dim, np.eye(dim)))
+            q, v, s = best_products(ids[asks], whole[asks], ids[~asks], whole[~asks], k, turns.get(dim, np.eye(dim)),
+                                    floor=table.column("floor").to_numpy()[asks])
             yield pa.RecordBatch.from_arrays([pa.array(q), pa.array(v), pa.array(s)], names=["query_id", "vec_id", "score"])
 
 
@@ -92,17 +137,19 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def best_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int,
-                  rotation: np.ndarray, step: int = 1024) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query, vector, score) of the k best of each query; ``vectors`` come by descending length."""
+                  rotation: np.ndarray, step: int = 512, floor: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, vector, score) of the k best of each query; ``vectors`` come by descending length.
+
+    Scores below a query's ``floor`` are of no use and may be left out.
+    """
     head = max(1, queries.shape[1] // 4)
-    slack = 1 + 1e-9
-    turned, length = queries @ rotation, np.sqrt((queries ** 2).sum(1)) * slack
-    rest = np.sqrt((turned[:, head:] ** 2).sum(1)) * slack
-    floor = np.full(len(queries), -np.inf)
+    turned, length = queries @ rotation, np.sqrt((queries ** 2).sum(1)) * _SLACK
+    rest = np.sqrt((turned[:, head:] ** 2).sum(1)) * _SLACK
+    floor = np.full(len(queries), -np.inf) if floor is None else floor.copy()
     q = v = s = np.zeros(0, np.int64)
     for a in range(0, len(ids), step):
         block, names = vectors[a: a + step], ids[a: a + step]
-        longest = np.sqrt((block[0] ** 2).sum()) * slack
+        longest = np.sqrt((block[0] ** 2).sum()) * _SLACK
         open_ = np.flatnonzero(length * longest >= floor)
         if not len(open_):
             break
@@ -126,5 +173,5 @@ def best_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
         place = np.arange(len(q)) - np.searchsorted(q, q)
         q, v, s, place = (x[place < k] for x in (q, v, s, place))
         done = place == k - 1
-        floor[q[done]] = s[done]
+        floor[q[done]] = np.maximum(floor[q[done]], s[done])
     return query_ids[q], v, s

@@ -102,6 +102,19 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert inner_product.top_products(frame.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_short_candidates_are_never_visited(spark, monkeypatch):
+    monkeypatch.setattr(inner_product, "CANDIDATE_ROWS", 50)
+    monkeypatch.setattr(inner_product, "MARKS", 7)
+    visited, met = [], inner_product._met
+    monkeypatch.setattr(inner_product, "_met", lambda sent, *rest: visited.append(sent.select("lane").distinct().count()) or met(sent, *rest))
+    rng = np.random.default_rng(6)
+    vectors = rng.standard_normal((1000, 8)) * np.geomspace(100, 0.01, 1000)[rng.permutation(1000)][:, None]
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors.astype(np.float32))]
+    got = inner_product.top_products(spark.createDataFrame([(*r, "x") for r in rows], SCHEMA), F.col("vec_id") % 10 == 0)
+    assert sorted(map(tuple, got.collect())) == best(rows)
+    assert visited[0] == 1 and visited[1] < 10
+
+
 def test_pruning_keeps_results_for_uneven_lengths():
     rng = np.random.default_rng(5)
     vectors = np.floor(rng.standard_normal((3000, 12)) * rng.pareto(1, (3000, 1)) * 50)
