@@ -139,7 +139,7 @@ def run_circulation(lib: Library, kinds: tuple[str, ...] = CIRCULATION_KINDS,
         cmds = (cmds.join(late.withColumn("is_late", F.lit(True)), "seq", "left")
                 .withColumn("pre_outcome", F.coalesce("pre_outcome", F.when(F.col("is_late"), F.lit(LATE)))).drop("is_late"))
         ready = cmds.where(F.col("pre_outcome").isNull())
-    placed = ready.join(pairs, "seq")
+    placed = materialize(ready.join(pairs, "seq"))
     keys = placed.select(*PAIR).distinct()
 
     stock = stock_rows(lib, keys)
