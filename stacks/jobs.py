@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import (activity, book_batch, catalog, circulation, circulation_sets, cleaning, commands, dimension_batch,
-                        display, holdings, log_replay, maintenance, quality)
+                        display, holdings, log_replay, maintenance, name_variants, quality)
 from .session import fresh_folder, materialize
 from .sources import load_library as _load
 from .sources import export, tables
@@ -383,6 +383,12 @@ def profile_update_batch(spark: SparkSession, source: str, write_to: str | None
     return _written(spark, new, ("app_users",), outcomes, write_to)
 
 
+def merge_name_variants(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
+    """Merge branches, authors and accounts whose names differ only in case or outer spaces; returns the rows that went."""
+    merge = name_variants.merge_name_variants(_load(spark, source))
+    return _written(spark, merge.library, name_variants.CHANGED, merge.dropped, write_to)
+
+
 def library_log_replay(spark: SparkSession, source: str, write_to: str | None = None) -> DataFrame:
     """Apply commands of all kinds in one order, and write the library they leave; returns one outcome per command."""
     replay = log_replay.replay_log(_load(spark, source))
