@@ -1,5 +1,6 @@
 """Replays over a log that grows, ids over many rows, and streams over tables stored as folders."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from stacks import jobs
@@ -35,7 +36,9 @@ def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
         assert rows(stream(spark, folders)) == rows(stream(spark, source)) != []
 
 
-def test_commands_are_late_only_within_their_book_and_branch(make_library, tmp_path):
+@pytest.mark.parametrize("merge_steps", [32, 2])
+def test_commands_are_late_only_within_their_book_and_branch(make_library, tmp_path, monkeypatch, merge_steps):
+    monkeypatch.setattr(circulation, "MERGE_STEPS", merge_steps)
     rows = seed_rows()
     issue = lambda seq, book, branch: (seq, T0, 1, "issue", f'{{"book_id": {book}, "branch_id": {branch}}}')
     steps = [[issue(10, 1, 1)], [issue(4, 1, 1), issue(5, 2, 1), issue(12, 1, 1)], [issue(11, 1, 1), issue(6, 2, 1), issue(5, 2, 1)]]
