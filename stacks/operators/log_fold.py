@@ -26,6 +26,8 @@ class Names:
 
     def __init__(self) -> None:
         self.names: dict[int, str] = {}
+        self.by_name: dict[str, set[int]] = defaultdict(set)
+        self.by_key: dict[str, set[int]] = defaultdict(set)
         self.keys: dict[int, str] = {}
         self.removed: set[int] = set()
 
@@ -33,12 +35,23 @@ class Names:
         return key in self.names or key not in absent and key not in self.removed
 
     def taken(self, name: str, by_other_than: int) -> bool:
-        return any(n == name and i != by_other_than for i, n in self.names.items())
+        return bool(self.by_name[name] - {by_other_than})
+
+    def put(self, key: int, name: str, name_key: str) -> None:
+        self._forget(key)
+        self.names[key], self.keys[key] = name, name_key
+        self.by_name[name].add(key)
+        self.by_key[name_key].add(key)
 
     def remove(self, key: int) -> None:
-        del self.names[key]
+        self._forget(key)
         self.removed.add(key)
 
+    def _forget(self, key: int) -> None:
+        if key in self.names:
+            self.by_name[self.names.pop(key)].discard(key)
+            self.by_key[self.keys.pop(key)].discard(key)
+
 
 class Shelf:
     def __init__(self, bases: dict[str, int], stride: int) -> None:
@@ -47,6 +60,9 @@ class Shelf:
         self.by_title: dict[str, set[int]] = defaultdict(set)
         self.stock: dict[tuple[int, int], list[dict]] = {}
         self.links: dict[tuple[int, int], set[int]] = {}
+        self.holdings: dict[tuple[str, int], set[tuple[int, int]]] = defaultdict(set)
+        self.deleted: set[int] = set()
+        self.elsewhere: set[int] = set()
         self.changed_stock: set[tuple[int, int]] = set()
         self.changed_links: set[tuple[int, int]] = set()
         self.loans: dict[int, dict] = {}
@@ -68,15 +84,17 @@ class Shelf:
             rows = self.stock.setdefault((row["id_book"], row["id_branch"]), [])
             rows.append(row)
             rows.sort(key=lambda r: r["id_inventory"])
+            self._hold(row["id_book"], row["id_branch"])
         elif kind == "link":
-            self.links.setdefault((row["id_book"], row["id_branch"]), set()).add(row["id_faculty"])
+            pair = row["id_book"], row["id_branch"]
+            self._link(pair, self.links.get(pair, set()) | {row["id_faculty"]})
         elif kind == "loan":
             self._lend(row)
         elif kind == "request":
             self._ask(row)
         elif kind in ("branch", "faculty"):
             names = self.branches if kind == "branch" else self.faculties
-            names.names[row["id"]], names.keys[row["id"]] = row["name"], row["key"]
+            names.put(row["id"], row["name"], row["key"])
         elif kind == "email":
             self.emails.add(row["email"])
         elif kind == "stocked":
@@ -90,6 +108,28 @@ class Shelf:
             self.titles[book] = key
             self.by_title[key].add(book)
 
+    def _has_book(self, book: int, absent: set[int]) -> bool:
+        return book in self.titles or book not in absent and book not in self.deleted
+
+    def _hold(self, book: int, branch: int) -> None:
+        """Note under its book and its branch whether a pair has stock or links."""
+        pair = book, branch
+        for holder in (("book", book), ("branch", branch)):
+            if pair in self.stock or self.links.get(pair):
+                self.holdings[holder].add(pair)
+            else:
+                self.holdings[holder].discard(pair)
+
+    def _link(self, pair: tuple[int, int], faculties: set[int]) -> None:
+        before = self.links.pop(pair, set())
+        for faculty in before - faculties:
+            self.holdings["faculty", faculty].discard(pair)
+        for faculty in faculties - before:
+            self.holdings["faculty", faculty].add(pair)
+        if faculties:
+            self.links[pair] = faculties
+        self._hold(*pair)
+
     def _lend(self, loan: dict) -> None:
         self.loans[loan["id_loan"]] = loan
         if loan.get("returned_at") is None:
@@ -123,7 +163,7 @@ class Shelf:
         for place, e in enumerate(entries):
             self._set_stock(book, e["branch_id"], e["copies_count"], c["seq"], place)
             if e["copies_count"] > 0:
-                self.links[book, e["branch_id"]] = set(e["faculty_ids"])
+                self._link((book, e["branch_id"]), set(e["faculty_ids"]))
                 self.changed_links.add((book, e["branch_id"]))
         return OK, book
 
@@ -137,8 +177,13 @@ class Shelf:
             self.stock[pair] = [{"id_inventory": first, "id_book": book, "id_branch": branch, "copies_count": copies,
                                  "times_issued": sum(r["times_issued"] for r in rows)}]
         else:
-            self.links.pop(pair, None)
+            self._link(pair, set())
             self.changed_links.add(pair)
+        self._hold(*pair)
+
+    def restock(self, c: dict) -> None:
+        """Stock that a branch command of another component has set."""
+        self._set_stock(c["id_book"], c["id_branch"], c["copies_count"], c["seq"], c["place"])
 
     def delete_book(self, c: dict) -> Result:
         book = c["book_id"]
@@ -146,9 +191,10 @@ class Shelf:
             return NOT_FOUND, None
         if ("book", book) in self.used:
             return FK_VIOLATION, None
-        for book_branch in [p for p in {*self.stock, *self.links} if p[0] == book]:
+        for book_branch in list(self.holdings["book", book]):
             self._set_stock(*book_branch, 0, 0, 0)
         self._title(book, None)
+        self.deleted.add(book)
         return OK, book
 
     def branch(self, c: dict) -> Result:
@@ -157,12 +203,13 @@ class Shelf:
             return RULE_VIOLATION, None
         target = c.get("id_branch")
         if target is None:
-            target = min((i for i in names.names if names.keys[i] == c["key"]), default=self.bases["branches"] + c["seq"])
+            target = min(names.by_key[c["key"]], default=self.bases["branches"] + c["seq"])
         if names.taken(c["name"], target):
             return UNIQUE_VIOLATION, None
-        if any(e["copies_count"] > 0 and e["book_id"] not in self.titles for e in entries):
+        if any(e["copies_count"] > 0 and not self._has_book(e["book_id"], c["absent"]["book"]) for e in entries):
             return FK_VIOLATION, None
-        names.names[target], names.keys[target] = c["name"], c["key"]
+        names.put(target, c["name"], c["key"])
+        self.elsewhere.update(c.get("elsewhere") or [])
         for place, e in enumerate(entries):
             self._set_stock(e["book_id"], target, e["copies_count"], c["seq"], place)
         return OK, target
@@ -171,7 +218,7 @@ class Shelf:
         branch = c["branch_id"]
         if branch not in self.branches.names:
             return NOT_FOUND, None
-        if branch in self.stocked or any(p[1] == branch for p in self.stock) or any(p[1] == branch and f for p, f in self.links.items()):
+        if branch in self.stocked or self.holdings["branch", branch]:
             return RULE_VIOLATION, None
         if ("branch", branch) in self.used:
             return FK_VIOLATION, None
@@ -181,17 +228,17 @@ class Shelf:
     def faculty(self, c: dict) -> Result:
         names, target = self.faculties, c.get("id_faculty")
         if target is None:
-            target = min((i for i, n in names.names.items() if n == c["name"]), default=self.bases["faculties"] + c["seq"])
+            target = min(names.by_name[c["name"]], default=self.bases["faculties"] + c["seq"])
         elif names.taken(c["name"], target):
             return UNIQUE_VIOLATION, None
-        names.names[target], names.keys[target] = c["name"], c["name"]
+        names.put(target, c["name"], c["name"])
         return OK, target
 
     def delete_faculty(self, c: dict) -> Result:
         faculty = c["faculty_id"]
         if faculty not in self.faculties.names:
             return NOT_FOUND, None
-        if ("faculty", faculty) in self.used or any(faculty in f for f in self.links.values()):
+        if ("faculty", faculty) in self.used or self.holdings["faculty", faculty]:
             return FK_VIOLATION, None
         self.faculties.remove(faculty)
         return OK, faculty
@@ -292,11 +339,14 @@ class Shelf:
     # --- results
 
     def changes(self) -> Iterator[tuple[str, dict]]:
-        """Rows of the final state that differ from the tables; a changed pair replaces all its rows."""
-        for pair in self.changed_stock:
+        """Rows of the final state that differ from the tables; a changed pair replaces all its rows.
+
+        Pairs of books from elsewhere are left to the components of those books.
+        """
+        for pair in (p for p in self.changed_stock if p[0] not in self.elsewhere):
             yield "stock_pair", dict(zip(("id_book", "id_branch"), pair))
             yield from (("stock", row) for row in self.stock.get(pair, ()))
-        for pair in self.changed_links:
+        for pair in (p for p in self.changed_links if p[0] not in self.elsewhere):
             yield "link_pair", dict(zip(("id_book", "id_branch"), pair))
             yield from (("link", {"id_book": pair[0], "id_branch": pair[1], "id_faculty": f}) for f in self.links.get(pair, ()))
         yield from (("loan", row) for row in self.loans.values() if row.get("changed"))
@@ -313,9 +363,11 @@ def fold_components(batches: Iterable[pa.RecordBatch], bases: dict[str, int], st
                 out += _changed(shelf)
                 shelf, component = Shelf(bases, stride), found
             row = json.loads(body)
-            if is_command:
+            if kind == "restock":
+                shelf.restock(row)
+            elif is_command:
                 absent = row.get("absent") or []
-                row["absent"] = {kind: {a["id"] for a in absent if a["type"] == kind} for kind in ("branch", "faculty")}
+                row["absent"] = {kind: {a["id"] for a in absent if a["type"] == kind} for kind in ("branch", "faculty", "book")}
                 outcome, made = getattr(shelf, "return_" if kind == "return" else kind)(row)
                 out.append(("outcome", seq, outcome, made, None))
             else:

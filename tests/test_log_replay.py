@@ -311,6 +311,20 @@ def test_crowded_logs_equal_a_plain_service(make_library, seed):
     assert len(seen) >= 14, seen
 
 
+def test_books_of_one_title_and_one_stock_list_are_folded_apart(make_library, monkeypatch):
+    components, day, books = [], dt.datetime(2026, 7, 1), range(1, 21)
+    connect = log_replay.connected_components
+    monkeypatch.setattr(log_replay, "connected_components", lambda links: components.append(connect(links)) or components[-1])
+    commands = [("branch", {"name": "North", "inventory": [{"book_id": b, "copies_count": 3} for b in books]}), ("book", {"title": "Alpha"})]
+    commands += [("issue", {"book_id": b, "branch_id": 1}) for b in books]
+    lib = make_library(
+        branches=[(1, "North")], app_users=[(1, "User 1", "user1@example.com", "s", "h", "admin", None, day)],
+        books=[(b, "Alpha", None, None, None, None, None) for b in books],
+        api_commands=[(seq, day, 1, kind, json.dumps(payload)) for seq, (kind, payload) in enumerate(commands, 1)])
+    assert check(lib) == {"ok": 22}
+    assert max(r["count"] for r in components[0].groupBy("component").count().collect()) < 8
+
+
 def naming_log(rng, size):
     """Branch and faculty commands: many on names that stay put, and some renames that chain names and ids together."""
     for seq in range(1, size + 1):
