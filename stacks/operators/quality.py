@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import TRIM_PATTERN, strip_text
 from ..model import FK_VIOLATION, OK, PRIMARY_KEYS, RULE_VIOLATION, Library
+from ..plans.sizing import broadcast_if_small
+from ..session import materialize
 from ..sources.tables import distinct_loans, distinct_requests
 
 # Columns declared NOT NULL, per table checked by audit_checks.
@@ -83,6 +85,9 @@ REFERENCES: tuple[tuple[str, str, str, str], ...] = (
     ("loan_requests", "approved_by", "app_users", "id_user"),
 )
 
+#: Up to so many missing ids are sent to the child rows; more are joined with a shuffle.
+FEW_MISSING = 500_000
+
 # Keys that must hold one row per value: primary keys, then UNIQUE constraints.
 UNIQUE_KEYS: tuple[tuple[str, tuple[str, ...]], ...] = tuple(PRIMARY_KEYS.items()) + (
     ("publishers", ("name",)),
@@ -156,7 +161,9 @@ def audit_references(lib: Library) -> DataFrame:
 
     A child row becomes one row per foreign key, so that all keys of a table
     are read together: once for their distinct values, of which those without
-    a parent are few, and once for the rows that hold such a value.
+    a parent are few, and once for the rows that hold such a value.  The missing
+    values are written first, so that the child rows can stay where they are:
+    dealt by value, all loans of a branch would meet in one task.
     """
     named = []
     for child in dict.fromkeys(r[0] for r in REFERENCES):
@@ -167,8 +174,8 @@ def audit_references(lib: Library) -> DataFrame:
     held = reduce(DataFrame.unionByName, named).select("table_name", "row_key", "k.*").where("missing_id is not null")
     known = reduce(DataFrame.unionByName, [lib.table(parent).select(F.lit(parent).alias("parent"), F.col(key).alias("missing_id"))
                                            for parent, key in dict.fromkeys(r[2:] for r in REFERENCES)])
-    missing = held.select("parent", "missing_id").distinct().join(known, ["parent", "missing_id"], "left_anti")
-    return held.join(missing, ["parent", "missing_id"]).select("table_name", "column_name", "row_key", "missing_id").distinct()
+    missing = materialize(held.select("parent", "missing_id").distinct().join(known, ["parent", "missing_id"], "left_anti"))
+    return held.join(broadcast_if_small(missing, FEW_MISSING), ["parent", "missing_id"]).select("table_name", "column_name", "row_key", "missing_id").distinct()
 
 
 def quality_audit_summary(lib: Library) -> DataFrame:

@@ -60,3 +60,16 @@ def test_eligibility_outcomes(seed, make_library):
     books = {r["id_book"]: (r["stock_rows"], r["loans"], r["outcome"])
              for r in quality.book_delete_eligibility(lib).collect()}
     assert books[1] == (2, 1, "fk_violation") and books[2] == (1, 0, "ok")
+
+
+def test_reference_audit_leaves_child_rows_in_place(make_library, monkeypatch):
+    rows = seed_rows()
+    rows["book_loans"] = [(n, 2, 1 + n % 9, 1, None, T0, None) for n in range(300)]
+    lib = make_library(**rows)
+    audit = quality.audit_references(lib)
+    plan = audit._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(parent" not in plan
+    found = sorted(map(tuple, audit.collect()))
+    assert found == sorted(("book_loans", "id_book", str(n), 1 + n % 9) for n in range(300) if n % 9 > 5)
+    monkeypatch.setattr(quality, "FEW_MISSING", 0)
+    assert sorted(map(tuple, quality.audit_references(lib).collect())) == found
