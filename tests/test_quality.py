@@ -73,3 +73,8 @@ def test_reference_audit_leaves_child_rows_in_place(make_library, monkeypatch):
     assert found == sorted(("book_loans", "id_book", str(n), 1 + n % 9) for n in range(300) if n % 9 > 5)
     monkeypatch.setattr(quality, "FEW_MISSING", 0)
     assert sorted(map(tuple, quality.audit_references(lib).collect())) == found
+
+
+def test_audit_summary_leaves_child_rows_in_place(seed):
+    plan = quality.quality_audit_summary(seed)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(parent" not in plan
