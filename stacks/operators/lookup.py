@@ -15,18 +15,22 @@ of its branch that share its rarest piece.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_text
 from ..model import Library
 
 
+def _key(text: Column) -> Column:
+    return F.lower(strip_text(text))
+
+
 def _stock(lib: Library) -> DataFrame:
     return (
         lib.inventory.join(lib.branches.select("id_branch"), "id_branch")
         .join(lib.books.select("id_book", "title"), "id_book")
-        .select("id_branch", "id_inventory", "id_book", "title", F.lower(strip_text(F.col("title"))).alias("key"))
+        .select("id_branch", "id_inventory", "id_book", "title", _key(F.col("title")).alias("key"))
     )
 
 
@@ -36,26 +40,36 @@ def _first(candidates: DataFrame) -> DataFrame:
     ).select("search_id", F.col("m.id_book").alias("id_book"), F.col("m.title").alias("title"))
 
 
+def _pieces(stock: DataFrame, asked: DataFrame) -> DataFrame:
+    """Stock rows by the pieces of their titles.
+
+    Titles are cut only into pieces as long as those that their branch is asked
+    for: three characters, unless a search is shorter.
+    """
+    lengths = asked.groupBy("id_branch").agg(F.collect_set(F.length("piece")).alias("lengths"))
+    cut = "array_distinct(flatten(transform(lengths, n -> transform(sequence(1, length(key)), i -> substring(key, i, n)))))"
+    return stock.join(lengths, "id_branch").select("id_branch", "title", "id_inventory", "id_book", F.explode(F.expr(cut)).alias("piece"))
+
+
 def _containing(searches: DataFrame, stock: DataFrame) -> DataFrame:
     """(id_branch, query, m): the first title of the branch that contains the search, where there is one."""
     pieces = "array_distinct(transform(sequence(1, greatest(length(query) - 2, 1)), i -> substring(query, i, 3)))"
     asked = searches.select("id_branch", "query").distinct().select("*", F.explode(F.expr(pieces)).alias("piece"))
-    sizes = ", ".join(f"transform(sequence(1, length(key)), i -> substring(key, i, {n}))" for n in (1, 2, 3))
     place = ["id_branch", "piece"]
-    held = stock.select("id_branch", "key", F.struct("title", "id_inventory", "id_book").alias("m"),
-                        F.explode(F.expr(f"array_distinct(concat({sizes}))")).alias("piece"))
-    counted = held.join(asked.select(*place).distinct(), place, "left_semi").groupBy(*place).agg(F.count("*").alias("n"))
+    held = _pieces(stock, asked)
+    # Counted before the join, most pieces of a branch are added up where they are read.
+    counted = held.groupBy(*place).agg(F.count("*").alias("n")).join(asked.select(*place).distinct(), place, "left_semi")
     rarest = asked.join(counted, place, "left").groupBy("id_branch", "query").agg(
         F.min_by("piece", F.coalesce("n", F.lit(0))).alias("piece"), F.min(F.coalesce("n", F.lit(0))).alias("n")).where("n > 0").drop("n")
-    found = rarest.join(held, place).where(F.col("key").contains(F.col("query")))
-    return found.groupBy("id_branch", "query").agg(F.min("m").alias("m"))
+    found = rarest.join(held, place).where(_key(F.col("title")).contains(F.col("query")))
+    return found.groupBy("id_branch", "query").agg(F.min(F.struct("title", "id_inventory", "id_book")).alias("m"))
 
 
 def resolve_title(lib: Library, searches: DataFrame) -> DataFrame:
     """(search_id, id_branch, text, selected_id) -> (search_id, id_book, title, matched_by)."""
     stock = _stock(lib)
     s = searches.select("search_id", "id_branch", "selected_id",
-                        F.lower(strip_text(F.col("text"))).alias("query"))
+                        _key(F.col("text")).alias("query"))
     typed = s.where(F.coalesce(F.length("query"), F.lit(0)) > 0)
     exact = _first(typed.join(stock, (typed["id_branch"] == stock["id_branch"]) & (typed["query"] == stock["key"]))
                    .select("search_id", "title", "id_inventory", "id_book"))

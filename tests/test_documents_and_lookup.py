@@ -128,3 +128,15 @@ def test_substrings_equal_a_search_through_all_titles(make_library, spark):
         assert got[n] == (found[0][2] if found else None), (n, text)
         matches += bool(found)
     assert 50 < matches < 350
+
+
+def test_titles_are_cut_only_into_pieces_that_their_branch_is_asked_for(make_library, spark):
+    lib = make_library(branches=[(1, "A"), (2, "B"), (3, "C")], books=[(1, "Abcdefgh", None, None, None, None, None)],
+                       inventory=[(1, 1, 1, 1, 0), (2, 1, 2, 1, 0), (3, 1, 3, 1, 0)])
+    asked = spark.createDataFrame([(1, "cde"), (1, "xyz"), (2, "c")], "id_branch long, piece string")
+    pieces = lookup._pieces(lookup._stock(lib), asked).groupBy("id_branch").count().collect()
+    assert {r["id_branch"]: r["count"] for r in pieces} == {1: 8, 2: 8}
+    searches = spark.createDataFrame([(1, 1, "CDE", None), (2, 2, "c", None), (3, 2, "gh", None), (4, 3, "xyz", 1)],
+                                     "search_id long, id_branch long, text string, selected_id long")
+    got = {r["search_id"]: r["matched_by"] for r in lookup.resolve_title(lib, searches).collect()}
+    assert got == {1: "substring", 2: "substring", 3: "substring", 4: "selected"}
