@@ -7,6 +7,8 @@ KEY rules, so they are re-checked here as jobs:
   rule per row (the rules of a row are gathered into an array and
   exploded, so a table is read once however many rules it has).
 * ``audit_unique`` groups on each key and keeps values held by several rows.
+  Rows of a large table are dealt to tasks by their number: ids compress so
+  well that tasks sized by bytes would each hold many millions of them.
 * ``audit_references`` first finds the *distinct* missing parent ids (a
   small set, found with partial aggregation and an anti join), then joins
   that set back to the child rows.  The large child table is never
@@ -88,6 +90,9 @@ REFERENCES: tuple[tuple[str, str, str, str], ...] = (
 #: Up to so many missing ids are sent to the child rows; more are joined with a shuffle.
 FEW_MISSING = 500_000
 
+#: About so many ids are checked for repeats in one task.
+IDS_A_TASK = 500_000
+
 # Keys that must hold one row per value: primary keys, then UNIQUE constraints.
 UNIQUE_KEYS: tuple[tuple[str, tuple[str, ...]], ...] = tuple(PRIMARY_KEYS.items()) + (
     ("publishers", ("name",)),
@@ -138,13 +143,21 @@ def audit_checks(lib: Library) -> DataFrame:
 
 
 def audit_unique(lib: Library) -> DataFrame:
-    """Key values held by more than one row, with the number of rows."""
+    """Key values held by more than one row, with the number of rows.
+
+    Ids hardly repeat, so they are dealt out as they are.  Many rows may share
+    a name or an email, which are counted before they leave their task.
+    """
+    counts = [lib.table(table).agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("n")) for table in PRIMARY_KEYS]
+    rows = dict(map(tuple, reduce(DataFrame.unionByName, counts).collect()))
     parts = []
     for table, key in UNIQUE_KEYS:
         df = lib.table(table)
         held = df
         for k in key:
             held = held.where(F.col(k).isNotNull())
+        if rows[table] > IDS_A_TASK and all(k.startswith("id_") for k in key):
+            held = held.select(*key).repartition(-(-rows[table] // IDS_A_TASK), *key)
         parts.append(
             held.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
             .select(F.lit(table).alias("table_name"), F.lit(",".join(key)).alias("rule"),
